@@ -6,7 +6,7 @@ whole-stage code generation with no Python round trip.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Output column for each one-letter CVSS v3 metric code, in vector order.
@@ -96,12 +96,6 @@ def severity_rank(severity: Column) -> Column:
     return rank.cast("smallint")
 
 
-def _component(vector: Column, code: str) -> Column:
-    """Value of a whole ``CODE:x`` component, null when absent."""
-    value = F.regexp_extract(vector, f"(?:^|/){code}:([^/]*)(?:/|$)", 1)
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
-
-
 def _weight(letter: Column, weights: dict[str, float]) -> Column:
     out = F.lit(None).cast("double")
     for key, value in weights.items():
@@ -117,45 +111,76 @@ def roundup(value: Column) -> Column:
     )
 
 
-def expected_base_score(vector: Column) -> Column:
-    """Base score the vector implies under the public CVSS v3.1 equations.
+BASE_METRICS = ("AV", "AC", "PR", "UI", "S", "C", "I", "A")
+
 
-    Null when any of the eight base components is missing or not a valid
-    letter for that metric.
+def vector_components(vectors: DataFrame, vector: str) -> DataFrame:
+    """One row per distinct vector with its eight base components as columns.
+
+    The vector is split on '/', each part on its first ':'; a metric that
+    occurs twice keeps its first occurrence. A pivot with the eight known
+    metric names turns the parts into columns (null when absent).
     """
-    av = _weight(_component(vector, "AV"), ATTACK_VECTOR_WEIGHTS)
-    ac = _weight(_component(vector, "AC"), ATTACK_COMPLEXITY_WEIGHTS)
-    scope = _component(vector, "S")
-    changed = scope == F.lit("C")
-    pr_letter = _component(vector, "PR")
-    pr = F.when(changed, _weight(pr_letter, PRIVILEGES_CHANGED_WEIGHTS)).otherwise(
-        _weight(pr_letter, PRIVILEGES_UNCHANGED_WEIGHTS)
-    )
-    ui = _weight(_component(vector, "UI"), USER_INTERACTION_WEIGHTS)
-    c = _weight(_component(vector, "C"), IMPACT_WEIGHTS)
-    i = _weight(_component(vector, "I"), IMPACT_WEIGHTS)
-    a = _weight(_component(vector, "A"), IMPACT_WEIGHTS)
-    iss = F.lit(1.0) - (F.lit(1.0) - c) * (F.lit(1.0) - i) * (F.lit(1.0) - a)
-    impact = F.when(changed, F.lit(7.52) * (iss - F.lit(0.029)) - F.lit(3.25) * F.pow(iss - F.lit(0.02), F.lit(15.0))).otherwise(
-        F.lit(6.42) * iss
+    distinct = vectors.select(F.col(vector).alias("_vector")).where(F.col("_vector").isNotNull()).distinct()
+    parts = distinct.select("_vector", F.posexplode(F.split("_vector", "/")).alias("_pos", "_part"))
+    named = parts.where(F.instr("_part", ":") > 0).select(
+        "_vector",
+        "_pos",
+        F.substring_index("_part", ":", 1).alias("_metric"),
+        F.expr("substring(_part, instr(_part, ':') + 1)").alias("_value"),
+    ).where(F.col("_metric").isin(*BASE_METRICS))
+    first = named.groupBy("_vector", "_metric").agg(F.min_by("_value", "_pos").alias("_value"))
+    pivoted = first.groupBy("_vector").pivot("_metric", list(BASE_METRICS)).agg(F.first("_value"))
+    for m in BASE_METRICS:
+        if m not in pivoted.columns:
+            pivoted = pivoted.withColumn(m, F.lit(None).cast("string"))
+    return pivoted.select(F.col("_vector").alias(vector), *[F.col(m).alias(f"_cv_{m}") for m in BASE_METRICS])
+
+
+def with_expected_score(df: DataFrame, vector: str, out: str) -> DataFrame:
+    """Add ``out``: the base score the vector implies under the public CVSS
+    v3.1 equations, null when any base component is missing or invalid.
+
+    Scores are computed once per distinct vector (a small frame bounded by
+    the CVSS vector space) and joined back on the vector.
+    """
+    comps = vector_components(df, vector)
+    changed = F.col("_cv_S") == F.lit("C")
+    weighted = comps.select(
+        vector,
+        _weight(F.col("_cv_AV"), ATTACK_VECTOR_WEIGHTS).alias("_w_av"),
+        _weight(F.col("_cv_AC"), ATTACK_COMPLEXITY_WEIGHTS).alias("_w_ac"),
+        F.when(changed, _weight(F.col("_cv_PR"), PRIVILEGES_CHANGED_WEIGHTS))
+        .otherwise(_weight(F.col("_cv_PR"), PRIVILEGES_UNCHANGED_WEIGHTS))
+        .alias("_w_pr"),
+        _weight(F.col("_cv_UI"), USER_INTERACTION_WEIGHTS).alias("_w_ui"),
+        _weight(F.col("_cv_C"), IMPACT_WEIGHTS).alias("_w_c"),
+        _weight(F.col("_cv_I"), IMPACT_WEIGHTS).alias("_w_i"),
+        _weight(F.col("_cv_A"), IMPACT_WEIGHTS).alias("_w_a"),
+        F.coalesce(changed, F.lit(False)).alias("_changed"),
+        F.coalesce(F.col("_cv_S").isin(*SCOPE_VALUES), F.lit(False)).alias("_scope_ok"),
     )
-    exploitability = F.lit(8.22) * av * ac * pr * ui
-    score = F.when(impact <= 0, F.lit(0.0)).otherwise(
-        F.when(changed, roundup(F.least(F.lit(1.08) * (impact + exploitability), F.lit(10.0)))).otherwise(
-            roundup(F.least(impact + exploitability, F.lit(10.0)))
-        )
+    one = F.lit(1.0)
+    iss = one - (one - F.col("_w_c")) * (one - F.col("_w_i")) * (one - F.col("_w_a"))
+    staged = weighted.select(
+        "*",
+        iss.alias("_iss"),
+        (F.lit(8.22) * F.col("_w_av") * F.col("_w_ac") * F.col("_w_pr") * F.col("_w_ui")).alias("_exploitability"),
     )
-    valid = (
-        av.isNotNull()
-        & ac.isNotNull()
-        & scope.isin(*SCOPE_VALUES)
-        & pr.isNotNull()
-        & ui.isNotNull()
-        & c.isNotNull()
-        & i.isNotNull()
-        & a.isNotNull()
+    impact = F.when(
+        F.col("_changed"),
+        F.lit(7.52) * (F.col("_iss") - F.lit(0.029)) - F.lit(3.25) * F.pow(F.col("_iss") - F.lit(0.02), F.lit(15.0)),
+    ).otherwise(F.lit(6.42) * F.col("_iss"))
+    with_impact = staged.select("*", impact.alias("_impact"))
+    total = F.col("_impact") + F.col("_exploitability")
+    score = F.when(F.col("_impact") <= 0, F.lit(0.0)).otherwise(
+        roundup(F.least(F.when(F.col("_changed"), F.lit(1.08) * total).otherwise(total), F.lit(10.0)))
     )
-    return F.when(F.coalesce(valid, F.lit(False)), score)
+    valid = F.col("_scope_ok")
+    for w in ("_w_av", "_w_ac", "_w_pr", "_w_ui", "_w_c", "_w_i", "_w_a"):
+        valid = valid & F.col(w).isNotNull()
+    scores = with_impact.select(vector, F.when(valid, score).alias(out))
+    return df.join(scores, [vector], "left")
 
 
 def severity_for_score(score: Column) -> Column:

@@ -8,11 +8,27 @@ thresholds) are keyword arguments with the documented defaults.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from vulnlake.plans import bronze, marts, normalize, silver, star, summary
-from vulnlake.session import DEFAULT_AS_OF, prepare
+from pyspark.sql import functions as F
+
+from vulnlake.operators import components
+from vulnlake.plans import (
+    bronze,
+    enrichment,
+    history,
+    landing,
+    marts,
+    models,
+    normalize,
+    quality,
+    silver,
+    sketches,
+    star,
+    summary,
+)
+from vulnlake.session import DEFAULT_AS_OF, prepare, work_root
 from vulnlake.sources import tables
 
 # Advisory inspected by default: the one re-sent with every change.
@@ -249,3 +265,256 @@ def cvss_versions(spark: SparkSession, root: str) -> DataFrame:
 def inspect_advisory(spark: SparkSession, root: str, cve_id: str = DEFAULT_INSPECT_ID) -> DataFrame:
     """Every landed copy of one advisory, end to end."""
     return marts.inspect_advisory(_records(spark, root), cve_id)
+
+
+# --- quality -------------------------------------------------------------------
+
+
+def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Advisory ids repeated inside one landing."""
+    return quality.primary_key_violations(normalize.normalize_cve_rows(_records(spark, root)))
+
+
+def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze advisories missing a publication or modification time."""
+    return quality.not_null_violations(bronze.load_bronze_cve(_records(spark, root)))
+
+
+def orphan_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze score rows without a bronze advisory."""
+    records = _records(spark, root)
+    return quality.orphan_scores(bronze.bronze_cvss_state(records), bronze.load_bronze_cve(records))
+
+
+def cve_id_format_check(spark: SparkSession, root: str) -> DataFrame:
+    """Landed advisory ids that are not well formed."""
+    return quality.cve_id_format_check(normalize.normalize_cve_rows(_records(spark, root)))
+
+
+def monotonic_last_modified_check(spark: SparkSession, root: str) -> DataFrame:
+    """Landed copies whose modification time goes backwards."""
+    return quality.monotonic_last_modified_check(normalize.normalize_cve_rows(_records(spark, root)))
+
+
+def cvss_score_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Stored scores disagreeing with the CVSS v3.1 equations."""
+    return quality.cvss_score_consistency(normalize.normalize_cvss_rows(_records(spark, root)))
+
+
+def duplicate_element_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed copy of a file: rows, elements, repeats and id problems."""
+    return quality.duplicate_element_report(_records(spark, root))
+
+
+# --- landing -------------------------------------------------------------------
+
+
+def batch_date_from_file_name(spark: SparkSession, root: str) -> DataFrame:
+    """Batch and window dates encoded in every landed file name."""
+    return landing.file_windows(_records(spark, root))
+
+
+def window_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar days no landed fetch window covered."""
+    return landing.window_coverage_gaps(_records(spark, root))
+
+
+def landing_freshness(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Age of the newest data in each landed source."""
+    prepare(spark)
+    return landing.landing_freshness(
+        tables.cve_records(spark, root),
+        tables.feed_documents(spark, root),
+        tables.exploit_scores(spark, root),
+        tables.exploited_catalog(spark, root),
+        as_of,
+    )
+
+
+def late_elements(spark: SparkSession, root: str, max_delay_days: int = 2) -> DataFrame:
+    """Elements published before their window or landed long after it."""
+    return landing.late_elements(normalize.normalize_cve_rows(_records(spark, root)), max_delay_days)
+
+
+def land_publication_window(
+    spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 7
+) -> DataFrame:
+    """Advisories published in the fetch window ending at the run time."""
+    return landing.land_publication_window(_records(spark, root), as_of, days)
+
+
+def pick_latest_landed_file(spark: SparkSession, root: str) -> DataFrame:
+    """The raw document to normalise next."""
+    prepare(spark)
+    return landing.pick_latest_landed_file(tables.feed_documents(spark, root))
+
+
+def parse_landing_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Advisory elements of every parsable raw fetch response."""
+    prepare(spark)
+    return landing.parse_landing_documents(tables.feed_documents(spark, root)).drop("modified_at")
+
+
+def landing_document_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Parse status, element count and truncation of every raw document."""
+    prepare(spark)
+    return landing.landing_document_checks(tables.feed_documents(spark, root))
+
+
+def normalize_latest_file(spark: SparkSession, root: str) -> DataFrame:
+    """Advisory rows of the newest landing, one per advisory id."""
+    return landing.normalize_latest_file(_records(spark, root))["cve"]
+
+
+# --- enrichment ------------------------------------------------------------------
+
+
+def latest_exploit_score(spark: SparkSession, root: str) -> DataFrame:
+    """Newest exploit-probability snapshot per advisory."""
+    prepare(spark)
+    return enrichment.latest_exploit_score(tables.exploit_scores(spark, root))
+
+
+def exploit_score_jumps(spark: SparkSession, root: str, threshold: float = 0.1) -> DataFrame:
+    """Sharp rises of exploit probability between consecutive snapshots."""
+    prepare(spark)
+    return enrichment.exploit_score_jumps(tables.exploit_scores(spark, root), threshold)
+
+
+def catalog_due_tracking(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Remediation deadlines of known-exploited advisories at the run date."""
+    records = _records(spark, root)
+    return enrichment.catalog_due_tracking(
+        tables.exploited_catalog(spark, root), bronze.load_bronze_cve(records), as_of
+    )
+
+
+def catalog_feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Known-exploited advisories missing from the landed feed."""
+    records = _records(spark, root)
+    return enrichment.catalog_feed_gaps(tables.exploited_catalog(spark, root), bronze.load_bronze_cve(records))
+
+
+def exploited_backlog(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """High-scoring advisories known or reported exploited."""
+    return enrichment.exploited_backlog(_records(spark, root), tables.exploited_catalog(spark, root), as_of)
+
+
+def risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """One combined risk score per advisory."""
+    records = _records(spark, root)
+    return enrichment.risk_scores(records, tables.exploit_scores(spark, root), tables.exploited_catalog(spark, root))
+
+
+def product_owner_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Teams owning the products each advisory's vulnerable CPEs name."""
+    return enrichment.product_owner_mapping(_records(spark, root), tables.product_owners(spark, root))
+
+
+def severity_sla_breaches(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Owned advisories past their remediation deadline."""
+    return enrichment.severity_sla_breaches(
+        _records(spark, root), tables.product_owners(spark, root), tables.sla_policy(spark, root), as_of
+    )
+
+
+def team_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Affected and known-exploited advisories per team and severity."""
+    return enrichment.team_exposure(
+        _records(spark, root), tables.product_owners(spark, root), tables.exploited_catalog(spark, root)
+    )
+
+
+def vendor_product_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Advisories and severity per vulnerable vendor and product."""
+    return enrichment.vendor_product_exposure(_records(spark, root))
+
+
+def cna_monthly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Publications per assigning authority and month, with rejections."""
+    return enrichment.cna_monthly_activity(_records(spark, root))
+
+
+def weekly_publication_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Published advisories per week and severity."""
+    return enrichment.weekly_publication_trend(_records(spark, root))
+
+
+def description_language_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Description languages carried, and advisories without a description."""
+    return enrichment.description_language_coverage(_records(spark, root))
+
+
+def rejected_advisories(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected advisories with the score and reference rows still held."""
+    return enrichment.rejected_advisories(_records(spark, root))
+
+
+def reference_url_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Advisories listing one reference URL more than once."""
+    return enrichment.reference_url_duplicates(_records(spark, root))
+
+
+def reference_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Advisories grouped by shared reference URLs (connected components)."""
+    edges = enrichment.kept_reference_urls(_records(spark, root))
+    comps = components.item_components(edges, "cve_id", "url")
+    return comps.select("cve_id", F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size"))
+
+
+# --- history -----------------------------------------------------------------------
+
+
+def advisory_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Slowly changing history of every advisory."""
+    return history.advisory_change_history(_records(spark, root))
+
+
+def rescored_advisories(spark: SparkSession, root: str) -> DataFrame:
+    """Every base-score change between consecutive recorded versions."""
+    return history.rescored_advisories(history.advisory_change_history(_records(spark, root)))
+
+
+def analysis_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from first landing to first analysed landing, per advisory."""
+    return history.analysis_latency(_records(spark, root))
+
+
+# --- estimates, samples and models ---------------------------------------------------
+
+
+def approx_distinct_advisories_per_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct advisories per reference tag."""
+    return sketches.approx_distinct_advisories_per_tag(bronze.bronze_reference_state(_records(spark, root)))
+
+
+def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate base-score quantiles per CVSS version."""
+    return sketches.approx_score_quantiles(bronze.bronze_cvss_state(_records(spark, root)))
+
+
+def approx_top_vendors(spark: SparkSession, root: str) -> DataFrame:
+    """Vendors named by more than one percent of advisories."""
+    return sketches.approx_top_vendors(_records(spark, root))
+
+
+def stratified_sample_by_severity(
+    spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 7
+) -> DataFrame:
+    """Reproducible equal-fraction sample of advisories per severity."""
+    return sketches.stratified_sample_by_severity(_records(spark, root), fraction, seed)
+
+
+def exploited_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Exploitation probability per advisory from a model trained on 80%."""
+    records = _records(spark, root)
+    scored, _ = models.exploited_classifier(
+        records, tables.exploited_catalog(spark, root), os.path.join(work_root(spark), "models")
+    )
+    return scored
+
+
+def severity_from_description(spark: SparkSession, root: str) -> DataFrame:
+    """Severity predicted from description text for unscored advisories."""
+    predictions, _ = models.severity_from_description(_records(spark, root), os.path.join(work_root(spark), "models"))
+    return predictions

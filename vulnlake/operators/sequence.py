@@ -31,7 +31,8 @@ def keyed_lag(
     Rows are ordered by the value columns ``order`` ascending with nulls
     first (a total order within each key); ``descending=True`` reverses it,
     which turns the lag into a lead. ``chunk`` must be monotone along the
-    order. The first row of a key gets nulls.
+    order. The first row of a key gets nulls, and ``prefix + "exists"``
+    tells a missing previous row apart from a previous row of nulls.
     """
     chunk_dir = F.col("_chunk").desc() if descending else F.col("_chunk").asc()
     staged = df.withColumn("_chunk", chunk).withColumn(
@@ -49,7 +50,7 @@ def keyed_lag(
 
     joined = staged.join(tails, [*keys, "_chunk"], "left")
     prev = F.when(F.col("_prev_in_chunk").isNull(), F.col("_prev_chunk_tail")).otherwise(F.col("_prev_in_chunk"))
-    out = joined.withColumn("_prev", prev)
+    out = joined.withColumn("_prev", prev).withColumn(prefix + "exists", prev.isNotNull())
     for v in values:
         out = out.withColumn(prefix + v, F.col("_prev").getField(v))
     return out.drop("_chunk", "_ord", "_prev_in_chunk", "_prev_chunk_tail", "_prev")

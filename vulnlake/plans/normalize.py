@@ -12,7 +12,9 @@ scan reads only those nested columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions import cvss, text
@@ -60,14 +62,21 @@ def _element_columns() -> list:
     ]
 
 
-def cve_candidates(records: DataFrame, distinct: bool = True) -> DataFrame:
-    """Advisory rows with raw and parsed timestamps and a validity flag."""
+def cve_candidates(
+    records: DataFrame, distinct: bool = True, extra: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Advisory rows with raw and parsed timestamps and a validity flag.
+
+    ``extra`` adds further element fields (name -> expression over the
+    landed row), for jobs that need, say, the status next to the row.
+    """
     cve = F.col("cve")
     rows = with_id(records).select(
         *_element_columns(),
         cve.getField("published").alias("published_text"),
         cve.getField("lastModified").alias("last_modified_text"),
         text.preferred_description(cve.getField("descriptions")).alias("description"),
+        *[expr.alias(name) for name, expr in (extra or {}).items()],
     )
     if distinct:
         rows = rows.dropDuplicates(ELEMENT_KEY)
@@ -80,14 +89,17 @@ def cve_candidates(records: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
-def normalize_cve_rows(records: DataFrame, distinct: bool = True) -> DataFrame:
+def normalize_cve_rows(
+    records: DataFrame, distinct: bool = True, extra: Mapping[str, Column] | None = None
+) -> DataFrame:
     """One advisory row per landed element with valid timestamps.
 
     ``distinct=False`` skips the removal of exact repeats; callers that only
     keep a latest row per key (where a repeat cannot change the pick) use it
     to save a shuffle.
     """
-    return cve_candidates(records, distinct).where(~F.col("invalid_timestamp")).select(*CVE_COLUMNS)
+    rows = cve_candidates(records, distinct, extra).where(~F.col("invalid_timestamp"))
+    return rows.select(*CVE_COLUMNS, *list(extra or {}))
 
 
 def cve_quarantine(records: DataFrame) -> DataFrame:

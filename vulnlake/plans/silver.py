@@ -112,7 +112,8 @@ def silver_batch_keyed_reload(target: DataFrame, bronze_cve: DataFrame, as_of: _
     """Replace only the rows of the batch day being re-run, keep the rest."""
     day = newest_ingest_day(bronze_cve)
     load_day = F.to_date("silver_load_timestamp")
-    kept = target.join(F.broadcast(day), F.lit(True), "inner").where(
+    day = day.withColumn("_one", F.lit(1))
+    kept = target.withColumn("_one", F.lit(1)).join(F.broadcast(day), ["_one"], "inner").where(
         ~F.coalesce(load_day == F.col("_day"), F.lit(False))
     )
     batch = silver_cve_latest_batch(bronze_cve, as_of)

@@ -96,7 +96,7 @@ summary_rows AS (
         CAST(CASE s.base_severity WHEN 'CRITICAL' THEN 4 WHEN 'HIGH' THEN 3 WHEN 'MEDIUM' THEN 2
              WHEN 'LOW' THEN 1 ELSE 0 END AS SMALLINT) AS severity_rank,
         s.base_severity = 'CRITICAL' AS is_critical,
-        TIMESTAMP '2025-01-01 00:00:00' AS silver_load_timestamp,
+        TIMESTAMP '2024-10-05 00:00:00' AS silver_load_timestamp,
         s.source_file AS score_file, s.position AS score_position
     FROM bronze_cve c LEFT JOIN bronze_cvss_rows s ON c.cve_id = s.cve_id
 ),
@@ -136,4 +136,69 @@ fact AS (
     LEFT JOIN dim_cvss d ON s.cvss_version = d.cvss_version AND s.cvss_vector = d.cvss_vector
         AND s.base_severity IS NOT DISTINCT FROM d.base_severity
     LEFT JOIN dim_severity v ON s.base_severity = v.severity_name
+),
+kept_score AS (
+    SELECT *,
+        CASE WHEN len(cve.metrics.cvssMetricV31) > 0 THEN cve.metrics.cvssMetricV31[1].cvssData.baseScore
+             WHEN len(cve.metrics.cvssMetricV30) > 0 THEN cve.metrics.cvssMetricV30[1].cvssData.baseScore END AS base_score,
+        CASE WHEN len(cve.metrics.cvssMetricV31) > 0 THEN cve.metrics.cvssMetricV31[1].cvssData.baseSeverity
+             WHEN len(cve.metrics.cvssMetricV30) > 0 THEN cve.metrics.cvssMetricV30[1].cvssData.baseSeverity END AS base_severity
+    FROM kept
+),
+cpe AS (
+    SELECT DISTINCT cve_id, lower(split_part(m.criteria, ':', 4)) AS vendor, lower(split_part(m.criteria, ':', 5)) AS product
+    FROM (
+        SELECT cve_id, unnest(flatten(list_transform(flatten(list_transform(cve.configurations, lambda c: c.nodes)),
+            lambda n: n.cpeMatch))) AS m
+        FROM kept
+    )
+    WHERE m.vulnerable
+),
+owner_map AS (
+    SELECT DISTINCT c.cve_id, o.owner_id, o.team, o.asset_tier, o.vendor, o.product
+    FROM cpe c JOIN (
+        SELECT owner_id, team, asset_tier, lower(trim(vendor)) AS vendor, lower(trim(product)) AS product
+        FROM product_owners WHERE active
+    ) o ON c.vendor = o.vendor AND c.product = o.product
+),
+file_windows AS (
+    SELECT source_file,
+        TRY_CAST(CASE WHEN regexp_full_match(rtrim(right(source_file, 15), '.json'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN rtrim(right(source_file, 15), '.json') END AS DATE) AS batch_date,
+        TRY_CAST(CASE WHEN regexp_full_match(left(source_file, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN left(source_file, 10) END AS DATE) AS window_start,
+        TRY_CAST(CASE WHEN strpos(source_file, '_to_') > 0
+            AND regexp_full_match(substr(source_file, strpos(source_file, '_to_') + 4, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN substr(source_file, strpos(source_file, '_to_') + 4, 10) END AS DATE) AS window_end,
+        count(DISTINCT landed_at) AS landings
+    FROM cve_records GROUP BY source_file
+),
+copies AS (
+    SELECT cve_id, last_modified, description, cve.vulnStatus AS vuln_status,
+        CASE WHEN len(cve.metrics.cvssMetricV31) > 0 THEN cve.metrics.cvssMetricV31[1].cvssData.baseScore
+             WHEN len(cve.metrics.cvssMetricV30) > 0 THEN cve.metrics.cvssMetricV30[1].cvssData.baseScore END AS base_score,
+        CASE WHEN len(cve.metrics.cvssMetricV31) > 0 THEN cve.metrics.cvssMetricV31[1].cvssData.baseSeverity
+             WHEN len(cve.metrics.cvssMetricV30) > 0 THEN cve.metrics.cvssMetricV30[1].cvssData.baseSeverity END AS base_severity,
+        ingested_at, source_file, position
+    FROM norm_cve WHERE last_modified IS NOT NULL
+),
+versions AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY cve_id, last_modified
+            ORDER BY ingested_at DESC, source_file DESC, position DESC) AS rn
+        FROM copies) WHERE rn = 1
+),
+versions_lagged AS (
+    SELECT *, lag(description) OVER w AS pd, lag(vuln_status) OVER w AS ps, lag(base_score) OVER w AS pb,
+        lag(base_severity) OVER w AS pv, row_number() OVER w AS k
+    FROM versions WINDOW w AS (PARTITION BY cve_id ORDER BY last_modified)
+),
+history AS (
+    SELECT cve_id, last_modified AS valid_from,
+        lead(last_modified) OVER (PARTITION BY cve_id ORDER BY last_modified) AS valid_to,
+        description, vuln_status, base_score, base_severity,
+        lead(last_modified) OVER (PARTITION BY cve_id ORDER BY last_modified) IS NULL AS is_current
+    FROM versions_lagged
+    WHERE k = 1 OR description IS DISTINCT FROM pd OR vuln_status IS DISTINCT FROM ps
+        OR base_score IS DISTINCT FROM pb OR base_severity IS DISTINCT FROM pv
 )

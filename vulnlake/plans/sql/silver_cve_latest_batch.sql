@@ -1,3 +1,3 @@
-SELECT cve_id, published, last_modified, description, TIMESTAMP '2025-01-01 00:00:00' AS silver_load_timestamp
+SELECT cve_id, published, last_modified, description, TIMESTAMP '2024-10-05 00:00:00' AS silver_load_timestamp
 FROM bronze_cve
 WHERE CAST(ingested_at AS DATE) = (SELECT max(CAST(ingested_at AS DATE)) FROM bronze_cve)

@@ -4,5 +4,5 @@
     FROM bronze_cvss
 )
 SELECT cve_id, version, vector, base_score, base_severity, exploitability_score, impact_score,
-    TIMESTAMP '2025-01-01 00:00:00' AS silver_load_timestamp
+    TIMESTAMP '2024-10-05 00:00:00' AS silver_load_timestamp
 FROM dated WHERE batch_date = (SELECT max(batch_date) FROM dated)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 # Run time used by the published jobs when the caller gives none. Jobs never
 # read the wall clock, so reruns and comparisons are deterministic.
-DEFAULT_AS_OF = _dt.datetime(2025, 1, 1, 0, 0, 0)
+DEFAULT_AS_OF = _dt.datetime(2024, 10, 5, 0, 0, 0)
 
 
 def prepare(spark: SparkSession) -> SparkSession:
