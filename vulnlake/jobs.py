@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vulnlake.operators import components
 from vulnlake.plans import (
     bronze,
+    dashboards,
     enrichment,
     history,
     landing,
@@ -23,6 +24,7 @@ from vulnlake.plans import (
     models,
     normalize,
     quality,
+    refresh,
     silver,
     sketches,
     star,
@@ -518,3 +520,45 @@ def severity_from_description(spark: SparkSession, root: str) -> DataFrame:
     """Severity predicted from description text for unscored advisories."""
     predictions, _ = models.severity_from_description(_records(spark, root), os.path.join(work_root(spark), "models"))
     return predictions
+
+
+# --- scheduled runs, extracts and dashboard snapshots -------------------------------
+
+
+def end_to_end_refresh(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One run from landed elements to the star schema; row count per table."""
+    return refresh.end_to_end_refresh(spark, _records(spark, root), os.path.join(work_root(spark), "warehouse"), as_of)
+
+
+def _gold(spark: SparkSession, root: str, as_of: _dt.datetime) -> dict[str, DataFrame]:
+    keyed, chars, severity, fact = _star(spark, root, as_of)
+    return {
+        "dim_cve": star.dim_cve(keyed, as_of),
+        "dim_cvss_characteristics": chars,
+        "dim_severity": severity,
+        "fact_vulnerability_scores": fact,
+    }
+
+
+def publish_gold_extracts(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Gold tables shipped as Parquet extracts under the run date."""
+    gold = _gold(spark, root, as_of)
+    return refresh.publish_gold_extracts(spark, gold, os.path.join(work_root(spark), "extracts"), as_of)
+
+
+def dashboard_refresh(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """KPIs, severity distribution and top vulnerabilities from one star snapshot."""
+    return dashboards.dashboard_refresh(_gold(spark, root, as_of))
+
+
+def exploration_session(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The exploratory reports over one bronze snapshot, as one result."""
+    records = _records(spark, root)
+    return dashboards.exploration_session(
+        {
+            "bronze_cve": bronze.load_bronze_cve(records),
+            "bronze_cvss": bronze.bronze_cvss_rows(records),
+            "bronze_references": bronze.bronze_reference_state(records),
+        },
+        as_of,
+    )

@@ -18,13 +18,17 @@ def names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_SQL_DIR) if f.endswith(".sql") and not f.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
+def with_prelude(body: str) -> str:
+    """A query body preceded by the shared relations."""
     with open(os.path.join(_SQL_DIR, _PRELUDE)) as fh:
         prelude = fh.read()
-    with open(os.path.join(_SQL_DIR, f"{name}.sql")) as fh:
-        body = fh.read()
     return prelude.rstrip() + "\n" + body
 
 
+def reference_sql(name: str) -> str:
+    with open(os.path.join(_SQL_DIR, f"{name}.sql")) as fh:
+        return with_prelude(fh.read())
+
+
 def all_reference_sql() -> dict[str, str]:
     return {name: reference_sql(name) for name in names()}
