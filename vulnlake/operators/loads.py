@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.operators.latest import latest_by
@@ -65,22 +65,18 @@ def read_current(spark: SparkSession, table_path: str, schema: str | None = None
     return reader.parquet(path)
 
 
-def write_version(df: DataFrame, table_path: str, observe_rows: bool = True) -> tuple[str, int | None]:
+def write_version(df: DataFrame, table_path: str, count_rows: bool = True) -> tuple[str, int | None]:
     """Write ``df`` as the table's next version; return (path, row count).
 
-    The row count is observed while writing (no second scan).
+    The row count is read back from the committed Parquet footers, which
+    costs no scan of the data.
     """
     spark = df.sparkSession
     existing = [v for v, _ in _versions(spark, table_path)]
     number = (existing[-1] + 1) if existing else 1
     path = f"{table_path.rstrip('/')}/{VERSION_PREFIX}{number:010d}"
-    rows = None
-    if observe_rows:
-        obs = Observation(f"rows_{number}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        rows = int(obs.get["rows"])
-    else:
-        df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
+    rows = spark.read.parquet(path).count() if count_rows else None
     return path, rows
 
 

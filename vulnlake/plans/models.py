@@ -114,7 +114,7 @@ def exploited_classifier(records: DataFrame, catalog: DataFrame, model_dir: str
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=names, outputCol="features"),
-            LogisticRegression(maxIter=100, regParam=0.001, elasticNetParam=0.0, standardization=True),
+            LogisticRegression(maxIter=100, regParam=0.05, elasticNetParam=0.0, standardization=True),
         ]
     )
     model = pipeline.fit(labelled.where(~F.col("in_holdout")))

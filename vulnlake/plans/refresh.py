@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.operators import loads
@@ -180,7 +180,6 @@ def publish_gold_extracts(
     rows = []
     for name in GOLD_TABLES:
         path = f"{extract_root.rstrip('/')}/extract_date={day:%Y-%m-%d}/{name}"
-        obs = Observation(f"extract_{name}")
-        gold[name].observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        rows.append((name, day, int(obs.get["rows"])))
+        gold[name].write.mode("overwrite").parquet(path)
+        rows.append((name, day, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "table_name string, extract_date date, row_count bigint")

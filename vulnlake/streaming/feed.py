@@ -76,7 +76,7 @@ def _replace_keys(table: str, keys: list[str]) -> Callable[[DataFrame, int], Non
                 same = same & F.col(f"stored.{k}").eqNullSafe(F.col(f"incoming.{k}"))
             kept = stored.join(incoming, same, "left_anti")
             merged = kept.unionByName(batch.select(*current.columns))
-        loads.write_version(merged, table, observe_rows=False)
+        loads.write_version(merged, table, count_rows=False)
 
     return sink
 
@@ -194,12 +194,12 @@ def ingest_documents(
         newest = latest_by(rows, ["cve_id"], order, payload)
         current = loads.read_current(session, advisories_table)
         merged = loads.upsert(current, newest, ["cve_id"], order)
-        loads.write_version(merged, advisories_table, observe_rows=False)
+        loads.write_version(merged, advisories_table, count_rows=False)
         bad = landing.document_quarantine(batch)
         stored = loads.read_current(session, quarantine_table)
         if stored is not None:
             bad = stored.unionByName(bad).dropDuplicates(["file_name", "modified_at"])
-        loads.write_version(bad, quarantine_table, observe_rows=False)
+        loads.write_version(bad, quarantine_table, count_rows=False)
 
     return _run(docs.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
