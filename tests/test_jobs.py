@@ -239,3 +239,13 @@ def test_sketch_sample_coin_is_partition_independent(spark):
     a = df.where(sketches.bernoulli_keep(F.col("cve_id"), 0.1, 3))
     b = df.repartition(7).where(sketches.bernoulli_keep(F.col("cve_id"), 0.1, 3))
     assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
+
+
+def test_load_latest_file_reports_batch_and_total(spark, root):
+    records = tables.cve_records(spark, root)
+    warehouse = os.path.join(scratch(), "warehouse")
+    counts = refresh.load_latest_file(spark, warehouse, records)
+    newest = jobs.normalize_latest_file(spark, root)
+    assert counts["batch_cves"] == newest.count() == counts["bronze_total"]
+    stored = refresh.bronze_tables(spark, warehouse)["bronze_cve"]
+    assert canon_rows(stored.collect()) == canon_rows(newest.collect())

@@ -19,16 +19,22 @@ time.tzset()
 ORDERED = {"severity_distribution", "recent_modified", "cvss_versions", "top_vulnerabilities", "spotlight", "tag_coverage"}
 
 
-@pytest.fixture(scope="module")
-def con():
-    return duck(data_dir("sf0.01"))
+DATASETS = ("sf0.01", "odd")
+_connections = {}
 
 
+def con_for(dataset):
+    if dataset not in _connections:
+        _connections[dataset] = duck(data_dir(dataset))
+    return _connections[dataset]
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("name", names())
-def test_matches_reference_sql(spark, con, name):
+def test_matches_reference_sql(spark, name, dataset):
     job = getattr(jobs, name)
-    got = spark_rows(job(spark, data_dir("sf0.01")))
-    want = duck_rows(con, reference_sql(name))
+    got = spark_rows(job(spark, data_dir(dataset)))
+    want = duck_rows(con_for(dataset), reference_sql(name))
     g, w = canon_rows(got), canon_rows(want)
     assert g == w, f"{name}: {len(got)} vs {len(want)} rows\n" + diff(g, w)
     if name in ORDERED:

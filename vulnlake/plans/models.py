@@ -9,6 +9,7 @@ independent of partitioning.
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -41,6 +42,13 @@ STATUSES = ("Analyzed", "Modified", "Awaiting Analysis", "Undergoing Analysis",
 TAGS = ("exploit", "patch", "vendor advisory", "third party advisory", "mitigation", "issue tracking")
 
 
+def _write_report(spark, model_path: str, report: dict) -> None:
+    """Store the evaluation next to the saved model (one small JSON file)."""
+    spark.createDataFrame([(json.dumps(report, sort_keys=True),)], "report string").coalesce(1).write.mode(
+        "overwrite"
+    ).text(os.path.join(model_path, "evaluation"))
+
+
 def in_holdout(cve_id: Column) -> Column:
     return bernoulli_keep(cve_id, HOLDOUT_FRACTION, HOLDOUT_SEED)
 
@@ -128,6 +136,8 @@ def exploited_classifier(records: DataFrame, catalog: DataFrame, model_dir: str
         "rawPrediction",
     )
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored.where("in_holdout"))
+    if model_dir:
+        _write_report(labelled.sparkSession, os.path.join(model_dir, "exploited_classifier"), {"holdout_auc": float(auc), "features": names})
     return scored.select("cve_id", "exploit_probability", "in_holdout"), float(auc)
 
 
@@ -177,4 +187,6 @@ def severity_from_description(records: DataFrame, model_dir: str | None = None)
     majority = held.groupBy("label").count().agg(F.max("count").alias("m"), F.sum("count").alias("n")).first()
     share = float(majority["m"]) / float(majority["n"]) if majority and majority["n"] else 0.0
     metrics = {"holdout_accuracy": float(accuracy), "majority_share": share}
+    if model_dir:
+        _write_report(examples.sparkSession, os.path.join(model_dir, "severity_from_description"), metrics)
     return out.select("cve_id", "predicted_severity", "confidence", "in_holdout"), metrics

@@ -82,6 +82,23 @@ def load_landings(spark: SparkSession, warehouse: str, landed: DataFrame) -> dic
     return counts
 
 
+def load_latest_file(spark: SparkSession, warehouse: str, records: DataFrame) -> dict[str, int | None]:
+    """The feed's bronze entry point: apply only the newest landing.
+
+    Returns the three bronze table sizes after the load plus the batch's
+    advisory count (distinct ids of the landing) and the bronze total.
+    """
+    newest = records.agg(F.max(F.struct("landed_at", "source_file")).alias("_l")).select(
+        F.col("_l").getField("landed_at").alias("landed_at"), F.col("_l").getField("source_file").alias("source_file")
+    )
+    landed = records.join(F.broadcast(newest), ["landed_at", "source_file"], "left_semi")
+    counts = load_landings(spark, warehouse, landed)
+    batch = normalize.normalize_cve_rows(landed, distinct=False).select("cve_id").distinct().count()
+    counts["batch_cves"] = batch
+    counts["bronze_total"] = counts["bronze_cve"]
+    return counts
+
+
 def bronze_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """Current bronze tables with their published columns."""
     return {
