@@ -249,3 +249,25 @@ def test_load_latest_file_reports_batch_and_total(spark, root):
     assert counts["batch_cves"] == newest.count() == counts["bronze_total"]
     stored = refresh.bronze_tables(spark, warehouse)["bronze_cve"]
     assert canon_rows(stored.collect()) == canon_rows(newest.collect())
+
+
+def test_quarantine_and_uniqueness_helpers(spark, root):
+    from vulnlake.plans import normalize, quality, star, summary
+
+    records = tables.cve_records(spark, root)
+    skipped = normalize.without_id(records).count()
+    valid = normalize.with_id(records).dropDuplicates(["source_file", "landed_at", "position"]).count()
+    assert skipped + valid == records.dropDuplicates(["source_file", "landed_at", "position"]).count()
+    fit, held = quality.split_not_null(bronze.load_bronze_cve(records))
+    assert held.count() == jobs.not_null_violations(spark, root).select("cve_id").distinct().count()
+    assert fit.where(F.col("published").isNull() | F.col("last_modified").isNull()).count() == 0
+    keyed = summary.keyed_summary(bronze.load_bronze_cve(records), bronze.bronze_cvss_rows(records))
+    repeated = star.repeated_dim_cve_ids(star.dim_cve(keyed))
+    multi = summary.single_score_cves(keyed).count() + repeated.count()
+    assert multi == keyed.select("cve_id").distinct().count()
+    reloaded = loads.window_reload(
+        spark.createDataFrame([(1, 5), (2, None), (3, 9)], "id int, day int"),
+        spark.createDataFrame([(4, 7)], "id int, day int"),
+        F.col("day").between(4, 8),
+    )
+    assert sorted(r.id for r in reloaded.collect()) == [2, 3, 4]

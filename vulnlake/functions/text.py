@@ -37,7 +37,3 @@ def cpe_field(criteria: Column, index: int) -> Column:
 def well_formed_cve_id(cve_id: Column) -> Column:
     return F.coalesce(cve_id.rlike(CVE_ID_PATTERN), F.lit(False))
 
-
-def url_host(url: Column) -> Column:
-    """Lower-cased host of a URL, '' when it has none."""
-    return F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)", 1))

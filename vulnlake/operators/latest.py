@@ -31,7 +31,3 @@ def latest_by(
     picked = df.groupBy(*keys).agg(F.max_by(packed, ordering).alias("_latest"))
     return picked.select(*keys, *[F.col("_latest").getField(c).alias(c) for c in payload])
 
-
-def greatest_per_group(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, the greatest value of one column (a small summary frame)."""
-    return df.groupBy(*keys).agg(F.max(value).alias(value))

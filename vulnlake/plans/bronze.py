@@ -42,7 +42,7 @@ BRONZE_CVSS_COLUMNS = [
 BRONZE_REFERENCE_COLUMNS = ["cve_id", "url", "tags", "source_file"]
 
 
-def upsert_order(df: DataFrame) -> list[Column]:
+def upsert_order() -> list[Column]:
     """Which copy of an advisory wins: newest landing, then inside a landing
     the greatest last_modified (null lowest), then the greatest position."""
     return [F.col("ingested_at"), F.col("source_file"), F.col("last_modified"), F.col("position")]
@@ -51,7 +51,7 @@ def upsert_order(df: DataFrame) -> list[Column]:
 def load_bronze_cve(records: DataFrame) -> DataFrame:
     """Bronze advisory table: one row per advisory id, from its newest landing."""
     rows = normalize.normalize_cve_rows(records, distinct=False)
-    return latest_by(rows, ["cve_id"], upsert_order(rows), BRONZE_CVE_COLUMNS[1:])
+    return latest_by(rows, ["cve_id"], upsert_order(), BRONZE_CVE_COLUMNS[1:])
 
 
 def kept_elements(records: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
@@ -76,7 +76,7 @@ def kept_elements(records: DataFrame, fields: Mapping[str, Column]) -> DataFrame
         *[expr.alias(name) for name, expr in fields.items()],
     )
     payload = BRONZE_CVE_COLUMNS[1:] + ["position"] + list(fields)
-    return latest_by(rows, ["cve_id"], upsert_order(rows), payload)
+    return latest_by(rows, ["cve_id"], upsert_order(), payload)
 
 
 def newest_landings(records: DataFrame) -> DataFrame:

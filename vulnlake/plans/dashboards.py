@@ -19,9 +19,6 @@ from vulnlake.plans import marts
 from vulnlake.plans import summary as summary_plan
 from vulnlake.session import checkpoint_dir
 
-PANEL_SCHEMA = ["panel", "row_number", "values"]
-
-
 def _pin(frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
     pinned = {}
     for name, df in frames.items():

@@ -61,7 +61,7 @@ def load_landings(spark: SparkSession, warehouse: str, landed: DataFrame) -> dic
     cve_path = table_path(warehouse, "bronze_cve")
     current = loads.read_current(spark, cve_path)
     rows = normalize.normalize_cve_rows(landed, distinct=False).select(*BRONZE_CVE_STORED)
-    merged = loads.upsert(current, rows, ["cve_id"], bronze.upsert_order(rows))
+    merged = loads.upsert(current, rows, ["cve_id"], bronze.upsert_order())
     counts["bronze_cve"] = loads.write_version(merged.select(*BRONZE_CVE_STORED), cve_path)[1]
 
     for name, rows, cols in (
