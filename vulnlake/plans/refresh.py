@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from vulnlake.operators import loads
 from vulnlake.plans import bronze, normalize, silver, star, summary
 from vulnlake.session import DEFAULT_AS_OF
+from vulnlake.sources import catalog
 
 BRONZE_CVE_STORED = [*bronze.BRONZE_CVE_COLUMNS, "position"]
 BRONZE_CVSS_STORED = [*bronze.BRONZE_CVSS_COLUMNS, "ingested_at", "position"]
@@ -40,6 +41,20 @@ REFRESH_TABLES = (
     "fact_vulnerability_scores",
 )
 GOLD_TABLES = ("dim_cve", "dim_cvss_characteristics", "dim_severity", "fact_vulnerability_scores")
+# Catalogue name (layer database, table) of each table a refresh writes.
+CATALOG_NAMES = {
+    "bronze_cve": ("bronze", "cve"),
+    "bronze_cvss": ("bronze", "cvss_v3"),
+    "bronze_references": ("bronze", "cve_references"),
+    "silver_cve": ("silver", "cve"),
+    "silver_cvss": ("silver", "cvss_v3"),
+    "silver_references": ("silver", "cve_references"),
+    "vulnerability_summary": ("silver", "vulnerability_summary"),
+    "dim_cve": ("gold", "dim_cve"),
+    "dim_cvss_characteristics": ("gold", "dim_cvss_characteristics"),
+    "dim_severity": ("gold", "dim_severity"),
+    "fact_vulnerability_scores": ("gold", "fact_vulnerability_scores"),
+}
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -143,9 +158,17 @@ class _RunLog:
 
 
 def end_to_end_refresh(
-    spark: SparkSession, records: DataFrame, warehouse: str, as_of: _dt.datetime | None = None
+    spark: SparkSession,
+    records: DataFrame,
+    warehouse: str,
+    as_of: _dt.datetime | None = None,
+    register_tables: bool = False,
 ) -> DataFrame:
-    """Write every layer table for one run; return (table_name, row_count)."""
+    """Write every layer table for one run; return (table_name, row_count).
+
+    With ``register_tables`` each written table is also registered in its
+    layer database (``bronze.cve``, ``gold.fact_vulnerability_scores``, ...).
+    """
     as_of = as_of or DEFAULT_AS_OF
     log = _RunLog(spark, warehouse, as_of)
     results: dict[str, int] = {}
@@ -180,6 +203,10 @@ def end_to_end_refresh(
             stored("vulnerability_summary"), stored("dim_cvss_characteristics"), stored("dim_severity"), as_of
         ),
     )
+    if register_tables:
+        for name in REFRESH_TABLES:
+            layer, table = CATALOG_NAMES[name]
+            catalog.register(spark, layer, table, table_path(warehouse, name))
     rows = [(name, int(results[name])) for name in REFRESH_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 

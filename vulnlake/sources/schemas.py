@@ -32,8 +32,8 @@ CVE_DDL = (
 
 # A whole fetch response; ``_corrupt_record`` receives text that is not JSON.
 DOCUMENT_DDL = (
-    "struct<resultsPerPage:bigint,startIndex:bigint,totalResults:bigint,format:string,version:string,"
-    f"timestamp:string,vulnerabilities:array<struct<cve:{CVE_DDL}>>,_corrupt_record:string>"
+    "resultsPerPage bigint, startIndex bigint, totalResults bigint, format string, version string, "
+    f"timestamp string, vulnerabilities array<struct<cve:{CVE_DDL}>>, _corrupt_record string"
 )
 
 CORRUPT_COLUMN = "_corrupt_record"
