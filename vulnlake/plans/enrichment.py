@@ -51,6 +51,15 @@ def catalog_ids(catalog: DataFrame) -> DataFrame:
     return catalog.select("cve_id").distinct()
 
 
+def _present_among(small: DataFrame, large_ids: DataFrame) -> DataFrame:
+    """Ids of a small frame that occur in a large id set.
+
+    The large side is first reduced by a semi-join against the small frame's
+    ids, so only matching ids travel to the final join.
+    """
+    return large_ids.select("cve_id").join(small.select("cve_id").distinct(), ["cve_id"], "left_semi").distinct()
+
+
 def _flag_in(df: DataFrame, ids: DataFrame, name: str) -> DataFrame:
     """Add a boolean column: the row's cve_id occurs exactly among ``ids``."""
     marked = ids.select("cve_id", F.lit(True).alias(name))
@@ -94,7 +103,7 @@ def catalog_due_tracking(catalog: DataFrame, bronze_cve: DataFrame, as_of: _dt.d
         .when(F.col("due_date") <= F.date_add(run_day, 7), F.lit("due_soon"))
         .otherwise(F.lit("open"))
     )
-    tracked = _flag_in(catalog, bronze_cve.select("cve_id"), "in_feed")
+    tracked = _flag_in(catalog, _present_among(catalog, bronze_cve), "in_feed")
     return tracked.select(
         "cve_id",
         "date_added",
@@ -108,7 +117,7 @@ def catalog_due_tracking(catalog: DataFrame, bronze_cve: DataFrame, as_of: _dt.d
 
 def catalog_feed_gaps(catalog: DataFrame, bronze_cve: DataFrame) -> DataFrame:
     """Catalogued advisories the landed feed does not contain."""
-    return catalog.join(bronze_cve.select("cve_id"), ["cve_id"], "left_anti").select(
+    return catalog.join(_present_among(catalog, bronze_cve), ["cve_id"], "left_anti").select(
         "cve_id", "vendor_project", "product", "date_added"
     )
 
@@ -293,8 +302,15 @@ def rejected_advisories(records: DataFrame) -> DataFrame:
     """Advisories currently rejected, with score and reference rows still held."""
     rows = bronze.kept_elements(records, {"vuln_status": F.col("cve").getField("vulnStatus")})
     rejected = rows.where(F.col("vuln_status") == "Rejected").select("cve_id", "last_modified", "source_file")
-    scores = bronze.bronze_cvss_state(records).groupBy("cve_id").agg(F.count(F.lit(1)).alias("score_rows"))
-    refs = bronze.bronze_reference_state(records).groupBy("cve_id").agg(F.count(F.lit(1)).alias("reference_rows"))
+    ids = rejected.select("cve_id")
+    scores = (
+        bronze.bronze_cvss_state(records).join(ids, ["cve_id"], "left_semi")
+        .groupBy("cve_id").agg(F.count(F.lit(1)).alias("score_rows"))
+    )
+    refs = (
+        bronze.bronze_reference_state(records).join(ids, ["cve_id"], "left_semi")
+        .groupBy("cve_id").agg(F.count(F.lit(1)).alias("reference_rows"))
+    )
     joined = rejected.join(scores, ["cve_id"], "left").join(refs, ["cve_id"], "left")
     return joined.select(
         "cve_id",

@@ -118,15 +118,15 @@ def reference_tags(bronze_refs: DataFrame) -> DataFrame:
 def tag_coverage_per_tag(bronze_refs: DataFrame) -> DataFrame:
     """References and distinct advisories per individual tag.
 
-    Distinct advisories come from a two-step aggregate (distinct pairs, then
-    counts) that is partially aggregated on the map side.
+    One aggregation chain: count reference rows per (tag, advisory), then per
+    tag sum those counts (each row carries a tag at most once) and count the
+    advisories. Both steps are partially aggregated on the map side.
     """
-    tagged = reference_tags(bronze_refs)
-    refs = tagged.groupBy("tag").agg(F.count(F.lit(1)).cast("bigint").alias("reference_count"))
-    advisories = (
-        tagged.select("tag", "cve_id").distinct().groupBy("tag").agg(F.count(F.lit(1)).cast("bigint").alias("advisory_count"))
+    per_pair = reference_tags(bronze_refs).groupBy("tag", "cve_id").agg(F.count(F.lit(1)).alias("_rows"))
+    return per_pair.groupBy("tag").agg(
+        F.sum("_rows").cast("bigint").alias("reference_count"),
+        F.count(F.lit(1)).cast("bigint").alias("advisory_count"),
     )
-    return refs.join(advisories, ["tag"], "inner")
 
 
 def cvss_versions(bronze_cvss: DataFrame) -> DataFrame:

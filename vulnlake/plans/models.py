@@ -138,6 +138,7 @@ def exploited_classifier(records: DataFrame, catalog: DataFrame, model_dir: str
     auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored.where("in_holdout"))
     if model_dir:
         _write_report(labelled.sparkSession, os.path.join(model_dir, "exploited_classifier"), {"holdout_auc": float(auc), "features": names})
+    labelled.unpersist()
     return scored.select("cve_id", "exploit_probability", "in_holdout"), float(auc)
 
 
@@ -189,4 +190,5 @@ def severity_from_description(records: DataFrame, model_dir: str | None = None)
     metrics = {"holdout_accuracy": float(accuracy), "majority_share": share}
     if model_dir:
         _write_report(examples.sparkSession, os.path.join(model_dir, "severity_from_description"), metrics)
+    examples.unpersist()
     return out.select("cve_id", "predicted_severity", "confidence", "in_holdout"), metrics
