@@ -207,27 +207,32 @@ def fact_vulnerability_scores(spark: SparkSession, root: str, as_of: _dt.datetim
 def fact_fanout_counts(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Fact rows the unguarded dimension joins would produce, per advisory."""
     rows = _summary_rows(spark, root, as_of)
-    return star.fact_fanout_counts(rows, star.dim_cvss_characteristics(rows, as_of))
+    return star.fact_fanout_counts(rows, star.characteristic_tuples(rows))
+
+
+def _scored_facts(spark: SparkSession, root: str, as_of: _dt.datetime) -> tuple[DataFrame, DataFrame]:
+    severity = star.dim_severity(spark)
+    return star.scored_fact_rows(_summary_rows(spark, root, as_of), severity), severity
 
 
 def dashboard_kpis(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Headline numbers over the star schema."""
-    _, _, severity, fact = _star(spark, root, as_of)
-    return marts.dashboard_kpis(fact, severity)
+    scored, severity = _scored_facts(spark, root, as_of)
+    return marts.dashboard_kpis(scored.drop("severity_name", "severity_rank"), severity)
 
 
 def severity_distribution(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Scored vulnerabilities per severity, in severity order."""
-    _, _, severity, fact = _star(spark, root, as_of)
-    return marts.severity_distribution(fact, severity)
+    scored, severity = _scored_facts(spark, root, as_of)
+    return marts.severity_distribution(scored.drop("severity_name", "severity_rank"), severity)
 
 
 def top_vulnerabilities(
     spark: SparkSession, root: str, n: int = 20, as_of: _dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Highest-scoring vulnerabilities over the star schema."""
-    keyed, _, severity, fact = _star(spark, root, as_of)
-    return marts.top_vulnerabilities(fact, star.dim_cve(keyed, as_of), severity, n)
+    scored, _ = _scored_facts(spark, root, as_of)
+    return marts.top_scored(scored, n)
 
 
 # --- exploration -------------------------------------------------------------

@@ -48,6 +48,11 @@ def top_vulnerabilities(fact: DataFrame, dim: DataFrame, severity: DataFrame, n:
         fact.join(dim.select("dim_cve_key", "cve_id", "published_at"), ["dim_cve_key"], "inner")
         .join(F.broadcast(severity.select("severity_key", "severity_name")), ["severity_key"], "inner")
     )
+    return top_scored(joined, n)
+
+
+def top_scored(joined: DataFrame, n: int = 20) -> DataFrame:
+    """Top n of scored rows carrying cve_id, published_at, scores and severity_name."""
     ordered = joined.orderBy(
         F.col("base_score").desc_nulls_last(),
         F.col("impact_score").desc_nulls_last(),

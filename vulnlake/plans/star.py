@@ -172,6 +172,27 @@ def fact_vulnerability_scores(
     )
 
 
+def characteristic_tuples(summary: DataFrame) -> DataFrame:
+    """Distinct characteristic tuples of the summary, without keys."""
+    return summary.select(*CHARACTERISTIC_COLUMNS).distinct()
+
+
+def scored_fact_rows(summary: DataFrame, severity: DataFrame) -> DataFrame:
+    """Fact rows joined to their severity row, for reports that need no keys.
+
+    Every fact row is one summary row; its severity key is the lookup of
+    the summary row's severity, and its advisory-dimension row carries the
+    summary row's own advisory id and publication time. Reports that read
+    only these columns therefore skip the surrogate-key numbering and the
+    fact-to-dimension joins (join elimination); the result is the same as
+    joining the stored fact to its dimensions.
+    """
+    sev = severity.select("severity_key", "severity_name", "severity_rank")
+    return summary.select(
+        "cve_id", "published_at", "base_severity", "base_score", "exploitability_score", "impact_score"
+    ).join(F.broadcast(sev), F.col("base_severity") == F.col("severity_name"), "inner")
+
+
 def fact_fanout_counts(summary: DataFrame, characteristics: DataFrame) -> DataFrame:
     """Per advisory, the fact rows the unguarded dimension joins would make.
 
