@@ -76,9 +76,10 @@ def score_columns(entry: Column) -> list[Column]:
 def metric_code(vector: Column, code: str, anchored: bool) -> Column:
     """Letter of one metric code in a vector, '' when absent, null on null.
 
-    ``anchored=False`` searches ``CODE:`` anywhere, as the original loader's
-    patterns do, so ``C:`` also matches inside ``AC:``. ``anchored=True``
-    only accepts the code name as a whole vector component.
+    ``anchored=False`` searches ``CODE:`` anywhere in the text, the decoding
+    the vulnerability summary publishes, so ``C:`` also matches inside
+    ``AC:`` and ``I:`` inside ``UI:``. ``anchored=True`` only accepts the
+    code name as a whole vector component.
     """
     prefix = "(?:^|/)" if anchored else ""
     return F.regexp_extract(vector, f"{prefix}{code}:([A-Z])", 1)
