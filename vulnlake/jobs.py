@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnlake.functions import cvss
 from vulnlake.operators import components
 from vulnlake.plans import (
     bronze,
@@ -567,3 +568,20 @@ def exploration_session(spark: SparkSession, root: str, as_of: _dt.datetime = DE
         },
         as_of,
     )
+
+
+def tagged_spotlight(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    """Spotlight of advisories with an exploit or patch reference."""
+    records = _records(spark, root)
+    return marts.tagged_spotlight(
+        bronze.load_bronze_cve(records), bronze.bronze_cvss_state(records), bronze.bronze_reference_state(records), n=n
+    )
+
+
+def attack_surface_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Advisories per CVSS base metric value of their current score."""
+    metrics = F.col("cve").getField("metrics")
+    vector = F.when(
+        cvss.has_entry(metrics), cvss.chosen_entry(metrics).getField("cvssData").getField("vectorString")
+    )
+    return marts.attack_surface_mix(bronze.kept_elements(_records(spark, root), {"vector": vector}))

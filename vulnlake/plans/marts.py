@@ -161,3 +161,59 @@ def inspect_advisory(records: DataFrame, cve_id: str) -> DataFrame:
         F.when(has, entry.getField("cvssData").getField("baseSeverity")).alias("base_severity"),
         F.coalesce(F.size(cve.getField("references")), F.lit(0)).cast("int").alias("reference_count"),
     )
+
+
+def tagged_spotlight(
+    bronze_cve: DataFrame, bronze_cvss: DataFrame, bronze_refs: DataFrame, tags=("Exploit", "Patch"), n: int = 50
+) -> DataFrame:
+    """Spotlight restricted to advisories with an exploit or patch reference.
+
+    An advisory qualifies when one of its bronze reference rows carries one
+    of ``tags`` (trimmed, case ignored). The qualifying ids are found with a
+    distinct projection (partially aggregated) and applied as a semi-join
+    before the top-k.
+    """
+    wanted = [t.lower() for t in tags]
+    tagged = reference_tags(bronze_refs).where(F.lower(F.col("tag")).isin(*wanted)).select("cve_id").distinct()
+    return spotlight(bronze_cve.join(tagged, ["cve_id"], "left_semi"), bronze_cvss, n)
+
+
+# Meaning of each one-letter value of the eight CVSS v3 base metrics.
+METRIC_VALUE_LABELS = {
+    "AV": {"N": "Network", "A": "Adjacent", "L": "Local", "P": "Physical"},
+    "AC": {"L": "Low", "H": "High"},
+    "PR": {"N": "None", "L": "Low", "H": "High"},
+    "UI": {"N": "None", "R": "Required"},
+    "S": {"U": "Unchanged", "C": "Changed"},
+    "C": {"N": "None", "L": "Low", "H": "High"},
+    "I": {"N": "None", "L": "Low", "H": "High"},
+    "A": {"N": "None", "L": "Low", "H": "High"},
+}
+
+
+def attack_surface_mix(advisory_vectors: DataFrame) -> DataFrame:
+    """Advisories per base metric and value of their current vector.
+
+    Input: one row per advisory with its current ``vector`` (null when
+    unscored). Codes are read as whole vector components; each advisory
+    counts once per metric. Unknown or missing values are labelled
+    'unknown'.
+    """
+    scored = advisory_vectors.where(F.col("vector").isNotNull())
+    codes = scored.select(
+        "cve_id",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(code).alias("metric"), cvss.metric_code(F.col("vector"), code, anchored=True).alias("value"))
+                    for code, _ in cvss.METRIC_COLUMNS
+                ]
+            )
+        ).alias("m"),
+    ).select("cve_id", F.col("m.metric").alias("metric"), F.col("m.value").alias("value"))
+    label = F.lit("unknown")
+    for metric, values in METRIC_VALUE_LABELS.items():
+        for value, name in values.items():
+            label = F.when((F.col("metric") == metric) & (F.col("value") == value), F.lit(name)).otherwise(label)
+    counted = codes.groupBy("metric", "value").agg(F.count(F.lit(1)).cast("bigint").alias("advisories"))
+    return counted.select("metric", "value", label.alias("meaning"), "advisories")
