@@ -1,2 +1,2 @@
-SELECT *, is_critical AS is_critical_1, CAST(TIMESTAMP '2024-10-05 00:00:00' AS TIMESTAMPTZ) AS gold_load_timestamp
+SELECT *, is_critical AS is_critical_1, TIMESTAMPTZ '2024-10-05 00:00:00+00' AS gold_load_timestamp
 FROM dim_cvss
