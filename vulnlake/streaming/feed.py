@@ -85,15 +85,23 @@ def _replace_keys(table: str, keys: list[str]) -> Callable[[DataFrame, int], Non
 
 
 def ingest_landings(
-    spark: SparkSession, landing_dir: str, warehouse: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse: str,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_batch: int = 8,
 ) -> StreamingQuery:
     """Normalise and upsert each arriving landing into the bronze tables.
 
     Each micro-batch runs the same merge as a batch load: advisories upserted
     by id in landing order, score and reference rows of the landed files
-    replaced, invalid-timestamp elements quarantined.
+    replaced, invalid-timestamp elements quarantined. The merges are
+    order-based, so several landings may share one micro-batch; each
+    micro-batch writes one new snapshot version per table, so batching
+    landings bounds the number of table rewrites when a backlog arrives.
     """
-    stream = landed_element_stream(spark, landing_dir)
+    stream = landed_element_stream(spark, landing_dir, files_per_batch)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         refresh.load_landings(batch.sparkSession, warehouse, batch)
