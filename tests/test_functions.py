@@ -123,3 +123,17 @@ def test_tags_and_ids(spark):
     assert got == [["Patch", "Exploit"]]
     ids = [("CVE-2024-1234",), ("CVE-2024-123",), ("cve-2024-1234",), (" CVE-2024-1234",), ("CVE-2024-123456",)]
     assert one(spark, "s string", ids, text.well_formed_cve_id(F.col("s"))) == [True, False, False, False, True]
+
+
+def test_counts_do_not_depend_on_ansi_mode(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            got = one(spark, "a array<int>", [([1, 2],), ([],), (None,)], text.size_or_zero(F.col("a")))
+            assert got == [2, 0, 0]
+            m3 = "struct<cvssData:struct<baseScore:double>>"
+            df = spark.createDataFrame([((None, [((5.0,),)]),)], f"m struct<cvssMetricV31:array<{m3}>,cvssMetricV30:array<{m3}>>")
+            assert df.select(cvss.has_entry(F.col("m"))).first()[0] is True
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)

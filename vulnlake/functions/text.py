@@ -29,6 +29,12 @@ def tag_set(tags_text: Column) -> Column:
     return F.array_distinct(F.filter(pieces, lambda t: t != F.lit("")))
 
 
+def size_or_zero(array: Column) -> Column:
+    """Number of elements, 0 for a null array (whatever the session's ANSI
+    setting, under which ``size(null)`` is either null or -1)."""
+    return F.when(array.isNull(), F.lit(0)).otherwise(F.size(array))
+
+
 def cpe_field(criteria: Column, index: int) -> Column:
     """The index-th (1-based) ':'-separated field of a CPE string, or null."""
     return F.try_element_at(F.split(criteria, ":"), F.lit(index))

@@ -213,20 +213,17 @@ def landing_document_checks(documents: DataFrame) -> DataFrame:
     """Parse status, element count and truncation of every document."""
     parsed = _parsed(documents)
     vulns = F.col("doc").getField("vulnerabilities")
-    count = F.when(F.col("parses"), F.coalesce(F.size(vulns), F.lit(0)))
+    count = F.when(F.col("parses"), text.size_or_zero(vulns))
     total = F.when(F.col("parses"), F.col("doc").getField("totalResults"))
     missing = F.when(
         F.col("parses"),
-        F.coalesce(
-            F.size(
-                F.filter(
-                    vulns,
-                    lambda e: e.getField("cve").isNull()
-                    | e.getField("cve").getField("id").isNull()
-                    | (e.getField("cve").getField("id") == ""),
-                )
-            ),
-            F.lit(0),
+        text.size_or_zero(
+            F.filter(
+                vulns,
+                lambda e: e.getField("cve").isNull()
+                | e.getField("cve").getField("id").isNull()
+                | (e.getField("cve").getField("id") == ""),
+            )
         ),
     )
     return parsed.select(

@@ -159,7 +159,7 @@ def inspect_advisory(records: DataFrame, cve_id: str) -> DataFrame:
         cve.getField("vulnStatus").alias("vuln_status"),
         F.when(has, entry.getField("cvssData").getField("baseScore")).alias("base_score"),
         F.when(has, entry.getField("cvssData").getField("baseSeverity")).alias("base_severity"),
-        F.coalesce(F.size(cve.getField("references")), F.lit(0)).cast("int").alias("reference_count"),
+        text.size_or_zero(cve.getField("references")).cast("int").alias("reference_count"),
     )
 
 

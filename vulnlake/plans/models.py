@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.functions import cvss
+from vulnlake.functions import cvss, text
 from vulnlake.plans import enrichment
 from vulnlake.plans.sketches import bernoulli_keep
 
@@ -78,8 +78,8 @@ def _feature_fields() -> dict[str, Column]:
         "_exploitability": F.when(has, entry.getField("exploitabilityScore")),
         "_impact": F.when(has, entry.getField("impactScore")),
         "_status": cve.getField("vulnStatus"),
-        "_references": F.coalesce(F.size(cve.getField("references")), F.lit(0)).cast("double"),
-        "_cpes": F.coalesce(F.size(matches), F.lit(0)).cast("double"),
+        "_references": text.size_or_zero(cve.getField("references")).cast("double"),
+        "_cpes": text.size_or_zero(matches).cast("double"),
     }
     for tag in TAGS:
         fields["_tag_" + tag.replace(" ", "_")] = _tag_flag(tag)
