@@ -137,3 +137,11 @@ def test_snapshot_versions_ignore_unfinished_writes(spark):
     assert loads.read_current(spark, table).count() == 3
     second, _ = loads.write_version(spark.range(5), table)
     assert second.endswith("v=0000000100") and loads.read_current(spark, table).count() == 5
+
+
+def test_dense_key_small_path_matches_range_path(spark):
+    df = spark.createDataFrame(_rows(6), SCHEMA)
+    order = [F.col("k").asc_nulls_first(), F.col("t").asc_nulls_first(), F.col("id").asc()]
+    small = {r.id: r.key for r in keys.dense_key(df, order, "key", small_limit=10_000).collect()}
+    large = {r.id: r.key for r in keys.dense_key(df, order, "key", small_limit=10).collect()}
+    assert small == large

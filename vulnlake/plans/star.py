@@ -36,6 +36,9 @@ CHARACTERISTIC_COLUMNS = [
     "integrity_impact",
     "availability_impact",
 ]
+# Dimension frames up to this many rows are numbered in one window task
+# (checked before numbering); larger ones use the range-partitioned path.
+SMALL_DIMENSION_ROWS = 1_000_000
 DIM_CVE_COLUMNS = ["dim_cve_key", "cve_id", "published_at", "last_modified_at", "description", "gold_load_timestamp"]
 DIM_CVSS_COLUMNS = ["cvss_characteristic_key", *CHARACTERISTIC_COLUMNS, "is_critical_1", "gold_load_timestamp"]
 DIM_SEVERITY_COLUMNS = ["severity_key", "severity_name", "severity_rank", "min_score", "max_score"]
@@ -86,7 +89,7 @@ def dim_cvss_characteristics(summary: DataFrame, as_of: _dt.datetime | None = No
         F.coalesce(F.col("cvss_version"), F.lit("")).asc(),
         *[F.col(c).asc_nulls_first() for c in CHARACTERISTIC_COLUMNS],
     ]
-    keyed = dense_key(tuples, order, "cvss_characteristic_key")
+    keyed = dense_key(tuples, order, "cvss_characteristic_key", small_limit=SMALL_DIMENSION_ROWS)
     return keyed.select(
         "cvss_characteristic_key",
         *CHARACTERISTIC_COLUMNS,
