@@ -1,6 +1,7 @@
 """Jobs whose result is a law rather than one fixed table: estimates,
 samples, learned scores, writes, reruns and restarts."""
 
+import datetime
 import math
 import os
 import tempfile
@@ -271,3 +272,20 @@ def test_quarantine_and_uniqueness_helpers(spark, root):
         F.col("day").between(4, 8),
     )
     assert sorted(r.id for r in reloaded.collect()) == [2, 3, 4]
+
+
+def test_empty_landing_clears_its_file_and_stale_replays_are_refused(spark, root):
+    records = tables.cve_records(spark, root)
+    warehouse = os.path.join(scratch(), "warehouse")
+    first = records.select("source_file", "landed_at").orderBy("landed_at", "source_file").first()
+    one = records.where((F.col("source_file") == first.source_file) & (F.col("landed_at") == first.landed_at))
+    refresh.load_landings(spark, warehouse, one)
+    before = refresh.bronze_tables(spark, warehouse)["bronze_cvss"].count()
+    assert before > 0
+    later = spark.createDataFrame(
+        [(first.source_file, first.landed_at + datetime.timedelta(days=1))], "source_file string, landed_at timestamp_ntz"
+    )
+    refresh.load_landings(spark, warehouse, one.limit(0), landings=later)
+    assert refresh.bronze_tables(spark, warehouse)["bronze_cvss"].count() == 0
+    refresh.load_landings(spark, warehouse, one)
+    assert refresh.bronze_tables(spark, warehouse)["bronze_cvss"].count() == 0

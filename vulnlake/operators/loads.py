@@ -96,18 +96,26 @@ def upsert(current: DataFrame | None, batch: DataFrame, keys: Sequence[str], ord
 
 
 def replace_file_rows(
-    current: DataFrame | None, batch: DataFrame, files: DataFrame, file_col: str = "source_file", stamp_col: str = "ingested_at"
+    current: DataFrame | None,
+    batch: DataFrame,
+    files: DataFrame,
+    file_col: str = "source_file",
+    stamp_col: str = "ingested_at",
+    applied: DataFrame | None = None,
 ) -> DataFrame:
     """Replace every stored row of the batch's files with the batch's rows.
 
     ``files`` lists (file, landing time) of the landings in the batch, so a
     landing without rows still deletes its file's old rows. A landing older
-    than the stored rows of its file changes nothing (reruns are safe).
+    than the newest landing already applied to its file changes nothing
+    (reruns are safe); ``applied`` is the log of applied landings, and when
+    it is not given the stored rows' landing times stand in for it.
     """
     newest = files.groupBy(file_col).agg(F.max(stamp_col).alias("_batch_stamp"))
     if current is None:
         return batch.join(newest, [file_col]).where(F.col(stamp_col) == F.col("_batch_stamp")).drop("_batch_stamp")
-    stored = current.groupBy(file_col).agg(F.max(stamp_col).alias("_stored_stamp"))
+    history = applied if applied is not None else current
+    stored = history.groupBy(file_col).agg(F.max(stamp_col).alias("_stored_stamp"))
     decision = newest.join(stored, [file_col], "left").where(
         F.col("_stored_stamp").isNull() | (F.col("_batch_stamp") >= F.col("_stored_stamp"))
     )

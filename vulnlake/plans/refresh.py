@@ -61,17 +61,26 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def load_landings(spark: SparkSession, warehouse: str, landed: DataFrame) -> dict[str, int | None]:
+def load_landings(
+    spark: SparkSession, warehouse: str, landed: DataFrame, landings: DataFrame | None = None
+) -> dict[str, int | None]:
     """Apply the landings in ``landed`` (landed-element rows) to bronze.
 
     Advisories are upserted by id in landing order; score and reference rows
-    of each landed file are replaced by its newest landing's rows (an empty
-    landing still clears its file); elements with unreadable timestamps are
-    kept in a quarantine table. Reapplying a landing leaves every table
-    unchanged.
+    of each landed file are replaced by its newest landing's rows; elements
+    with unreadable timestamps are kept in a quarantine table. ``landings``
+    lists (source_file, landed_at) of the batch's landings including those
+    without elements (an empty landing still clears its file's rows); by
+    default it is taken from ``landed``. Applied landings are logged, so a
+    landing older than one already applied to its file changes nothing and
+    reapplying a landing leaves every table unchanged.
     """
     counts: dict[str, int | None] = {}
-    files = landed.select("source_file", F.col("landed_at").alias("ingested_at")).distinct()
+    if landings is None:
+        landings = landed.select("source_file", "landed_at")
+    files = landings.select("source_file", F.col("landed_at").alias("ingested_at")).distinct()
+    log_path = table_path(warehouse, "bronze_landings")
+    applied = loads.read_current(spark, log_path)
 
     cve_path = table_path(warehouse, "bronze_cve")
     current = loads.read_current(spark, cve_path)
@@ -85,7 +94,7 @@ def load_landings(spark: SparkSession, warehouse: str, landed: DataFrame) -> dic
     ):
         path = table_path(warehouse, name)
         current = loads.read_current(spark, path)
-        replaced = loads.replace_file_rows(current, rows.select(*cols), files)
+        replaced = loads.replace_file_rows(current, rows.select(*cols), files, applied=applied)
         counts[name] = loads.write_version(replaced.select(*cols), path)[1]
 
     quarantine_path = table_path(warehouse, "bronze_cve_quarantine")
@@ -94,6 +103,9 @@ def load_landings(spark: SparkSession, warehouse: str, landed: DataFrame) -> dic
     if current is not None:
         bad = current.unionByName(bad).dropDuplicates(["source_file", "ingested_at", "position"])
     counts["bronze_cve_quarantine"] = loads.write_version(bad, quarantine_path)[1]
+
+    log = files if applied is None else applied.unionByName(files).distinct()
+    counts["bronze_landings"] = loads.write_version(log, log_path)[1]
     return counts
 
 
