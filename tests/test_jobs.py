@@ -289,3 +289,20 @@ def test_empty_landing_clears_its_file_and_stale_replays_are_refused(spark, root
     assert refresh.bronze_tables(spark, warehouse)["bronze_cvss"].count() == 0
     refresh.load_landings(spark, warehouse, one)
     assert refresh.bronze_tables(spark, warehouse)["bronze_cvss"].count() == 0
+
+
+def test_newest_batch_reads_one_partition(spark, root):
+    from vulnlake.plans import silver
+
+    records = tables.cve_records(spark, root)
+    table = os.path.join(scratch(), "bronze_cvss")
+    rows = bronze.bronze_cvss_state(records).withColumn("batch_date", F.to_date(F.substring("source_file", -15, 10)))
+    path, _ = loads.write_version(rows, table, partition_by=["batch_date"])
+    newest = silver.newest_batch_partition(spark.read.parquet(path))
+    newest.write.format("noop").mode("overwrite").save()
+    scan = newest._jdf.queryExecution().executedPlan().toString()
+    newest_day = spark.read.parquet(path).agg(F.max("batch_date")).first()[0]
+    partition_filters = scan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "batch_date" in partition_filters and newest_day.isoformat() in partition_filters
+    want = silver.silver_cvss_latest_batch(bronze.bronze_cvss_state(records)).count()
+    assert newest.count() == want

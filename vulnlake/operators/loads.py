@@ -65,17 +65,24 @@ def read_current(spark: SparkSession, table_path: str, schema: str | None = None
     return reader.parquet(path)
 
 
-def write_version(df: DataFrame, table_path: str, count_rows: bool = True) -> tuple[str, int | None]:
+def write_version(
+    df: DataFrame, table_path: str, count_rows: bool = True, partition_by: Sequence[str] | None = None
+) -> tuple[str, int | None]:
     """Write ``df`` as the table's next version; return (path, row count).
 
-    The row count is read back from the committed Parquet footers, which
-    costs no scan of the data.
+    ``partition_by`` lays the version out in partition folders so readers
+    filtering on those columns skip the other folders. The row count is
+    read back from the committed Parquet footers, which costs no scan of
+    the data.
     """
     spark = df.sparkSession
     existing = [v for v, _ in _versions(spark, table_path)]
     number = (existing[-1] + 1) if existing else 1
     path = f"{table_path.rstrip('/')}/{VERSION_PREFIX}{number:010d}"
-    df.write.mode("errorifexists").parquet(path)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     rows = spark.read.parquet(path).count() if count_rows else None
     return path, rows
 

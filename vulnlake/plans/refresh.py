@@ -18,6 +18,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vulnlake.functions.batches import batch_date
 from vulnlake.operators import loads
 from vulnlake.plans import bronze, normalize, silver, star, summary
 from vulnlake.session import DEFAULT_AS_OF
@@ -188,20 +189,40 @@ def end_to_end_refresh(
     def stored(name: str) -> DataFrame:
         return spark.read.parquet(log.done(name)["version"])
 
-    def step(name: str, build) -> None:
+    def step(name: str, build, partition_by=None) -> None:
         mark = log.done(name)
         if mark is None:
-            path, rows = loads.write_version(build(), table_path(warehouse, name))
+            path, rows = loads.write_version(build(), table_path(warehouse, name), partition_by=partition_by)
             log.finish(name, path, rows)
             mark = {"version": path, "rows": rows}
         results[name] = mark["rows"]
 
+    by_batch = ["batch_date"]
+    with_batch = F.col("source_file")
     step("bronze_cve", lambda: bronze.load_bronze_cve(records))
-    step("bronze_cvss", lambda: bronze.bronze_cvss_rows(records).select(*BRONZE_CVSS_STORED))
-    step("bronze_references", lambda: bronze.bronze_reference_state(records))
+    step(
+        "bronze_cvss",
+        lambda: bronze.bronze_cvss_rows(records).select(*BRONZE_CVSS_STORED).withColumn("batch_date", batch_date(with_batch)),
+        by_batch,
+    )
+    step(
+        "bronze_references",
+        lambda: bronze.bronze_reference_state(records).withColumn("batch_date", batch_date(with_batch)),
+        by_batch,
+    )
     step("silver_cve", lambda: silver.silver_cve_latest_batch(stored("bronze_cve"), as_of))
-    step("silver_cvss", lambda: silver.silver_cvss_latest_batch(stored("bronze_cvss"), as_of))
-    step("silver_references", lambda: silver.silver_references_latest_batch(stored("bronze_references"), as_of))
+    step(
+        "silver_cvss",
+        lambda: silver.newest_batch_partition(stored("bronze_cvss"))
+        .withColumn("silver_load_timestamp", silver.as_of_literal(as_of))
+        .select(*silver.SILVER_CVSS_COLUMNS),
+    )
+    step(
+        "silver_references",
+        lambda: silver.newest_batch_partition(stored("bronze_references"))
+        .withColumn("silver_load_timestamp", silver.as_of_literal(as_of))
+        .select(*silver.SILVER_REFERENCE_COLUMNS),
+    )
     step(
         "vulnerability_summary",
         lambda: summary.vulnerability_summary(stored("bronze_cve"), stored("bronze_cvss"), as_of),

@@ -81,6 +81,19 @@ def silver_references_latest_batch(bronze_refs: DataFrame, as_of: _dt.datetime |
     )
 
 
+def newest_batch_partition(bronze_by_batch: DataFrame) -> DataFrame:
+    """Rows of the newest batch from a table partitioned by ``batch_date``.
+
+    The newest date is one scalar read from the partition column (no data
+    columns are scanned); filtering on it as a literal lets Spark prune
+    every other partition folder before listing files.
+    """
+    newest = bronze_by_batch.agg(F.max("batch_date").alias("d")).first()["d"]
+    if newest is None:
+        return bronze_by_batch.where(F.lit(False))
+    return bronze_by_batch.where(F.col("batch_date") == F.lit(newest))
+
+
 def stand_in_target(cve_rows: DataFrame) -> DataFrame:
     """Silver rows as earlier runs would have loaded them: every normalised
     advisory row, loaded at its ingestion time."""
