@@ -145,3 +145,10 @@ def test_dense_key_small_path_matches_range_path(spark):
     small = {r.id: r.key for r in keys.dense_key(df, order, "key", small_limit=10_000).collect()}
     large = {r.id: r.key for r in keys.dense_key(df, order, "key", small_limit=10).collect()}
     assert small == large
+
+
+def test_components_on_a_long_chain(spark):
+    edges = [(f"N{i:03d}", f"u{i}") for i in range(60)] + [(f"N{i + 1:03d}", f"u{i}") for i in range(60)]
+    df = spark.createDataFrame(edges, "item string, attr string")
+    got = {r.item: (r.component, r.component_size) for r in components.item_components(df, "item", "attr").collect()}
+    assert got == _union_find(edges)

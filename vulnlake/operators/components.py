@@ -6,7 +6,9 @@ passes the smallest label from items to attributes and back (two grouped
 minimums, partially aggregated, so a very popular attribute does not pile
 up in one reducer). Rounds continue until no label changes; each round
 checkpoints the labels so the plan stays short however many rounds run.
-The final label of a component is its smallest item id.
+Each round also applies pointer jumping (an item adopts its label's own
+label), so long chains converge in far fewer rounds. The final label of a
+component is its smallest item id.
 """
 
 from __future__ import annotations
@@ -36,10 +38,18 @@ def item_components(edges: DataFrame, item: str, attribute: str) -> DataFrame:
     while True:
         by_attr = links.join(labels, ["i"]).groupBy("a").agg(F.min("label").alias("label"))
         proposed = links.join(by_attr, ["a"]).groupBy("i").agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, ["i"], "left").select(
+        stepped = labels.join(proposed, ["i"], "left").select(
             "i",
             F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
             (F.coalesce(F.col("proposed"), F.col("label")) < F.col("label")).alias("_changed"),
+        )
+        # Pointer jumping: an item's label is an item of the same component,
+        # so adopting that item's label is safe and halves long chains.
+        hop = stepped.select(F.col("i").alias("label"), F.col("label").alias("_hop"))
+        updated = stepped.join(hop, ["label"], "left").select(
+            "i",
+            F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"),
+            (F.col("_changed") | F.coalesce(F.col("_hop") < F.col("label"), F.lit(False))).alias("_changed"),
         ).checkpoint(eager=True)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.select("i", "label")
