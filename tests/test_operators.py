@@ -152,3 +152,25 @@ def test_components_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "item string, attr string")
     got = {r.item: (r.component, r.component_size) for r in components.item_components(df, "item", "attr").collect()}
     assert got == _union_find(edges)
+
+
+def test_salted_join_matches_plain_join(spark):
+    from vulnlake.operators import skew
+
+    rows = _rows(7, 600)
+    big = spark.createDataFrame(rows, SCHEMA)
+    other = spark.createDataFrame(
+        [(k, f"o-{k}") for k in {r[0] for r in rows} if k != "K3"] + [("ONLY_OTHER", "x")], "k string, o string"
+    )
+    settings = {skew.HOT_ROWS_SETTING: "20", skew.ROWS_PER_SALT_SETTING: "7", skew.MAX_SALTS_SETTING: "9"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        assert skew.hot_keys(big, "k").where(F.col("k") == "HOT").first()["_salts"] == 9
+        for how in ("inner", "left", "left_semi", "left_anti"):
+            got = sorted(map(tuple, skew.salted_join(big, other, "k", how).collect()), key=repr)
+            want = sorted(map(tuple, big.join(other, ["k"], how).collect()), key=repr)
+            assert got == want, how
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions import cvss, text
 from vulnlake.functions.timestamps import iso_timestamp
+from vulnlake.operators.skew import salted_join
 
 
 def _scored_facts(fact: DataFrame, severity: DataFrame) -> DataFrame:
@@ -68,11 +69,12 @@ def top_scored(joined: DataFrame, n: int = 20) -> DataFrame:
 
 def spotlight(bronze_cve: DataFrame, bronze_cvss: DataFrame, n: int = 50) -> DataFrame:
     """Scored advisories by base score, most recently modified first."""
-    joined = bronze_cve.select("cve_id", "published", "last_modified", "description").join(
+    joined = salted_join(
         bronze_cvss.select(
             "cve_id", "vector", "version", "base_severity", "base_score", "exploitability_score", "impact_score"
         ),
-        ["cve_id"],
+        bronze_cve.select("cve_id", "published", "last_modified", "description"),
+        "cve_id",
         "inner",
     )
     ordered = joined.orderBy(
