@@ -174,3 +174,17 @@ def test_salted_join_matches_plain_join(spark):
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def test_skew_join_matches_plain_join(spark):
+    from vulnlake.operators import skew
+
+    rows = _rows(8, 500) + [(None, 1, 1, 9999, 1.0)]
+    big = spark.createDataFrame(rows, SCHEMA)
+    other = spark.createDataFrame(
+        [(k, f"o-{k}") for k in {r[0] for r in rows if r[0]} if k != "K5"] + [(None, "null-key")], "k string, o string"
+    )
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = sorted(map(tuple, skew.skew_join(big, other, "k", how).collect()), key=repr)
+        want = sorted(map(tuple, big.join(other, ["k"], how).collect()), key=repr)
+        assert got == want, how

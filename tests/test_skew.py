@@ -2,8 +2,8 @@
 
 The table is built from the smallest landed table by re-sending the busiest
 advisory's elements several more times (new positions, later modification
-times). Hot-key thresholds are lowered so the salted joins really salt the
-busy advisory, and results are compared with the reference SQL.
+times). Adaptive skew thresholds are lowered so the busy advisory's join
+partitions really are split, and results are compared with the reference SQL.
 """
 
 import os
@@ -66,12 +66,11 @@ def skewed_root(spark):
 @pytest.fixture(scope="module")
 def skew_settings(spark):
     keys = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10b",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100b",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "vulnlake.skew.hotKeyRows": "20",
-        "vulnlake.skew.rowsPerSalt": "10",
     }
     previous = {k: spark.conf.get(k, None) for k in keys}
     for k, v in keys.items():
@@ -92,3 +91,10 @@ def test_skewed_table_matches_reference_sql(spark, skewed_root, skew_settings, n
     got = canon_rows(spark_rows(getattr(jobs, name)(spark, skewed_root)))
     want = canon_rows(duck_rows(con, reference_sql(name)))
     assert got == want, diff(got, want)
+
+
+def test_hot_advisory_join_is_split(spark, skewed_root, skew_settings):
+    df = jobs.spotlight(spark, skewed_root)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in plan and "AQEShuffleRead skewed" in plan

@@ -3,9 +3,9 @@
 Nodes are items (here advisories) linked through shared attributes (here
 reference URLs). Every item starts labelled with its own id; each round
 passes the smallest label from items to attributes and back (two grouped
-minimums, partially aggregated, and salted joins back to the edges, so a
-very popular attribute or a very large component does not pile up in one
-reducer). Rounds continue until no label changes; each round
+minimums, partially aggregated, and skew-splittable joins back to the
+edges, so a very popular attribute or a very large component does not pile
+up in one reducer). Rounds continue until no label changes; each round
 checkpoints the labels so the plan stays short however many rounds run.
 Each round also applies pointer jumping (an item adopts its label's own
 label), so long chains converge in far fewer rounds. The final label of a
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vulnlake.operators.skew import salted_join
+from vulnlake.operators.skew import skew_join
 from vulnlake.session import checkpoint_dir
 
 
@@ -39,7 +39,7 @@ def item_components(edges: DataFrame, item: str, attribute: str) -> DataFrame:
     labels = links.select("i").distinct().select("i", F.col("i").alias("label")).checkpoint(eager=True)
     while True:
         by_attr = links.join(labels, ["i"]).groupBy("a").agg(F.min("label").alias("label"))
-        proposed = salted_join(links, by_attr, "a", "inner").groupBy("i").agg(F.min("label").alias("proposed"))
+        proposed = skew_join(links, by_attr, "a", "inner").groupBy("i").agg(F.min("label").alias("proposed"))
         stepped = labels.join(proposed, ["i"], "left").select(
             "i",
             F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
@@ -48,7 +48,7 @@ def item_components(edges: DataFrame, item: str, attribute: str) -> DataFrame:
         # Pointer jumping: an item's label is an item of the same component,
         # so adopting that item's label is safe and halves long chains.
         hop = stepped.select(F.col("i").alias("label"), F.col("label").alias("_hop"))
-        updated = salted_join(stepped, hop, "label", "left").select(
+        updated = skew_join(stepped, hop, "label", "left").select(
             "i",
             F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"),
             (F.col("_changed") | F.coalesce(F.col("_hop") < F.col("label"), F.lit(False))).alias("_changed"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions import cvss, text
 from vulnlake.functions.timestamps import iso_timestamp
-from vulnlake.operators.skew import salted_join
+from vulnlake.operators.skew import skew_join
 
 
 def _scored_facts(fact: DataFrame, severity: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def top_scored(joined: DataFrame, n: int = 20) -> DataFrame:
 
 def spotlight(bronze_cve: DataFrame, bronze_cvss: DataFrame, n: int = 50) -> DataFrame:
     """Scored advisories by base score, most recently modified first."""
-    joined = salted_join(
+    joined = skew_join(
         bronze_cvss.select(
             "cve_id", "vector", "version", "base_severity", "base_score", "exploitability_score", "impact_score"
         ),

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from vulnlake.functions.cvss import SEVERITY_RANKS, SEVERITY_SCALE
 from vulnlake.operators.keys import dense_key
-from vulnlake.operators.skew import salted_join
+from vulnlake.operators.skew import skew_join
 from vulnlake.session import DEFAULT_AS_OF
 
 CHARACTERISTIC_COLUMNS = [
@@ -139,7 +139,8 @@ def fact_vulnerability_scores(
 
     * advisory: the smallest dimension key of the advisory (a grouped
       minimum over the shared numbering, so no join against the dimension),
-      joined back through a salted join so a hot advisory is spread out;
+      joined back through a skew-splittable join so a hot advisory is
+      spread over several tasks;
     * characteristics: equal version and vector (null never matches) and
       severity (null matches null); the characteristics frame has one row
       per distinct tuple, and adaptive execution broadcasts it when small;
@@ -155,7 +156,7 @@ def fact_vulnerability_scores(
     )
     sev = severity.select("severity_key", F.col("severity_name").alias("_s_name"))
     joined = (
-        salted_join(keyed_summary, first_key, "cve_id", "left")
+        skew_join(keyed_summary, first_key, "cve_id", "left")
         .join(
             chars,
             (F.col("cvss_version") == F.col("_c_version"))

@@ -1,8 +1,8 @@
 """Silver vulnerability summary: advisories left-joined to their score rows.
 
 The left join is split in two: score rows (where one advisory can hold a
-large share) inner-join the one-row-per-advisory table through a salted
-join that spreads hot advisories over several tasks, and advisories without
+large share) inner-join the one-row-per-advisory table through a join whose
+skewed partitions adaptive execution splits at run time, and advisories without
 any score row are added by an anti-join against the *distinct* scored ids,
 which partial aggregation has already collapsed.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions import cvss
 from vulnlake.operators.keys import dense_key
-from vulnlake.operators.skew import salted_join
+from vulnlake.operators.skew import skew_join
 from vulnlake.plans.silver import as_of_literal
 
 SUMMARY_COLUMNS = [
@@ -90,7 +90,7 @@ def summary_rows(
         F.col("source_file").alias("_score_file"),
         F.col("position").alias("_score_position"),
     )
-    scored = salted_join(scores, advisories, "cve_id", "inner")
+    scored = skew_join(scores, advisories, "cve_id", "inner")
     scored_ids = scores.select("cve_id").distinct()
     unscored = advisories.join(scored_ids, ["cve_id"], "left_anti").select(
         "cve_id",
