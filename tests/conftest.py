@@ -15,6 +15,7 @@ def data_dir(sf: str) -> str:
 def spark():
     from pyspark.sql import SparkSession
 
+    scratch = tempfile.mkdtemp(prefix="run-tests-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[8]")
         .appName("vulnlake-tests")
@@ -22,6 +23,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
