@@ -54,10 +54,21 @@ def _without_repeats(stream: DataFrame) -> DataFrame:
     return watermarked.dropDuplicates(["source_file", "_event_time", "position"]).drop("_event_time")
 
 
-def _run(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _run(writer, checkpoint: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query. ``state_partitions`` sets the number of state-store
+    partitions of a stateful query; Spark fixes it in the checkpoint at the
+    first start, so it only applies to a new checkpoint."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def _replace_keys(table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
@@ -117,7 +128,12 @@ def ingested_bronze_cve(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def latest_state(
-    spark: SparkSession, landing_dir: str, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep each advisory's newest version (greatest last_modified, then
     landing time, file name, position) in the state store; changed advisories
@@ -129,14 +145,19 @@ def latest_state(
         "cve_id", *[F.col("_v").getField(c).alias(c) for c in bronze.BRONZE_CVE_COLUMNS[1:]]
     )
     writer = newest.writeStream.outputMode("update").foreachBatch(_replace_keys(table, ["cve_id"]))
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, state_partitions)
 
 
 # --- running severity counts ------------------------------------------------------------
 
 
 def severity_counts(
-    spark: SparkSession, landing_dir: str, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Running count of score rows per stored severity label.
 
@@ -146,7 +167,7 @@ def severity_counts(
     rows = normalize.normalize_cvss_rows(_without_repeats(landed_element_stream(spark, landing_dir)), distinct=False)
     counts = rows.groupBy("base_severity").agg(F.count(F.lit(1)).cast("bigint").alias("score_rows"))
     writer = counts.writeStream.outputMode("update").foreachBatch(_replace_keys(table, ["base_severity"]))
-    return _run(writer, checkpoint, available_now)
+    return _run(writer, checkpoint, available_now, state_partitions)
 
 
 # --- late elements ----------------------------------------------------------------------
@@ -223,6 +244,7 @@ def exploit_alerts(
     checkpoint: str,
     threshold: float = 0.5,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """One alert per advisory at its earliest snapshot with epss >= threshold.
 
@@ -245,4 +267,4 @@ def exploit_alerts(
         )
         _replace_keys(table, ["cve_id"])(flagged, batch_id)
 
-    return _run(alerts.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, available_now)
+    return _run(alerts.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, available_now, state_partitions)
