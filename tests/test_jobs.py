@@ -306,3 +306,20 @@ def test_newest_batch_reads_one_partition(spark, root):
     assert "batch_date" in partition_filters and newest_day.isoformat() in partition_filters
     want = silver.silver_cvss_latest_batch(bronze.bronze_cvss_state(records)).count()
     assert newest.count() == want
+
+
+def test_refresh_registers_layer_tables(spark):
+    from vulnlake.sources import catalog
+
+    small = data_dir("sf0.001")
+    records = tables.cve_records(spark, small)
+    warehouse = os.path.join(scratch(), "warehouse")
+    counts = dict(map(tuple, refresh.end_to_end_refresh(spark, records, warehouse, register_tables=True).collect()))
+    try:
+        assert spark.sql("SELECT count(*) FROM bronze.cve").first()[0] == counts["bronze_cve"]
+        assert spark.sql("SELECT count(*) FROM gold.fact_vulnerability_scores").first()[0] == counts[
+            "fact_vulnerability_scores"
+        ]
+        assert ("silver", "vulnerability_summary") in catalog.list_layer_tables(spark)
+    finally:
+        catalog.reset_layers(spark, ["bronze", "silver", "gold"])
