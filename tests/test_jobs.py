@@ -323,3 +323,15 @@ def test_refresh_registers_layer_tables(spark):
         assert ("silver", "vulnerability_summary") in catalog.list_layer_tables(spark)
     finally:
         catalog.reset_layers(spark, ["bronze", "silver", "gold"])
+
+
+def test_unparsable_documents_are_quarantined(spark, root, con):
+    from vulnlake.plans import landing as landing_plan
+
+    documents = tables.feed_documents(spark, root)
+    bad = {r.file_name: r.reason for r in landing_plan.document_quarantine(documents).collect()}
+    want = {r[0] for r in duck_rows(con, "SELECT file_name FROM feed_documents WHERE NOT json_valid("
+                                    "CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END)")}
+    assert set(bad) == want and all(bad.values())
+    parsed = {r.file_name for r in landing_plan.parse_landing_documents(documents).select("file_name").distinct().collect()}
+    assert not parsed & want
