@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.llm import exact_copies as copies
-from vulnlake.llm import packing, quality, secrets, simhash
+from vulnlake.llm import byte_bpe, licences, packing, quality, secrets, simhash, token_files, toxicity
+from vulnlake.llm import repeated_passages as passages
+from vulnlake.llm.storage import shared_path
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -50,3 +52,37 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def pack_texts(docs: DataFrame) -> DataFrame:
     """Pack documents by the UTF-8 length of their text; equal texts form a cluster."""
     return packing.pack_documents(docs, F.octet_length("text"), F.col("source"), F.xxhash64("text"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled toxic ones."""
+    return toxicity.toxicity_scores(documents(spark, root), spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as byte-level BPE tokens and back, as digests of both."""
+    ids = documents(spark, root).select("doc_id", byte_bpe.encoded(F.col("text")).alias("tokens")).select("doc_id", "tokens.ids")
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded(F.col("ids")), 256).alias("decoded_sha256"),
+    )
+
+
+def licence_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices of every document."""
+    docs = documents(spark, root).select("doc_id", "text")
+    return licences.with_licences(docs, licences.word_weights(docs)).select("doc_id", "licences.*")
+
+
+def token_files_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tokens of all documents to files and describe each document as read back."""
+    path = shared_path(spark, "tokens")
+    token_files.write_token_files(documents(spark, root), path)
+    return token_files.read_token_files(spark, path)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the passages that stand earlier in the corpus, as counts and a digest."""
+    return passages.without_repeated_passages(documents(spark, root))
