@@ -17,15 +17,16 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from vulnlake.llm.text_batches import SLICE_BYTES
+from vulnlake.llm.text_batches import map_text_slices
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 # The code points of the Unicode property White_Space.
@@ -33,6 +34,9 @@ WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0
 # What may follow an apostrophe as a piece of its own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 MAX_CACHED_PIECES = 500_000
+# Text scanned at once, and rows decoded at once.
+SLICE_CHARS = 1 << 20
+ROWS_DECODED = 500
 
 
 @cache
@@ -80,10 +84,14 @@ def piece_starts(codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
+def read_file(path: str) -> bytes:
+    with open(path, "rb") as file:
+        return file.read()
+
+
+def parse_ranks(lines: bytes) -> dict[bytes, int]:
     """Merge ranks of a ``.tiktoken`` file: a token in base64 and its id on each line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
 
 
 class Encoder:
@@ -93,6 +101,8 @@ class Encoder:
         # This pattern takes whatever it is given as one piece.
         self._merge = tiktoken.Encoding("ranks", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         self._cache: dict[str, bytes] = {}
+        self.sizes = np.zeros(max(ranks.values(), default=0) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and the place of each text's end among them."""
@@ -111,59 +121,53 @@ class Encoder:
         return np.frombuffer(b"".join(merged), "<i4"), after[np.searchsorted(starts, ends)]
 
 
-def _parts(texts: list[str]) -> list[list[str]]:
-    """The texts in lists of bounded size."""
-    parts, size = [[]], 0
-    for text in texts:
-        if size + len(text) > SLICE_BYTES and parts[-1]:
-            parts.append([])
-            size = 0
-        parts[-1].append(text)
-        size += len(text)
-    return parts
+@cache
+def _encoder(rank_lines: bytes) -> Encoder:
+    """One encoder, with its cache, for all tasks of a worker."""
+    return Encoder(parse_ranks(rank_lines))
 
 
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def encoded(text: Column, ranks_path: str | None = None) -> Column:
-    """A struct of ``ids`` and ``ends`` for a text column.
+def with_tokens(docs: DataFrame, text: str = "text", ranks_path: str | None = None) -> DataFrame:
+    """``docs`` with array columns ``ids`` and ``ends``, in place of any of that name.
 
     ``ends`` has the byte offset at which each token ends in the UTF-8 text, so
     any token's bytes can be found without decoding those before it. Null and
     empty texts have no tokens. The rank file is read on the driver.
     """
-    ranks = read_ranks(ranks_path or default_ranks())
-    sizes = np.zeros(max(ranks.values(), default=0) + 1, np.int64)
-    sizes[list(ranks.values())] = [len(token) for token in ranks]
-    holder: list[Encoder] = []
-
-    @F.arrow_udf("ids array<int>, ends array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        if not holder:
-            holder.append(Encoder(ranks))
-        all_ids, all_ends, counts = [], [], [np.zeros(1, np.int64)]
-        for part in _parts([t or "" for t in texts.to_pylist()]):
-            ids, stops = holder[0].encode(part)
-            bytes_after = np.append(0, np.cumsum(sizes[ids]))
-            begins = np.append(0, stops[:-1])[: len(stops)]
-            all_ids.append(ids)
-            all_ends.append(bytes_after[1:] - np.repeat(bytes_after[begins], stops - begins))
-            counts.append(stops - begins)
-        offsets = pa.array(np.cumsum(np.concatenate(counts)), pa.int32())
-        lists = [pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(v), pa.int32())) for v in (all_ids, all_ends)]
-        return pa.StructArray.from_arrays(lists, ["ids", "ends"])
-
-    return encode(text)
-
-
-def decoded(ids: Column, ranks_path: str | None = None) -> Column:
-    """The bytes that an array column of ids stands for."""
-    tokens = {rank: token for token, rank in read_ranks(ranks_path or default_ranks()).items()}
-
-    @F.arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
-        return pa.array([b"".join([tokens[i] for i in row.as_py() or ()]) for row in rows], pa.binary())
-
-    return decode(ids)
+    lines = read_file(ranks_path or default_ranks())
+
+    def encode(part: pa.RecordBatch) -> pa.RecordBatch:
+        encoder = _encoder(lines)
+        ids, stops = encoder.encode([t or "" for t in part.column(text).to_pylist()])
+        begins = np.append(0, stops[:-1])
+        after = np.append(0, np.cumsum(encoder.sizes[ids]))
+        ends = after[1:] - np.repeat(after[begins], stops - begins)
+        offsets = pa.array(np.append(0, stops), pa.int32())
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(values, pa.int32())) for values in (ids, ends)]
+        return pa.RecordBatch.from_arrays([*part.columns, *lists], names=[*part.schema.names, "ids", "ends"])
+
+    docs = docs.drop("ids", "ends")
+    schema = StructType([*docs.schema.fields, *(StructField(c, ArrayType(IntegerType())) for c in ("ids", "ends"))])
+    return map_text_slices(docs, text, encode, schema, SLICE_CHARS)
+
+
+def with_decoded(rows: DataFrame, ids: str = "ids", ranks_path: str | None = None) -> DataFrame:
+    """``rows`` with a binary column ``decoded``: the bytes that the array of ids stands for."""
+    lines = read_file(ranks_path or default_ranks())
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = {rank: token for token, rank in parse_ranks(lines).items()}
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS_DECODED):
+                part = batch.slice(start, ROWS_DECODED)
+                texts = [b"".join([tokens[i] for i in row.as_py() or ()]) for row in part.column(ids)]
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, "decoded"]
+                )
+
+    rows = rows.drop("decoded")
+    return rows.mapInArrow(decode, StructType([*rows.schema.fields, StructField("decoded", BinaryType())]))

@@ -61,12 +61,12 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Every document as byte-level BPE tokens and back, as digests of both."""
-    ids = documents(spark, root).select("doc_id", byte_bpe.encoded(F.col("text")).alias("tokens")).select("doc_id", "tokens.ids")
-    return ids.select(
+    ids = byte_bpe.with_tokens(documents(spark, root).select("doc_id", "text")).select("doc_id", "ids")
+    return byte_bpe.with_decoded(ids).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

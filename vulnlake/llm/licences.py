@@ -1,7 +1,7 @@
 """Licence notices by a positional index of rare words.
 
 Each template is a run of words with a key phrase that must be present. A
-document is looked up only by each template's two rarest words in the corpus:
+document is looked up only by the phrase's two rarest words in the corpus:
 where they stand at the template's relative distance, the template may begin.
 There the key phrase is verified word by word, and the share of the template's
 words that stand in their place gives the score. Everything runs as DataFrame
@@ -48,16 +48,21 @@ def word_weights(docs: DataFrame, text: str = "text") -> dict[str, float]:
     return {w: -math.log(1 + counts.get(w, 0)) for w in known}
 
 
+def _anchors(template: list[str], key: list[str], weights: dict[str, float]) -> tuple[int, list[int]]:
+    """Where the key phrase begins in the template, and the places of its two rarest words."""
+    at = next(i for i in range(len(template)) if template[i : i + len(key)] == key)
+    return at, sorted(range(at, at + len(key)), key=lambda i: (-weights[template[i]], i))[:2]
+
+
 def _places(word_column: str, template: list[str], key: list[str], postings: Column, weights: dict[str, float]) -> Column:
     """(start, share) wherever the template's key phrase stands in its place."""
     all_words = F.col(word_column)
-    offsets = sorted(range(len(template)), key=lambda i: (-weights[template[i]], i))[:2]
+    key_at, offsets = _anchors(template, key, weights)
 
     def starts(offset: int) -> Column:
         hits = F.filter(postings, lambda p: p["word"] == template[offset])
         return F.transform(hits, lambda p: p["at"] - offset)
 
-    key_at = next(i for i in range(len(template)) if template[i : i + len(key)] == key)
     begin = F.array_intersect(starts(offsets[0]), starts(offsets[1]))
     present = F.filter(
         begin, lambda s: (s + key_at >= 0) & (F.slice(all_words, F.greatest(s + key_at + 1, F.lit(1)), len(key)) == F.lit(key))
@@ -81,9 +86,9 @@ def with_licences(docs: DataFrame, weights: dict[str, float], text: str = "text"
     split, found = f"_{result}_words", f"_{result}_found"
     phrases = [(label, phrase, phrase) for label, phrase in PHRASES]
     anchors = set()
-    for _, _, template in [*phrases, *TEMPLATES]:
+    for _, key, template in [*phrases, *TEMPLATES]:
         listed = template.split()
-        anchors.update(listed[i] for i in sorted(range(len(listed)), key=lambda i: (-weights[listed[i]], i))[:2])
+        anchors.update(listed[i] for i in _anchors(listed, key.split(), weights)[1])
     all_words = F.col(split)
     at = F.filter(F.sequence(F.lit(0), F.size(all_words)), lambda i: F.get(all_words, i).isin(*sorted(anchors)))
     rows = docs.withColumn(split, words(F.col(text))).withColumn(

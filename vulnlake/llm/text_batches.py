@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Text bytes handled at once; a longer text is handled alone.
 SLICE_BYTES = 4 << 20
@@ -26,13 +27,17 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
 
 
 def map_text_slices(
-    df: DataFrame, column: str, transform: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    df: DataFrame,
+    column: str,
+    transform: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str | StructType,
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``transform`` to the rows of ``df``, one bounded slice at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch, column):
+            for part in text_slices(batch, column, limit):
                 yield transform(part)
 
     return df.mapInArrow(run, schema)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -102,6 +103,12 @@ class WordEncoder:
         return [np.frombuffer(b"".join([*map(known.__getitem__, row), end]), "<u4") for row in words]
 
 
+@cache
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder, with its cache, for all tasks of a worker."""
+    return WordEncoder(tokenizer_json)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = None) -> None:
     """Write the tokens of all documents (doc_id, text) as blocks under ``path``.
 
@@ -113,7 +120,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, before = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 ids = encoder.encode(rows.column("text").to_pylist())
