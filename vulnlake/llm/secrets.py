@@ -32,6 +32,8 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Samples of each label that the models are fitted on, at most.
 MAX_SAMPLES = 20_000
 MIN_RATIO = 0.5
+# Transitions that the share of the second character counts for.
+PRIOR_COUNT = 10
 REDACTED = "[secret]"
 
 _NO_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -95,8 +97,9 @@ def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio (random over ordinary) of each pair of ``ALPHABET``.
 
-    ``samples`` has a token and a boolean ``random``. Counts start at one, so
-    without samples of a label its model is uniform. Only the counts of
+    ``samples`` has a token and a boolean ``random``. Rare transitions lean on
+    how often their second character occurs at all; without samples of a label
+    its model is uniform. Only the counts of
     character pairs reach the driver: at most two for each pair.
     """
     pairs = samples.select("random", "token", F.explode(F.expr("sequence(1, char_length(token) - 1)")).alias("i"))
@@ -108,14 +111,18 @@ def train_ratios(samples: DataFrame) -> list[float]:
         .collect()
     )
     n = len(ALPHABET)
-    counts = {label: [[1.0] * n for _ in range(n)] for label in (True, False)}
+    counts = {label: [[0.0] * n for _ in range(n)] for label in (True, False)}
     for row in counted:
         counts[row["random"]][ALPHABET.index(row["a"])][ALPHABET.index(row["b"])] += row["count"]
-    return [
-        math.log(r / sum(rs)) - math.log(o / sum(os))
-        for rs, os in zip(counts[True], counts[False])
-        for r, o in zip(rs, os)
-    ]
+    models = zip(_transitions(counts[True]), _transitions(counts[False]))
+    return [math.log(random / ordinary) for random, ordinary in models]
+
+
+def _transitions(counts: list[list[float]]) -> list[float]:
+    """Smoothed probability of each second character after each first one."""
+    n, total = len(counts), sum(map(sum, counts))
+    share = [(sum(column) + 1) / (total + n) for column in zip(*counts)]
+    return [(c + PRIOR_COUNT * share[b]) / (sum(row) + PRIOR_COUNT) for row in counts for b, c in enumerate(row)]
 
 
 def mean_ratio(token: Column, ratios: list[float]) -> Column:
