@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from helpers import canon_rows, duck, duck_rows
 from vulnlake import jobs
 from vulnlake.operators import loads

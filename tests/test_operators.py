@@ -139,14 +139,6 @@ def test_snapshot_versions_ignore_unfinished_writes(spark):
     assert second.endswith("v=0000000100") and loads.read_current(spark, table).count() == 5
 
 
-def test_dense_key_small_path_matches_range_path(spark):
-    df = spark.createDataFrame(_rows(6), SCHEMA)
-    order = [F.col("k").asc_nulls_first(), F.col("t").asc_nulls_first(), F.col("id").asc()]
-    small = {r.id: r.key for r in keys.dense_key(df, order, "key", small_limit=10_000).collect()}
-    large = {r.id: r.key for r in keys.dense_key(df, order, "key", small_limit=10).collect()}
-    assert small == large
-
-
 def test_components_on_a_long_chain(spark):
     edges = [(f"N{i:03d}", f"u{i}") for i in range(60)] + [(f"N{i + 1:03d}", f"u{i}") for i in range(60)]
     df = spark.createDataFrame(edges, "item string, attr string")
@@ -154,28 +146,6 @@ def test_components_on_a_long_chain(spark):
     assert got == _union_find(edges)
 
 
-def test_salted_join_matches_plain_join(spark):
-    from vulnlake.operators import skew
-
-    rows = _rows(7, 600)
-    big = spark.createDataFrame(rows, SCHEMA)
-    other = spark.createDataFrame(
-        [(k, f"o-{k}") for k in {r[0] for r in rows} if k != "K3"] + [("ONLY_OTHER", "x")], "k string, o string"
-    )
-    settings = {skew.HOT_ROWS_SETTING: "20", skew.ROWS_PER_SALT_SETTING: "7", skew.MAX_SALTS_SETTING: "9"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        assert skew.hot_keys(big, "k").where(F.col("k") == "HOT").first()["_salts"] == 9
-        for how in ("inner", "left", "left_semi", "left_anti"):
-            got = sorted(map(tuple, skew.salted_join(big, other, "k", how).collect()), key=repr)
-            want = sorted(map(tuple, big.join(other, ["k"], how).collect()), key=repr)
-            assert got == want, how
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def test_skew_join_matches_plain_join(spark):
     from vulnlake.operators import skew
 

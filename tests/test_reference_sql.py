@@ -9,7 +9,7 @@ import time
 import pytest
 
 from helpers import canon, canon_rows, diff, duck, duck_rows, spark_rows
-from conftest import data_dir
+from table_folders import data_dir
 from vulnlake import jobs
 from vulnlake.plans.reference_sql import names, reference_sql
 

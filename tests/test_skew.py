@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_folders import data_dir
 from helpers import canon_rows, diff, duck_rows, spark_rows
 from vulnlake import jobs
 from vulnlake.plans.reference_sql import reference_sql

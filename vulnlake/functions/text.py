@@ -23,12 +23,23 @@ def joined_tags(tags: Column) -> Column:
     return F.coalesce(F.array_join(tags, ","), F.lit(""))
 
 
+def trimmed(value: Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(value, r"(?U)^\s+|\s+$", "")
+
+
 def tag_set(tags_text: Column) -> Column:
     """Distinct trimmed, non-empty pieces of a comma-joined tag string."""
-    pieces = F.transform(F.split(tags_text, ","), lambda t: F.trim(t))
+    pieces = F.transform(F.split(tags_text, ","), trimmed)
     return F.array_distinct(F.filter(pieces, lambda t: t != F.lit("")))
 
 
+def flattened(array: Column, field: str) -> Column:
+    """All entries of an array field over an array of structs; null fields have none."""
+    present = F.filter(array, lambda x: x.getField(field).isNotNull())
+    return F.flatten(F.transform(present, lambda x: x.getField(field)))
+
+
 def size_or_zero(array: Column) -> Column:
     """Number of elements, 0 for a null array (whatever the session's ANSI
     setting, under which ``size(null)`` is either null or -1)."""

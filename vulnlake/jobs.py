@@ -31,7 +31,7 @@ from vulnlake.plans import (
     star,
     summary,
 )
-from vulnlake.session import DEFAULT_AS_OF, prepare, work_root
+from vulnlake.session import DEFAULT_AS_OF, input_identity, prepare, work_root
 from vulnlake.sources import tables
 
 # Advisory inspected by default: the one re-sent with every change.
@@ -533,7 +533,9 @@ def severity_from_description(spark: SparkSession, root: str) -> DataFrame:
 
 def end_to_end_refresh(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One run from landed elements to the star schema; row count per table."""
-    return refresh.end_to_end_refresh(spark, _records(spark, root), os.path.join(work_root(spark), "warehouse"), as_of)
+    records = _records(spark, root)
+    warehouse = os.path.join(work_root(spark), "refresh-" + input_identity(records))
+    return refresh.end_to_end_refresh(spark, records, warehouse, as_of)
 
 
 def _gold(spark: SparkSession, root: str, as_of: _dt.datetime) -> dict[str, DataFrame]:

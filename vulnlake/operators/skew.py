@@ -5,93 +5,18 @@ are plain shuffles; when one side arrives already partitioned by an
 aggregate on the key (the usual "one row per advisory" side), the join has
 no shuffle of its own to split and a hot key's rows meet in one task.
 
-``skew_join`` (used by the jobs) gives the join its own shuffles: the small
+``skew_join`` gives the join its own shuffles: the small
 side's key is re-expressed (same values, different expression), so both
 inputs are hash-partitioned for the join itself and adaptive execution can
 split a skewed partition of the large side at run time, using measured
 partition sizes, at the cost of one shuffle of the small side.
-
-``salted_join`` is the explicit alternative for sessions without adaptive
-execution:
-
-1. count rows per key on the large side (partially aggregated) and keep the
-   keys above ``hot_rows``, at most ``max_hot_keys`` of them (the hottest
-   first), so the hot-key table has a proven size bound and is broadcast;
-2. give each hot key ``ceil(rows / rows_per_salt)`` salts (capped) and
-   spread its large-side rows over them by a hash of the row, which is
-   deterministic, so a retried task assigns the same salts;
-3. replicate the other side's rows of hot keys once per salt (the other
-   side has few rows per key, so this adds at most
-   ``max_hot_keys * max_salts`` rows);
-4. join on (key, salt). Cold keys keep salt 0 and join as usual.
-
-Every row takes part; nothing is dropped or sampled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS_SETTING = "vulnlake.skew.hotKeyRows"
-MAX_HOT_KEYS_SETTING = "vulnlake.skew.maxHotKeys"
-ROWS_PER_SALT_SETTING = "vulnlake.skew.rowsPerSalt"
-MAX_SALTS_SETTING = "vulnlake.skew.maxSalts"
-
-DEFAULTS = {
-    HOT_ROWS_SETTING: 1_000_000,
-    MAX_HOT_KEYS_SETTING: 10_000,
-    ROWS_PER_SALT_SETTING: 1_000_000,
-    MAX_SALTS_SETTING: 1024,
-}
-
-
-def _setting(spark: SparkSession, name: str) -> int:
-    value = spark.conf.get(name, None)
-    return int(value) if value else DEFAULTS[name]
-
-
-def hot_keys(df: DataFrame, key: str) -> DataFrame:
-    """(key, salts) for the keys of ``df`` holding more than the hot-row
-    threshold; at most the configured number of keys, hottest first."""
-    spark = df.sparkSession
-    threshold = _setting(spark, HOT_ROWS_SETTING)
-    limit = _setting(spark, MAX_HOT_KEYS_SETTING)
-    per_salt = _setting(spark, ROWS_PER_SALT_SETTING)
-    max_salts = _setting(spark, MAX_SALTS_SETTING)
-    counts = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") > F.lit(threshold))
-    )
-    top = counts.orderBy(F.col("_rows").desc(), F.col(key)).limit(limit)
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(per_salt)), F.lit(max_salts)).cast("int")
-    return top.select(key, F.greatest(salts, F.lit(1)).alias("_salts"))
-
-
-def salted_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``big`` with ``other`` on ``key`` with hot keys of ``big`` salted.
-
-    ``other`` must hold few rows per key (typically one); ``how`` is one of
-    inner, left, left_semi, left_anti, with ``big`` on the left.
-    """
-    hot = F.broadcast(hot_keys(big, key))
-    big_cols = big.columns
-    salted_big = big.join(hot, [key], "left").withColumn(
-        "_salt",
-        F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
-            F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.col("_salts")).cast("int")
-        ),
-    ).drop("_salts")
-    salted_other = other.join(hot, [key], "left").withColumn(
-        "_salt",
-        F.explode(
-            F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
-        ),
-    ).drop("_salts")
-    return salted_big.join(salted_other, [key, "_salt"], how).drop("_salt")
-
 
 def skew_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``big`` with ``other`` on string ``key`` so that adaptive

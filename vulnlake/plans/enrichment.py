@@ -128,7 +128,7 @@ def exploited_backlog(records: DataFrame, catalog: DataFrame, as_of: _dt.datetim
     exploit_tag = F.exists(
         refs,
         lambda r: F.coalesce(
-            F.exists(r.getField("tags"), lambda t: F.lower(F.trim(t)) == F.lit("exploit")), F.lit(False)
+            F.exists(r.getField("tags"), lambda t: F.lower(text.trimmed(t)) == F.lit("exploit")), F.lit(False)
         ),
     )
     rows = advisories(records, exploit_reference=F.coalesce(exploit_tag, F.lit(False)))
@@ -169,8 +169,8 @@ def vulnerable_products(records: DataFrame) -> DataFrame:
     """Distinct (advisory, vendor, product) named by vulnerable CPE entries of
     the kept element, with the advisory's current score and published time."""
     configurations = F.col("cve").getField("configurations")
-    nodes = F.flatten(F.transform(configurations, lambda c: c.getField("nodes")))
-    matches = F.flatten(F.transform(nodes, lambda n: n.getField("cpeMatch")))
+    nodes = text.flattened(configurations, "nodes")
+    matches = text.flattened(nodes, "cpeMatch")
     vulnerable = F.filter(matches, lambda m: F.coalesce(m.getField("vulnerable"), F.lit(False)))
     rows = advisories(records, _criteria=F.transform(vulnerable, lambda m: m.getField("criteria")))
     exploded = rows.select(
@@ -191,15 +191,15 @@ def active_owners(owners: DataFrame) -> DataFrame:
         "owner_id",
         "team",
         "asset_tier",
-        F.lower(F.trim(F.col("vendor"))).alias("vendor"),
-        F.lower(F.trim(F.col("product"))).alias("product"),
+        F.lower(text.trimmed(F.col("vendor"))).alias("vendor"),
+        F.lower(text.trimmed(F.col("product"))).alias("product"),
     )
 
 
 def owned_advisories(records: DataFrame, owners: DataFrame) -> DataFrame:
     """(advisory, owner) pairs with the advisory's score and published time."""
     products = vulnerable_products(records)
-    joined = products.join(F.broadcast(active_owners(owners)), ["vendor", "product"], "inner")
+    joined = products.join(active_owners(owners), ["vendor", "product"], "inner")
     return joined.dropDuplicates(["cve_id", "owner_id"])
 
 
@@ -215,7 +215,7 @@ def severity_sla_breaches(
         F.col("base_severity").isNotNull() & F.col("published").isNotNull()
     ).withColumn("severity", F.upper("base_severity"))
     policy = sla.select("severity", "asset_tier", "days_to_fix").dropDuplicates(["severity", "asset_tier"])
-    joined = owned.join(F.broadcast(policy), ["severity", "asset_tier"], "inner")
+    joined = owned.join(policy, ["severity", "asset_tier"], "inner")
     run_day = F.to_date(as_of_literal(as_of))
     deadline = F.date_add(F.to_date("published"), F.col("days_to_fix"))
     with_deadline = joined.withColumn("deadline", deadline)

@@ -24,6 +24,9 @@ def dashboard_kpis(fact: DataFrame, severity: DataFrame) -> DataFrame:
     """Scored vulnerabilities, critical and high counts, average base score."""
     joined = _scored_facts(fact, severity)
     total = F.count(F.lit(1))
+    # Scores have one decimal. Hundredths of their mean, rounded half up once, in whole numbers.
+    tenths, scored = F.sum((F.col("base_score") * 10).cast("bigint")), F.count("base_score")
+    half_up = F.when(scored > 0, F.floor((tenths * 20 + scored) / F.nullif(scored * 2, F.lit(0))))
     return joined.agg(
         total.cast("bigint").alias("total_vulnerabilities"),
         F.when(total > 0, F.sum(F.when(F.col("severity_name") == "CRITICAL", 1).otherwise(0))).cast("bigint").alias(
@@ -32,7 +35,7 @@ def dashboard_kpis(fact: DataFrame, severity: DataFrame) -> DataFrame:
         F.when(total > 0, F.sum(F.when(F.col("severity_name") == "HIGH", 1).otherwise(0))).cast("bigint").alias(
             "high_count"
         ),
-        F.round(F.avg("base_score"), 2).cast("double").alias("avg_base_score"),
+        (half_up / 100).alias("avg_base_score"),
     )
 
 

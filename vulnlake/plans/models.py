@@ -58,7 +58,7 @@ def _tag_flag(tag: str) -> Column:
     return F.coalesce(
         F.exists(
             refs,
-            lambda r: F.coalesce(F.exists(r.getField("tags"), lambda t: F.lower(F.trim(t)) == F.lit(tag)), F.lit(False)),
+            lambda r: F.coalesce(F.exists(r.getField("tags"), lambda t: F.lower(text.trimmed(t)) == F.lit(tag)), F.lit(False)),
         ),
         F.lit(False),
     ).cast("double")
@@ -71,8 +71,8 @@ def _feature_fields() -> dict[str, Column]:
     entry = cvss.chosen_entry(metrics)
     has = cvss.has_entry(metrics)
     configurations = cve.getField("configurations")
-    nodes = F.flatten(F.transform(configurations, lambda c: c.getField("nodes")))
-    matches = F.flatten(F.transform(nodes, lambda n: n.getField("cpeMatch")))
+    nodes = text.flattened(configurations, "nodes")
+    matches = text.flattened(nodes, "cpeMatch")
     fields = {
         "_vector": F.when(has, entry.getField("cvssData").getField("vectorString")),
         "_exploitability": F.when(has, entry.getField("exploitabilityScore")),
@@ -152,6 +152,10 @@ def severity_text_examples(records: DataFrame) -> DataFrame:
     return rows.select("cve_id", "description", label.alias("label"), in_holdout(F.col("cve_id")).alias("in_holdout"))
 
 
+# Hash buckets that all words of the descriptions share.
+TEXT_BUCKETS = 1 << 16
+
+
 def severity_from_description(records: DataFrame, model_dir: str | None = None) -> tuple[DataFrame, dict[str, float]]:
     """Predict severity from description text; return (predictions, metrics).
 
@@ -162,9 +166,9 @@ def severity_from_description(records: DataFrame, model_dir: str | None = None)
     examples = severity_text_examples(records).persist()
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="description", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=2),
-            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=1 << 16),
-            IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
+            RegexTokenizer(inputCol="description", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+"),
+            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=TEXT_BUCKETS),
+            IDF(inputCol="_tf", outputCol="features"),
             LogisticRegression(family="multinomial", maxIter=50, regParam=0.01),
         ]
     )

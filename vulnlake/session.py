@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 import tempfile
-import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Run time used by the published jobs when the caller gives none. Jobs never
 # read the wall clock, so reruns and comparisons are deterministic.
@@ -65,15 +65,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables when no target is given.
 
-    Uses the session's warehouse location, which on a cluster is shared
-    storage. Each call returns a fresh run folder, so concurrent or repeated
-    runs never write into a table another run is reading.
+    It lies in the session's warehouse, which on a cluster is shared storage,
+    and stays the same from call to call: a repeated job replaces what it
+    wrote, and a stopped one finds what it had finished.
     """
     base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
-        if not _is_local(spark):
-            raise RuntimeError("spark.sql.warehouse.dir is not set")
-        base = tempfile.mkdtemp(prefix="vulnlake-warehouse-")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "vulnlake", "run-" + uuid.uuid4().hex[:12])
+        raise RuntimeError("spark.sql.warehouse.dir is not set")
+    return os.path.join(base.removeprefix("file:"), "vulnlake")
+
+
+def input_identity(records: DataFrame) -> str:
+    """A short name for the set of files that a table is read from."""
+    return hashlib.sha256("\n".join(sorted(records.inputFiles())).encode()).hexdigest()[:16]

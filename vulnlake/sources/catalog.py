@@ -77,6 +77,8 @@ def register(spark: SparkSession, layer: str, table: str, table_path: str) -> st
     name = f"`{layer}`.`{table}`"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    if any(c.isPartition for c in spark.catalog.listColumns(f"{layer}.{table}")):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
     return path
 
 

@@ -28,9 +28,6 @@ from vulnlake.session import prepare
 from vulnlake.sources.schemas import LANDED_ELEMENT_DDL
 
 EXPLOIT_SCORE_DDL = "cve_id string, score_date date, epss double, percentile double"
-# Landings arrive in landing-time order; this bounds how far behind the
-# newest landing a repeated element may arrive and still be recognised.
-REPEAT_WATERMARK = "7 days"
 
 
 def landed_element_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -44,14 +41,12 @@ def landed_element_stream(spark: SparkSession, landing_dir: str, files_per_batch
 
 
 def _without_repeats(stream: DataFrame) -> DataFrame:
-    """Drop exact repeats (same file, landing, position) with bounded state.
+    """Drop exact repeats (same file, landing, position).
 
-    The landing time is the event time; the watermark lets the state of a
-    landing expire once landings a week newer have arrived.
+    There is no watermark: a landing counts however late it arrives. The
+    state store therefore keeps the three identifying values of every element.
     """
-    timed = stream.withColumn("_event_time", F.col("landed_at").cast("timestamp"))
-    watermarked = timed.withWatermark("_event_time", REPEAT_WATERMARK)
-    return watermarked.dropDuplicates(["source_file", "_event_time", "position"]).drop("_event_time")
+    return stream.dropDuplicates(["source_file", "landed_at", "position"])
 
 
 def _run(writer, checkpoint: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
