@@ -110,12 +110,12 @@ def _sample(docs: DataFrame, ids: DataFrame, limit: int) -> list[np.ndarray]:
     """Word buckets of at most ``limit`` of the documents with these ids, in a fixed order."""
     chosen = ids.where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def buckets(texts: pa.Array) -> pa.Array:
-        return pa.array([word_buckets(x.as_py()) for x in texts], pa.list_(pa.int32()))
+        return pa.array([word_buckets(x.as_py()).tobytes() for x in texts], pa.binary())
 
     rows = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select("doc_id", buckets("text").alias("words"))
-    return [np.array(r["words"], np.int32) for r in sorted(rows.collect(), key=lambda r: (r["doc_id"], r["words"]))]
+    return [np.frombuffer(r["words"], np.int32) for r in sorted(rows.collect(), key=lambda r: (r["doc_id"], r["words"]))]
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
