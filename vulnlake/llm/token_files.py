@@ -30,7 +30,7 @@ from vulnlake.llm.text_batches import text_slices
 CHUNK_BITS = 8
 DIRECTORY_BITS = 512
 END_ID = 2
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 1_000_000
 _BLOCK = (
     "part int, tokens_before bigint, n_tokens bigint, doc_ids array<bigint>, counts array<bigint>,"
     " chunks array<binary>, goes_on array<binary>, directory array<binary>"
@@ -96,13 +96,31 @@ class WordEncoder:
         if len(self._cache) > MAX_CACHED_WORDS:
             self._cache.clear()
         known = self._cache
-        new = list(set().union(*words).difference(known))
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, "<u4").tobytes()
+        new = set().union(*words).difference(known)
+        stems = {word: self._stem(word) for word in new}
+        self._learn({stem for stem, _ in stems.values()} | {mark for _, mark in stems.values() if mark})
+        known.update((word, known[stem] + (known[mark] if mark else b"")) for word, (stem, mark) in stems.items())
         end = np.array([END_ID], "<u4").tobytes()
         return [np.frombuffer(b"".join([*map(known.__getitem__, row), end]), "<u4") for row in words]
 
 
+    @staticmethod
+    def _stem(word: str) -> tuple[str, str]:
+        """The word in the form it shares with others, and a full stop or comma after its last letter.
+
+        The tokenizer lower-cases by itself and never joins a letter to a mark.
+        """
+        word = word.lower() if word.isascii() else word
+        return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
+
+    def _learn(self, words: set[str]) -> None:
+        unknown = list(words.difference(self._cache))
+        encoding = self._tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
+        ids, of = np.array(encoding.ids, "<u4"), np.array(encoding.word_ids, np.int64)
+        bounds = np.searchsorted(of, np.arange(len(unknown) + 1)).tolist()
+        self._cache.update((word, ids[a:b].tobytes()) for word, a, b in zip(unknown, bounds, bounds[1:]))
+
+
 @cache
 def _encoder(tokenizer_json: str) -> WordEncoder:
     """One encoder, with its cache, for all tasks of a worker."""
