@@ -212,11 +212,13 @@ def test_history_merge_is_idempotent(spark, root):
     full = history.advisory_change_history(records)
     cut = records.where(F.col("landed_at") < "2024-01-01")
     later = records.where(F.col("landed_at") >= "2024-01-01")
-    merged = history.merge_history(history.advisory_change_history(cut), later)
-    twice = history.merge_history(merged, later)
+    merged, stored = history.merge_history(history.advisory_change_history(cut), history.versions(cut), later)
+    twice, _ = history.merge_history(merged, stored, later)
+    backwards, _ = history.merge_history(history.advisory_change_history(later), history.versions(later), cut)
     want = canon_rows(full.collect())
     assert canon_rows(merged.collect()) == want
     assert canon_rows(twice.collect()) == want
+    assert canon_rows(backwards.collect()) == want
 
 
 def test_window_batch_written_once_per_name(spark, root):

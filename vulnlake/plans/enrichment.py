@@ -299,18 +299,14 @@ def description_language_coverage(records: DataFrame) -> DataFrame:
 
 
 def rejected_advisories(records: DataFrame) -> DataFrame:
-    """Advisories currently rejected, with score and reference rows still held."""
+    """Advisories currently rejected, with score and reference rows still held.
+
+    Rows are counted per advisory before the joins, so a busy advisory brings one row to each.
+    """
     rows = bronze.kept_elements(records, {"vuln_status": F.col("cve").getField("vulnStatus")})
     rejected = rows.where(F.col("vuln_status") == "Rejected").select("cve_id", "last_modified", "source_file")
-    ids = rejected.select("cve_id")
-    scores = (
-        bronze.bronze_cvss_state(records).join(ids, ["cve_id"], "left_semi")
-        .groupBy("cve_id").agg(F.count(F.lit(1)).alias("score_rows"))
-    )
-    refs = (
-        bronze.bronze_reference_state(records).join(ids, ["cve_id"], "left_semi")
-        .groupBy("cve_id").agg(F.count(F.lit(1)).alias("reference_rows"))
-    )
+    scores = bronze.bronze_cvss_state(records).groupBy("cve_id").agg(F.count(F.lit(1)).alias("score_rows"))
+    refs = bronze.bronze_reference_state(records).groupBy("cve_id").agg(F.count(F.lit(1)).alias("reference_rows"))
     joined = rejected.join(scores, ["cve_id"], "left").join(refs, ["cve_id"], "left")
     return joined.select(
         "cve_id",

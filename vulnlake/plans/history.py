@@ -27,6 +27,8 @@ HISTORY_COLUMNS = [
     "is_current",
 ]
 TRACKED = ["description", "vuln_status", "base_score", "base_severity"]
+# Where a copy came from, in the order in which copies replace each other.
+LANDING = ["ingested_at", "source_file", "position"]
 
 
 def _hour_chunk(ts: Column) -> Column:
@@ -51,8 +53,11 @@ def versions(records: DataFrame) -> DataFrame:
     rows = normalize.normalize_cve_rows(records, distinct=False, extra=element_fields()).where(
         F.col("last_modified").isNotNull()
     )
-    order = [F.col("ingested_at"), F.col("source_file"), F.col("position")]
-    return latest_by(rows, ["cve_id", "last_modified"], order, TRACKED)
+    return _newest_copies(rows)
+
+
+def _newest_copies(rows: DataFrame) -> DataFrame:
+    return latest_by(rows, ["cve_id", "last_modified"], [F.col(c) for c in LANDING], [*TRACKED, *LANDING])
 
 
 def history_from_versions(versions_df: DataFrame) -> DataFrame:
@@ -88,20 +93,20 @@ def advisory_change_history(records: DataFrame) -> DataFrame:
     return history_from_versions(versions(records))
 
 
-def merge_history(history: DataFrame, records: DataFrame) -> DataFrame:
-    """Merge new landings into a stored history.
+def merge_history(history: DataFrame, stored: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge new landings into a stored history; return (history, versions).
 
-    Stored rows are the kept versions of earlier runs; dropping unchanged
-    versions never alters a later comparison (an unchanged version equals
-    its predecessor), so recomputing over stored versions plus the new
-    landings' versions closes the open row, appends changes, and is
-    idempotent: merging the same landing twice changes nothing.
+    ``stored`` holds the versions the history was built from, each with the
+    landing it came from. Unchanged versions belong to it: a late version
+    between two equal ones makes the second a change of its own. Only
+    advisories in the new landings are worked out again. Landings may
+    come in any order and more than once.
     """
-    stored = history.select("cve_id", F.col("valid_from").alias("last_modified"), *TRACKED)
     incoming = versions(records)
-    fresh = incoming.join(stored.select("cve_id", "last_modified"), ["cve_id", "last_modified"], "left_anti")
-    combined = stored.unionByName(fresh.select(*stored.columns))
-    return history_from_versions(combined)
+    touched = incoming.select("cve_id").distinct()
+    merged = _newest_copies(stored.unionByName(incoming))
+    renewed = history_from_versions(merged.join(touched, ["cve_id"], "left_semi"))
+    return history.join(touched, ["cve_id"], "left_anti").unionByName(renewed), merged
 
 
 def rescored_advisories(history: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """Landing-area jobs: file names, raw documents, freshness and lateness.
 
-Raw fetch responses are parsed with the declared document schema; bodies
-that are not JSON land in the corrupt-record column and are quarantined.
+Raw fetch responses are parsed with declared schemas; bodies that are not
+valid JSON are quarantined.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnlake.functions import batches, text
@@ -17,7 +17,6 @@ from vulnlake.operators.latest import latest_by
 from vulnlake.plans import normalize
 from vulnlake.plans.silver import as_of_literal
 from vulnlake.session import DEFAULT_AS_OF
-from vulnlake.sources.schemas import CORRUPT_COLUMN, DOCUMENT_DDL
 
 BOM = "﻿"
 
@@ -174,30 +173,61 @@ def pick_latest_landed_file(documents: DataFrame) -> DataFrame:
     )
 
 
+# Options under which Spark's JSON reader accepts only standard JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+ELEMENT_TEXT_DDL = "cve struct<id:string,published:string,lastModified:string,descriptions:string>"
+
+
+def _object(value: Column, schema: str) -> Column:
+    """Fields of a JSON object given as text; null for any other value."""
+    return F.when(F.startswith(value, F.lit("{")), F.from_json(value, schema))
+
+
 def _parsed(documents: DataFrame) -> DataFrame:
-    body = F.regexp_replace(F.col("body"), "^" + BOM, "")
-    return documents.select(
+    """Documents with ``parses`` and the fields of the fetch response.
+
+    Validity and content are judged apart. The body is read as the first of
+    two array items, the second being the body's own digest: both come back
+    only when the body is exactly one JSON value, with nothing after it.
+    Fields are then read as text, so that an oddly typed one costs no other.
+    """
+    bare = F.regexp_replace(F.regexp_replace(F.col("body"), r"^\s*" + BOM + r"?\s*", ""), r"(?<!\s)\s+$", "")
+    mark = F.sha2(F.col("body"), 256)
+    wrapped = F.concat(F.lit("[["), bare, F.lit(',"'), mark, F.lit('"]]'))
+    read = documents.select(
+        "file_name", "modified_at", mark.alias("_mark"), F.from_json(wrapped, "array<array<string>>", STRICT_JSON).alias("_read")
+    )
+    items = F.get("_read", F.lit(0))
+    whole = (F.size("_read") == 1) & (F.size(items) == 2) & (F.get(items, F.lit(1)) == F.col("_mark"))
+    return read.select(
         "file_name",
         "modified_at",
-        F.from_json(body, DOCUMENT_DDL, {"columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("doc"),
-    ).withColumn("parses", F.col("doc").isNotNull() & F.col("doc").getField(CORRUPT_COLUMN).isNull())
+        F.coalesce(whole, F.lit(False)).alias("parses"),
+        _object(F.get(items, F.lit(0)), "totalResults string, vulnerabilities array<string>").alias("doc"),
+    )
 
 
 def parse_landing_documents(documents: DataFrame) -> DataFrame:
     """One row per advisory element of every parsable document."""
-    parsed = _parsed(documents).where("parses")
-    exploded = parsed.select(
-        "file_name", "modified_at", F.posexplode(F.col("doc").getField("vulnerabilities")).alias("element_index", "el")
+    elements = (
+        _parsed(documents)
+        .where("parses")
+        .select("file_name", "modified_at", F.posexplode("doc.vulnerabilities").alias("element_index", "element"))
+        .withColumn("cve", _object(F.col("element"), ELEMENT_TEXT_DDL).getField("cve"))
+        .where(F.col("cve.id") != "")
+    )
+    # Wrapped in an object, a list may hold nulls beside its entries.
+    listed = F.concat(F.lit('{"all":'), F.col("cve.descriptions"), F.lit("}"))
+    descriptions = F.when(
+        F.startswith(F.col("cve.descriptions"), F.lit("[")), F.from_json(listed, "all array<struct<lang:string,value:string>>")
     )
-    cve = F.col("el").getField("cve")
-    with_ids = exploded.where(cve.isNotNull() & cve.getField("id").isNotNull() & (cve.getField("id") != ""))
-    return with_ids.select(
+    return elements.select(
         "file_name",
         F.col("element_index").cast("int").alias("element_index"),
-        cve.getField("id").alias("cve_id"),
-        iso_timestamp(cve.getField("published")).alias("published"),
-        iso_timestamp(cve.getField("lastModified")).alias("last_modified"),
-        text.preferred_description(cve.getField("descriptions")).alias("description"),
+        F.col("cve.id").alias("cve_id"),
+        iso_timestamp(F.col("cve.published")).alias("published"),
+        iso_timestamp(F.col("cve.lastModified")).alias("last_modified"),
+        text.preferred_description(descriptions.getField("all")).alias("description"),
         "modified_at",
     )
 
@@ -205,34 +235,25 @@ def parse_landing_documents(documents: DataFrame) -> DataFrame:
 def document_quarantine(documents: DataFrame) -> DataFrame:
     """Documents whose body is not valid JSON, with the reason."""
     return _parsed(documents).where(~F.col("parses")).select(
-        "file_name", "modified_at", F.lit("body is not valid JSON").alias("reason")
+        "file_name", "modified_at", F.lit("body is not exactly one valid JSON value").alias("reason")
     )
 
 
 def landing_document_checks(documents: DataFrame) -> DataFrame:
     """Parse status, element count and truncation of every document."""
-    parsed = _parsed(documents)
-    vulns = F.col("doc").getField("vulnerabilities")
-    count = F.when(F.col("parses"), text.size_or_zero(vulns))
-    total = F.when(F.col("parses"), F.col("doc").getField("totalResults"))
-    missing = F.when(
-        F.col("parses"),
-        text.size_or_zero(
-            F.filter(
-                vulns,
-                lambda e: e.getField("cve").isNull()
-                | e.getField("cve").getField("id").isNull()
-                | (e.getField("cve").getField("id") == ""),
-            )
-        ),
+    elements = F.col("doc.vulnerabilities")
+    count = F.when(F.col("parses"), text.size_or_zero(elements)).cast("bigint")
+    total = F.when(F.col("parses"), F.col("doc.totalResults").try_cast("decimal(38,0)")).try_cast("bigint")
+    missing = text.size_or_zero(
+        F.filter(elements, lambda e: F.coalesce(_object(e, ELEMENT_TEXT_DDL).getField("cve").getField("id"), F.lit("")) == "")
     )
-    return parsed.select(
+    return _parsed(documents).select(
         "file_name",
         "parses",
-        count.cast("bigint").alias("element_count"),
-        total.cast("bigint").alias("total_results"),
+        count.alias("element_count"),
+        total.alias("total_results"),
         F.when(F.col("parses"), F.coalesce(total > count, F.lit(False))).alias("truncated"),
-        missing.cast("bigint").alias("missing_id_count"),
+        F.when(F.col("parses"), missing).cast("bigint").alias("missing_id_count"),
     )
 
 
