@@ -63,6 +63,6 @@ def test_history_takes_late_and_corrected_versions(spark):
     stored, kept = history.advisory_change_history(landings[0]), history.versions(landings[0])
     seen = []
     for batch in landings[1:]:
-        stored, kept = history.merge_history(stored, kept, batch)
+        stored, kept = (df.checkpoint() for df in history.merge_history(stored, kept, batch))
         seen.append([r.vuln_status for r in stored.orderBy("valid_from").collect()])
     assert seen == [["Received"], ["Received", "Analyzed", "Received"], ["Received", "Analyzed", "Modified"]]

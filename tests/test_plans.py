@@ -4,6 +4,8 @@ import pytest
 
 from table_folders import data_dir
 from vulnlake import jobs
+from vulnlake.plans import bronze
+from vulnlake.sources import tables
 
 
 def plan(df) -> str:
@@ -17,7 +19,7 @@ def root():
 
 
 def test_latest_pick_aggregates_before_the_shuffle(spark, root):
-    text = plan(jobs.load_bronze_cve(spark, root))
+    text = plan(bronze.load_bronze_cve(tables.cve_records(spark, root)))
     assert "partial_max_by" in text
     assert "Window" not in text
 

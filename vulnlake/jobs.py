@@ -1,26 +1,29 @@
 """Published jobs: one function per query, each taking (spark, root).
 
 ``root`` is the folder holding the landed tables. Every job reads the whole
-tables it needs and returns a lazy DataFrame; parameters (run time, limits,
-thresholds) are keyword arguments with the documented defaults.
+tables it needs and returns a DataFrame; jobs that load a table write it and
+return it as stored. Parameters (run time, limits, thresholds) are keyword
+arguments with the documented defaults.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions import cvss
-from vulnlake.operators import components
+from vulnlake.operators import components, loads
 from vulnlake.plans import (
     bronze,
     dashboards,
     enrichment,
     history,
     landing,
+    loading,
     marts,
     models,
     normalize,
@@ -43,6 +46,17 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
     return tables.cve_records(spark, root)
 
 
+def _stored(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
+    """Write a table's next version and return it as stored.
+
+    Each folder of landed tables has tables of its own; loading it again
+    replaces them.
+    """
+    source = hashlib.sha256(root.encode()).hexdigest()[:16]
+    path, _ = loads.write_version(rows, os.path.join(work_root(spark), "tables-" + source, name), count_rows=False)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # --- normalise ------------------------------------------------------------
 
 
@@ -66,17 +80,17 @@ def normalize_reference_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def load_bronze_cve(spark: SparkSession, root: str) -> DataFrame:
     """Bronze advisory table after upserting every landing in order."""
-    return bronze.load_bronze_cve(_records(spark, root))
+    return _stored(spark, root, "bronze_cve", bronze.load_bronze_cve(_records(spark, root)))
 
 
 def bronze_cvss_state(spark: SparkSession, root: str) -> DataFrame:
     """Bronze score table after every landing replaced its file's rows."""
-    return bronze.bronze_cvss_state(_records(spark, root))
+    return _stored(spark, root, "bronze_cvss", bronze.bronze_cvss_state(_records(spark, root)))
 
 
 def bronze_reference_state(spark: SparkSession, root: str) -> DataFrame:
     """Bronze reference table after every landing replaced its file's rows."""
-    return bronze.bronze_reference_state(_records(spark, root))
+    return _stored(spark, root, "bronze_references", bronze.bronze_reference_state(_records(spark, root)))
 
 
 def bronze_load_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -89,19 +103,22 @@ def bronze_load_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_cve_latest_batch(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Bronze advisories of the newest ingestion day, stamped with the run time."""
-    return silver.silver_cve_latest_batch(bronze.load_bronze_cve(_records(spark, root)), as_of)
+    batch = silver.silver_cve_latest_batch(bronze.load_bronze_cve(_records(spark, root)), as_of)
+    return _stored(spark, root, "silver_cve_latest_batch", batch)
 
 
 def silver_cvss_latest_batch(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Bronze score rows of the newest batch date in the file names."""
-    return silver.silver_cvss_latest_batch(bronze.bronze_cvss_state(_records(spark, root)), as_of)
+    batch = silver.silver_cvss_latest_batch(bronze.bronze_cvss_state(_records(spark, root)), as_of)
+    return _stored(spark, root, "silver_cvss_latest_batch", batch)
 
 
 def silver_references_latest_batch(
     spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Bronze reference rows of the newest batch date in the file names."""
-    return silver.silver_references_latest_batch(bronze.bronze_reference_state(_records(spark, root)), as_of)
+    batch = silver.silver_references_latest_batch(bronze.bronze_reference_state(_records(spark, root)), as_of)
+    return _stored(spark, root, "silver_references_latest_batch", batch)
 
 
 def silver_window_reload(
@@ -111,14 +128,15 @@ def silver_window_reload(
     records = _records(spark, root)
     target = silver.stand_in_target(normalize.normalize_cve_rows(records))
     batch = silver.silver_cve_latest_batch(bronze.load_bronze_cve(records), as_of)
-    return silver.silver_window_reload(target, batch, as_of, days)
+    return _stored(spark, root, "silver_window_reload", silver.silver_window_reload(target, batch, as_of, days))
 
 
 def silver_batch_keyed_reload(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Only the re-run batch day of the silver advisory table replaced."""
     records = _records(spark, root)
     target = silver.stand_in_target(normalize.normalize_cve_rows(records))
-    return silver.silver_batch_keyed_reload(target, bronze.load_bronze_cve(records), as_of)
+    reloaded = silver.silver_batch_keyed_reload(target, bronze.load_bronze_cve(records), as_of)
+    return _stored(spark, root, "silver_batch_keyed_reload", reloaded)
 
 
 def recent_load_flag(
@@ -143,7 +161,7 @@ def _summary_rows(spark: SparkSession, root: str, as_of: _dt.datetime) -> DataFr
 
 def vulnerability_summary(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Every bronze advisory left-joined to its score rows, decoded and ranked."""
-    return _keyed_summary(spark, root, as_of).select(*summary.SUMMARY_COLUMNS)
+    return _stored(spark, root, "vulnerability_summary", _keyed_summary(spark, root, as_of).select(*summary.SUMMARY_COLUMNS))
 
 
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +176,7 @@ def single_score_cves(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_peek(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """A handful of summary rows, unordered."""
-    return marts.summary_peek(vulnerability_summary(spark, root), n)
+    return marts.summary_peek(_keyed_summary(spark, root, DEFAULT_AS_OF).select(*summary.SUMMARY_COLUMNS), n)
 
 
 def metric_codes_reference(spark: SparkSession, root: str) -> DataFrame:
@@ -186,23 +204,27 @@ def _star(spark: SparkSession, root: str, as_of: _dt.datetime):
 
 def dim_cve(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Gold advisory dimension, one row per summary row."""
-    return star.dim_cve(_keyed_summary(spark, root, as_of), as_of)
+    return _stored(spark, root, "dim_cve", star.dim_cve(_keyed_summary(spark, root, as_of), as_of))
 
 
 def dim_cvss_characteristics(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Gold dimension of distinct CVSS characteristic tuples."""
-    return star.dim_cvss_characteristics(_summary_rows(spark, root, as_of), as_of)
+    characteristics = star.dim_cvss_characteristics(_summary_rows(spark, root, as_of), as_of)
+    return _stored(spark, root, "dim_cvss_characteristics", characteristics)
 
 
 def dim_severity(spark: SparkSession, root: str) -> DataFrame:
-    """Gold severity lookup (fixed reference data, no table read)."""
-    prepare(spark)
-    return star.dim_severity(spark)
+    """Gold severity lookup; stored severities that match none of its rows are
+    written beside it as ``unmatched_severities``."""
+    severity = star.dim_severity(spark)
+    scores = bronze.bronze_cvss_state(_records(spark, root))
+    _stored(spark, root, "unmatched_severities", star.unmatched_severities(scores, severity))
+    return _stored(spark, root, "dim_severity", severity)
 
 
 def fact_vulnerability_scores(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Gold fact table, one row per summary row."""
-    return _star(spark, root, as_of)[3]
+    return _stored(spark, root, "fact_vulnerability_scores", _star(spark, root, as_of)[3])
 
 
 def fact_fanout_counts(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -371,7 +393,7 @@ def landing_document_checks(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_latest_file(spark: SparkSession, root: str) -> DataFrame:
     """Advisory rows of the newest landing, one per advisory id."""
-    return landing.normalize_latest_file(_records(spark, root))["cve"]
+    return _stored(spark, root, "normalize_latest_file", landing.normalize_latest_file(_records(spark, root))["cve"])
 
 
 # --- enrichment ------------------------------------------------------------------
@@ -587,3 +609,62 @@ def attack_surface_mix(spark: SparkSession, root: str) -> DataFrame:
         cvss.has_entry(metrics), cvss.chosen_entry(metrics).getField("cvssData").getField("vectorString")
     )
     return marts.attack_surface_mix(bronze.kept_elements(_records(spark, root), {"vector": vector}))
+
+
+# --- load records -------------------------------------------------------------------
+
+
+def landing_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every landing in load order and what became of its elements."""
+    return _stored(spark, root, "landing_log", loading.landing_log(_records(spark, root)))
+
+
+def bronze_cve_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Elements set aside for unreadable timestamps."""
+    return _stored(spark, root, "bronze_cve_quarantine", loading.cve_quarantine_table(_records(spark, root)))
+
+
+def document_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw fetch responses that are not valid JSON."""
+    prepare(spark)
+    return _stored(spark, root, "document_quarantine", landing.document_quarantine(tables.feed_documents(spark, root)))
+
+
+def refetch_differences(spark: SparkSession, root: str) -> DataFrame:
+    """What changed when a window was fetched again."""
+    return loading.refetch_differences(_records(spark, root))
+
+
+def load_window_batch(
+    spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 7
+) -> DataFrame:
+    """Advisories of a fetch window, landed as one batch and loaded from it."""
+    records = _records(spark, root)
+    folder = os.path.join(work_root(spark), "window-" + input_identity(records))
+    return loading.load_window_batch(spark, records, folder, as_of, days)
+
+
+# --- patching ---------------------------------------------------------------------------
+
+
+def remediation_worklist(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """One ranked patch list per owning team."""
+    return enrichment.remediation_worklist(
+        _records(spark, root),
+        tables.product_owners(spark, root),
+        tables.sla_policy(spark, root),
+        tables.exploited_catalog(spark, root),
+        tables.exploit_scores(spark, root),
+        as_of,
+    )
+
+
+def upgrade_targets(spark: SparkSession, root: str) -> DataFrame:
+    """The version each owned product should be upgraded to."""
+    return enrichment.upgrade_targets(_records(spark, root), tables.product_owners(spark, root))
+
+
+def exploit_threshold_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Advisories flagged, and exploited ones caught beforehand, per probability threshold."""
+    prepare(spark)
+    return enrichment.exploit_threshold_backtest(tables.exploit_scores(spark, root), tables.exploited_catalog(spark, root))

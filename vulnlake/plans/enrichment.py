@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions import cvss, text
+from vulnlake.operators.keys import dense_key
 from vulnlake.operators.latest import latest_by
 from vulnlake.operators.sequence import keyed_lag
 from vulnlake.plans import bronze
@@ -95,6 +96,37 @@ def exploit_score_jumps(scores: DataFrame, threshold: float = 0.1) -> DataFrame:
     )
 
 
+def exploit_threshold_backtest(scores: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How many advisories each probability threshold flags, and how many exploited ones.
+
+    An exploited advisory counts with its last probability from before it was
+    catalogued, so nothing known later leaks in.
+    """
+    known = scores.join(catalog.select("cve_id", "date_added"), ["cve_id"], "left").where(
+        "epss is not null and (date_added is null or score_date < date_added)"
+    )
+    latest = latest_by(known, ["cve_id"], [F.col("score_date")], ["epss", "date_added"])
+    exploited = F.col("date_added").isNotNull()
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(tenth / 10).cast("decimal(2,1)").alias("threshold"),
+                F.count_if(F.col("epss") >= tenth / 10).alias("flagged"),
+                F.count_if((F.col("epss") >= tenth / 10) & exploited).alias("exploited_flagged"),
+            )
+            for tenth in range(1, 10)
+        ]
+    )
+    counted = latest.agg(rows.alias("rows"), F.count_if(exploited).alias("exploited")).select("exploited", F.inline("rows"))
+    return counted.select(
+        "threshold",
+        "flagged",
+        "exploited_flagged",
+        F.try_divide("exploited_flagged", "exploited").alias("coverage"),
+        F.try_divide("exploited_flagged", "flagged").alias("efficiency"),
+    )
+
+
 def catalog_due_tracking(catalog: DataFrame, bronze_cve: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
     """Remediation status of every catalogued advisory at the run date."""
     run_day = F.to_date(as_of_literal(as_of))
@@ -165,17 +197,19 @@ def risk_scores(records: DataFrame, scores: DataFrame, catalog: DataFrame) -> Da
 # --- products, owners and SLAs ---------------------------------------------------
 
 
-def vulnerable_products(records: DataFrame) -> DataFrame:
-    """Distinct (advisory, vendor, product) named by vulnerable CPE entries of
+def vulnerable_entries(records: DataFrame) -> DataFrame:
+    """Vendor, product and first fixed version of every vulnerable CPE entry of
     the kept element, with the advisory's current score and published time."""
     configurations = F.col("cve").getField("configurations")
     nodes = text.flattened(configurations, "nodes")
     matches = text.flattened(nodes, "cpeMatch")
     vulnerable = F.filter(matches, lambda m: F.coalesce(m.getField("vulnerable"), F.lit(False)))
-    rows = advisories(records, _criteria=F.transform(vulnerable, lambda m: m.getField("criteria")))
-    exploded = rows.select(
-        "cve_id", "published", "base_score", "base_severity", F.explode("_criteria").alias("criteria")
+    named = F.transform(
+        vulnerable,
+        lambda m: F.struct(m.getField("criteria").alias("criteria"), m.getField("versionEndExcluding").alias("fixed_in")),
     )
+    rows = advisories(records, _entries=named)
+    exploded = rows.select("cve_id", "published", "base_score", "base_severity", F.inline("_entries"))
     return exploded.select(
         "cve_id",
         "published",
@@ -183,7 +217,13 @@ def vulnerable_products(records: DataFrame) -> DataFrame:
         "base_severity",
         F.lower(text.cpe_field(F.col("criteria"), 4)).alias("vendor"),
         F.lower(text.cpe_field(F.col("criteria"), 5)).alias("product"),
-    ).dropDuplicates(["cve_id", "vendor", "product"])
+        "fixed_in",
+    )
+
+
+def vulnerable_products(records: DataFrame) -> DataFrame:
+    """Distinct (advisory, vendor, product) named by vulnerable CPE entries."""
+    return vulnerable_entries(records).drop("fixed_in").dropDuplicates(["cve_id", "vendor", "product"])
 
 
 def active_owners(owners: DataFrame) -> DataFrame:
@@ -230,6 +270,83 @@ def severity_sla_breaches(
     )
 
 
+def remediation_worklist(
+    records: DataFrame,
+    owners: DataFrame,
+    sla: DataFrame,
+    catalog: DataFrame,
+    scores: DataFrame,
+    as_of: _dt.datetime | None = None,
+) -> DataFrame:
+    """Every team's advisories in the order in which to patch them.
+
+    The deadline is the earlier of the policy's and the exploited
+    catalogue's. Rows are numbered once over all teams, team by team, and
+    then from 1 within each, so a team with most rows needs no task of its own.
+    """
+    policy = sla.select("asset_tier", "severity", "days_to_fix").dropDuplicates(["asset_tier", "severity"])
+    due = catalog.select("cve_id", "due_date", F.lit(True).alias("listed"))
+    by_policy = F.when(F.col("base_score").isNotNull(), F.date_add(F.to_date("published"), F.col("days_to_fix")))
+    rows = (
+        owned_advisories(records, owners)
+        .withColumn("severity", F.upper("base_severity"))
+        .join(policy, ["severity", "asset_tier"], "left")
+        .join(due, ["cve_id"], "left")
+        .join(latest_exploit_score(scores).select("cve_id", "epss"), ["cve_id"], "left")
+        .select("team", "cve_id", "owner_id", F.least(by_policy, F.col("due_date")).alias("deadline"), "listed", "base_score", "epss")
+    )
+    order = [
+        F.col("team").asc(),
+        F.col("deadline").asc_nulls_last(),
+        F.col("base_score").desc_nulls_last(),
+        F.col("epss").desc_nulls_last(),
+        F.col("cve_id").asc(),
+        F.col("owner_id").asc(),
+    ]
+    numbered = dense_key(rows, order, "number")
+    first = numbered.groupBy("team").agg(F.min("number").alias("first"))
+    return numbered.join(first, ["team"]).select(
+        "team",
+        (F.col("number") - F.col("first") + 1).cast("bigint").alias("priority"),
+        "cve_id",
+        "owner_id",
+        "deadline",
+        F.coalesce(F.col("deadline") < F.to_date(as_of_literal(as_of)), F.lit(False)).alias("overdue"),
+        F.coalesce("listed", F.lit(False)).alias("in_catalog"),
+        "base_score",
+        "epss",
+    )
+
+
+def upgrade_targets(records: DataFrame, owners: DataFrame) -> DataFrame:
+    """Per owned product, the lowest version free of every fault with a known fix.
+
+    Versions are compared group by group as whole numbers: a group without
+    leading zeros orders by length, then by digits, and closing zero groups
+    do not count.
+    """
+    usable = F.when(F.col("fixed_in").rlike(r"\A[0-9]+(\.[0-9]+)*\z"), F.col("fixed_in"))
+    bare = F.regexp_replace(F.regexp_replace(usable, r"(^|\.)0+(?=[0-9])", "$1"), r"(\.0)+$", "")
+    rank = F.transform(F.split(bare, r"\."), lambda g: F.struct(F.length(g).alias("length"), g.alias("digits")))
+    matched = vulnerable_entries(records).join(active_owners(owners), ["vendor", "product"])
+    per_advisory = matched.groupBy("owner_id", "team", "vendor", "product", "cve_id", rank.alias("rank")).agg(
+        F.min(usable).alias("version")
+    )
+    owner = ["owner_id", "team", "vendor", "product"]
+    advisories_ = per_advisory.groupBy(*owner, "cve_id").agg(F.bool_or(F.col("rank").isNull()).alias("unfixed"))
+    counts = advisories_.groupBy(owner).agg(
+        F.count(F.lit(1)).alias("advisories"), F.count_if("unfixed").alias("unfixed_advisories")
+    )
+    targets = (
+        per_advisory.where("rank is not null")
+        .groupBy("owner_id", "rank")
+        .agg(F.min("version").alias("version"))
+        .groupBy("owner_id")
+        .agg(F.max_by("version", "rank").alias("target_version"))
+    )
+    return counts.join(targets, ["owner_id"], "left").select(*owner, "target_version", "advisories", "unfixed_advisories")
+
+
 def team_exposure(records: DataFrame, owners: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per team and severity: affected advisories and known-exploited ones."""
     owned = owned_advisories(records, owners).select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions import batches, text
 from vulnlake.functions.timestamps import date_to_timestamp, hours_between, iso_timestamp
+from vulnlake.operators.keys import dense_key
 from vulnlake.operators.latest import latest_by
 from vulnlake.plans import normalize
 from vulnlake.plans.silver import as_of_literal
@@ -120,10 +121,9 @@ def publication_window(records: DataFrame, as_of: _dt.datetime | None = None, da
         "source_file",
         "landed_at",
         "position",
-        "cve",
     )
     order = [F.col("last_modified"), F.col("landed_at"), F.col("source_file"), F.col("position")]
-    latest = latest_by(elements, ["cve_id"], order, ["published", "last_modified", "source_file", "landed_at", "position", "cve"])
+    latest = latest_by(elements, ["cve_id"], order, ["published", "last_modified", "source_file", "landed_at", "position"])
     run = as_of_literal(as_of)
     start = run - F.expr(f"INTERVAL {int(days)} DAYS")
     chosen = latest.where((F.col("published") >= start) & (F.col("published") <= run))
@@ -147,13 +147,16 @@ def write_window_batch(
 ) -> str:
     """Land the window's elements as one batch named after the window.
 
-    The batch is written as JSON Lines (one ``{"cve": ...}`` element per
-    line) into ``<landing_dir>/<batch_name>``, so writing stays parallel
+    The batch is written as JSON Lines (one ``{"position": ..., "cve": ...}``
+    element per line, numbered from 0 in the order of ids) into ``<landing_dir>/<batch_name>``, so writing stays parallel
     however many advisories the window holds; overwrite mode makes a rerun
     with the same as_of replace the batch instead of appending to it.
     """
     path = f"{landing_dir.rstrip('/')}/{window_batch_name(as_of, days)}"
-    publication_window(records, as_of, days).select("cve").write.mode("overwrite").json(path)
+    key = ["source_file", "landed_at", "position"]
+    elements = records.join(publication_window(records, as_of, days).select(key), key, "left_semi").dropDuplicates(key)
+    numbered = dense_key(elements.select("cve"), [F.col("cve.id").asc()], "number")
+    numbered.select((F.col("number") - 1).alias("position"), "cve").write.mode("overwrite").json(path)
     return path
 
 

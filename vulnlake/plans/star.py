@@ -126,6 +126,12 @@ def dim_severity(spark: SparkSession) -> DataFrame:
     )
 
 
+def unmatched_severities(scores: DataFrame, severity: DataFrame) -> DataFrame:
+    """Stored severities, null included, that find no row in the severity lookup."""
+    counts = scores.groupBy("base_severity").agg(F.count(F.lit(1)).alias("score_rows"))
+    return counts.join(severity, F.col("base_severity") == F.col("severity_name"), "left_anti")
+
+
 def fact_vulnerability_scores(
     keyed_summary: DataFrame,
     characteristics: DataFrame,

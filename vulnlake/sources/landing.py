@@ -11,10 +11,12 @@ per file; land many files (or JSON Lines) when volume grows.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.sources.schemas import CORRUPT_COLUMN, DOCUMENT_DDL
+from vulnlake.sources.schemas import CORRUPT_COLUMN, CVE_DDL, DOCUMENT_DDL
 
 
 def read_documents(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
@@ -55,6 +57,14 @@ def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*.json
     )
 
 
+def read_window_batch(spark: SparkSession, path: str, landed_at: _dt.datetime) -> DataFrame:
+    """Landed-element rows of one batch folder of JSON Lines, named after its window."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return spark.read.schema(f"position int, cve {CVE_DDL}").json(path).select(
+        F.lit(name).alias("source_file"), F.lit(landed_at).cast("timestamp_ntz").alias("landed_at"), "position", "cve"
+    )
+
+
 def latest_landed_file(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
     """The most recently modified file of a landing folder (ties: greatest name).
 
