@@ -212,7 +212,9 @@ def test_history_merge_is_idempotent(spark, root):
     full = history.advisory_change_history(records)
     cut = records.where(F.col("landed_at") < "2024-01-01")
     later = records.where(F.col("landed_at") >= "2024-01-01")
-    merged, stored = history.merge_history(history.advisory_change_history(cut), history.versions(cut), later)
+    merged, stored = (
+        df.checkpoint() for df in history.merge_history(history.advisory_change_history(cut), history.versions(cut), later)
+    )
     twice, _ = history.merge_history(merged, stored, later)
     backwards, _ = history.merge_history(history.advisory_change_history(later), history.versions(later), cut)
     want = canon_rows(full.collect())
