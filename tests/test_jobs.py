@@ -295,6 +295,21 @@ def test_empty_landing_clears_its_file_and_stale_replays_are_refused(spark, root
     assert refresh.bronze_tables(spark, warehouse)["bronze_cvss"].count() == 0
 
 
+def test_a_landing_rewrites_only_its_own_buckets(spark, root):
+    records = tables.cve_records(spark, root)
+    warehouse = os.path.join(scratch(), "warehouse")
+    refresh.load_landings(spark, warehouse, records)
+    scores = refresh.table_path(warehouse, "bronze_cvss")
+    before = set(loads.read_current(spark, scores).inputFiles())
+    last = records.agg(F.max(F.struct("landed_at", "source_file")).alias("l")).select("l.*").first()
+    refresh.load_landings(spark, warehouse, records.where(F.col("source_file") == last.source_file))
+    after = set(loads.read_current(spark, scores).inputFiles())
+    assert before & after and len(after - before) == 1
+    assert canon_rows(refresh.bronze_tables(spark, warehouse)["bronze_cvss"].collect()) == canon_rows(
+        bronze.bronze_cvss_state(records).collect()
+    )
+
+
 def test_newest_batch_reads_one_partition(spark, root):
     from vulnlake.plans import silver
 

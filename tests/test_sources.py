@@ -40,6 +40,21 @@ def folder():
     return path
 
 
+def test_mistyped_value_costs_only_itself(spark):
+    path = tempfile.mkdtemp(prefix="run-landing-", dir="/tmp")
+    body = json.loads(_doc(["CVE-2024-0001", "CVE-2024-0002"]))
+    # Made-up faults: text where a number and a list belong.
+    body["totalResults"] = "many"
+    body["vulnerabilities"][0]["cve"]["references"] = "none"
+    with open(os.path.join(path, "2024-01-01_to_2024-01-08.json"), "w") as file:
+        json.dump(body, file)
+    rows = normalize.normalize_cve_rows(landing.read_landing_folder(spark, path)).collect()
+    assert sorted((r.cve_id, r.description) for r in rows) == [
+        ("CVE-2024-0001", "text CVE-2024-0001"),
+        ("CVE-2024-0002", "text CVE-2024-0002"),
+    ]
+
+
 def test_landing_folder_flattens_valid_documents(spark, folder):
     rows = landing.read_landing_folder(spark, folder)
     advisories = normalize.normalize_cve_rows(rows).collect()

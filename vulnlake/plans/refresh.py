@@ -15,14 +15,16 @@ from __future__ import annotations
 import datetime as _dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions.batches import batch_date
 from vulnlake.operators import loads
+from vulnlake.operators.keys import id_run
 from vulnlake.plans import bronze, normalize, silver, star, summary
 from vulnlake.session import DEFAULT_AS_OF
 from vulnlake.sources import catalog
+from vulnlake.sources.schemas import LANDED_ELEMENT_DDL
 
 BRONZE_CVE_STORED = [*bronze.BRONZE_CVE_COLUMNS, "position"]
 BRONZE_CVSS_STORED = [*bronze.BRONZE_CVSS_COLUMNS, "ingested_at", "position"]
@@ -62,9 +64,18 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
+def _bronze_rows(landed: DataFrame) -> dict[str, DataFrame]:
+    """The rows that landed elements give each bronze table, as stored."""
+    return {
+        "bronze_cve": normalize.normalize_cve_rows(landed, distinct=False).select(*BRONZE_CVE_STORED),
+        "bronze_cvss": normalize.normalize_cvss_rows(landed).select(*BRONZE_CVSS_STORED),
+        "bronze_references": normalize.normalize_reference_rows(landed).select(*BRONZE_REFERENCE_STORED),
+    }
+
+
 def load_landings(
     spark: SparkSession, warehouse: str, landed: DataFrame, landings: DataFrame | None = None
-) -> dict[str, int | None]:
+) -> dict[str, int]:
     """Apply the landings in ``landed`` (landed-element rows) to bronze.
 
     Advisories are upserted by id in landing order; score and reference rows
@@ -74,43 +85,40 @@ def load_landings(
     without elements (an empty landing still clears its file's rows); by
     default it is taken from ``landed``. Applied landings are logged, so a
     landing older than one already applied to its file changes nothing and
-    reapplying a landing leaves every table unchanged.
+    reapplying a landing leaves every table unchanged. Only the buckets of the
+    landed advisories and files are read and written. Returns the number of
+    rows in each bronze table.
     """
-    counts: dict[str, int | None] = {}
     if landings is None:
         landings = landed.select("source_file", "landed_at")
     files = landings.select("source_file", F.col("landed_at").alias("ingested_at")).distinct()
-    log_path = table_path(warehouse, "bronze_landings")
-    applied = loads.read_current(spark, log_path)
-
-    cve_path = table_path(warehouse, "bronze_cve")
-    current = loads.read_current(spark, cve_path)
-    rows = normalize.normalize_cve_rows(landed, distinct=False).select(*BRONZE_CVE_STORED)
-    merged = loads.upsert(current, rows, ["cve_id"], bronze.upsert_order())
-    counts["bronze_cve"] = loads.write_version(merged.select(*BRONZE_CVE_STORED), cve_path)[1]
-
-    for name, rows, cols in (
-        ("bronze_cvss", normalize.normalize_cvss_rows(landed), BRONZE_CVSS_STORED),
-        ("bronze_references", normalize.normalize_reference_rows(landed), BRONZE_REFERENCE_STORED),
-    ):
+    by_file = loads.bucket_of("source_file")
+    of_files = loads.touched_buckets(files, by_file)
+    applied = loads.read_current(spark, table_path(warehouse, "bronze_landings"), files.schema, of_files)
+
+    def merge(name: str, rows: DataFrame, bucket: Column, touched: list[int], merged) -> None:
         path = table_path(warehouse, name)
-        current = loads.read_current(spark, path)
-        replaced = loads.replace_file_rows(current, rows.select(*cols), files, applied=applied)
-        counts[name] = loads.write_version(replaced.select(*cols), path)[1]
-
-    quarantine_path = table_path(warehouse, "bronze_cve_quarantine")
-    current = loads.read_current(spark, quarantine_path)
-    bad = normalize.cve_quarantine(landed)
-    if current is not None:
-        bad = current.unionByName(bad).dropDuplicates(["source_file", "ingested_at", "position"])
-    counts["bronze_cve_quarantine"] = loads.write_version(bad, quarantine_path)[1]
-
-    log = files if applied is None else applied.unionByName(files).distinct()
-    counts["bronze_landings"] = loads.write_version(log, log_path)[1]
-    return counts
+        current = loads.read_current(spark, path, rows.schema, touched)
+        loads.write_buckets(merged(current, rows).select(*rows.columns), path, bucket, touched)
 
+    rows = _bronze_rows(landed)
+    by_id = loads.bucket_of(id_run("cve_id"))
+    of_ids = loads.touched_buckets(rows["bronze_cve"], by_id) or [0]
+    newest = lambda current, new: loads.upsert(current, new, ["cve_id"], bronze.upsert_order())
+    merge("bronze_cve", rows["bronze_cve"], by_id, of_ids, newest)
+    for name in ("bronze_cvss", "bronze_references"):
+        merge(name, rows[name], by_file, of_files, lambda current, new: loads.replace_file_rows(current, new, files, applied=applied))
 
-def load_latest_file(spark: SparkSession, warehouse: str, records: DataFrame) -> dict[str, int | None]:
+    element = ["source_file", "ingested_at", "position"]
+    added = lambda current, rows: (rows if current is None else current.unionByName(rows)).dropDuplicates(element)
+    merge("bronze_cve_quarantine", normalize.cve_quarantine(landed), by_file, of_files, added)
+
+    logged = lambda current, rows: (rows if current is None else current.unionByName(rows)).distinct()
+    merge("bronze_landings", files, by_file, of_files, logged)
+    return {name: table.count() for name, table in bronze_tables(spark, warehouse).items()}
+
+
+def load_latest_file(spark: SparkSession, warehouse: str, records: DataFrame) -> dict[str, int]:
     """The feed's bronze entry point: apply only the newest landing.
 
     Returns the three bronze table sizes after the load plus the batch's
@@ -129,12 +137,15 @@ def load_latest_file(spark: SparkSession, warehouse: str, records: DataFrame) ->
 
 def bronze_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """Current bronze tables with their published columns."""
+    published = {
+        "bronze_cve": bronze.BRONZE_CVE_COLUMNS,
+        "bronze_cvss": bronze.BRONZE_CVSS_COLUMNS,
+        "bronze_references": bronze.BRONZE_REFERENCE_COLUMNS,
+    }
+    stored = _bronze_rows(spark.createDataFrame([], LANDED_ELEMENT_DDL))
     return {
-        "bronze_cve": loads.read_current(spark, table_path(warehouse, "bronze_cve")).select(*bronze.BRONZE_CVE_COLUMNS),
-        "bronze_cvss": loads.read_current(spark, table_path(warehouse, "bronze_cvss")).select(*bronze.BRONZE_CVSS_COLUMNS),
-        "bronze_references": loads.read_current(spark, table_path(warehouse, "bronze_references")).select(
-            *bronze.BRONZE_REFERENCE_COLUMNS
-        ),
+        name: loads.read_current(spark, table_path(warehouse, name), stored[name].schema).select(*columns)
+        for name, columns in published.items()
     }
 
 

@@ -43,9 +43,10 @@ def read_landing_folder(spark: SparkSession, folder: str, pattern: str = "*.json
     """Landed-element rows of every valid document in a landing folder.
 
     A document without a ``vulnerabilities`` array yields no rows; an element
-    without a ``cve`` object keeps a null ``cve`` (normalisers skip it).
+    without a ``cve`` object keeps a null ``cve`` (normalisers skip it). A
+    value of another type than declared reads as null and costs nothing else.
     """
-    docs = read_documents(spark, folder, pattern).where(F.col("doc").getField(CORRUPT_COLUMN).isNull())
+    docs = read_documents(spark, folder, pattern)
     elements = docs.select(
         "source_file", "landed_at", F.posexplode(F.col("doc").getField("vulnerabilities")).alias("position", "el")
     )

@@ -28,16 +28,16 @@ TABLES = (
 )
 
 
-def table_path(root: str, name: str) -> str:
-    """Path of a landed table; accepts ``name.parquet`` files or folders."""
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Path of a landed table: ``name.parquet`` (file or folder) if there is one, else ``name``."""
     single = os.path.join(root, f"{name}.parquet")
-    if os.path.exists(single) or "://" in root:
-        return single
-    return os.path.join(root, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(single)
+    exists = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return single if exists else os.path.join(root, name)
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def cve_records(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ Parquet files (one or more landings per file), raw fetch responses (one
 JSON document per file) and exploit-score snapshots. Every query keeps a
 checkpoint, so a restart resumes after the last committed micro-batch.
 
-Sinks are versioned snapshot tables (``vulnlake.operators.loads``) written
+Sinks are bucketed, versioned tables (``vulnlake.operators.loads``) written
 from ``foreachBatch``. Each micro-batch merge is idempotent (upsert by an
 ordering, replace rows of a file, replace changed keys), so when a restart
 replays the last micro-batch the tables end up the same: nothing is lost or
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vulnlake.operators import loads
-from vulnlake.operators.latest import latest_by
+from vulnlake.operators.keys import id_run
 from vulnlake.plans import bronze, landing, normalize, refresh
 from vulnlake.session import prepare
 from vulnlake.sources.schemas import LANDED_ELEMENT_DDL
@@ -66,23 +66,24 @@ def _run(writer, checkpoint: str, available_now: bool, state_partitions: int | N
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def _replace_keys(table: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: rows of the batch replace stored rows of their keys
-    (null keys match null keys)."""
+def _replace_key(table: str, key: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: rows of the batch replace stored rows of their key
+    (a null key matches a null key). Only the buckets of these keys are rewritten."""
+    bucket = loads.bucket_of(id_run(key))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = loads.read_current(spark, table)
+        batch = batch.persist()
+        touched = loads.touched_buckets(batch, bucket) or [0]
+        current = loads.read_current(spark, table, batch.schema, touched)
         if current is None:
             merged = batch
         else:
-            stored, incoming = current.alias("stored"), batch.select(*keys).alias("incoming")
-            same = F.lit(True)
-            for k in keys:
-                same = same & F.col(f"stored.{k}").eqNullSafe(F.col(f"incoming.{k}"))
-            kept = stored.join(incoming, same, "left_anti")
-            merged = kept.unionByName(batch.select(*current.columns))
-        loads.write_version(merged, table, count_rows=False)
+            stored, incoming = current.alias("stored"), batch.select(key).alias("incoming")
+            same = F.col(f"stored.{key}").eqNullSafe(F.col(f"incoming.{key}"))
+            merged = stored.join(incoming, same, "left_anti").unionByName(batch)
+        loads.write_buckets(merged, table, bucket, touched)
+        batch.unpersist()
 
     return sink
 
@@ -103,9 +104,8 @@ def ingest_landings(
     Each micro-batch runs the same merge as a batch load: advisories upserted
     by id in landing order, score and reference rows of the landed files
     replaced, invalid-timestamp elements quarantined. The merges are
-    order-based, so several landings may share one micro-batch; each
-    micro-batch writes one new snapshot version per table, so batching
-    landings bounds the number of table rewrites when a backlog arrives.
+    order-based, so several landings may share one micro-batch, and each
+    micro-batch rewrites only the buckets of its advisories and files.
     """
     stream = landed_element_stream(spark, landing_dir, files_per_batch)
 
@@ -139,7 +139,7 @@ def latest_state(
     newest = rows.groupBy("cve_id").agg(F.max_by(payload, order).alias("_v")).select(
         "cve_id", *[F.col("_v").getField(c).alias(c) for c in bronze.BRONZE_CVE_COLUMNS[1:]]
     )
-    writer = newest.writeStream.outputMode("update").foreachBatch(_replace_keys(table, ["cve_id"]))
+    writer = newest.writeStream.outputMode("update").foreachBatch(_replace_key(table, "cve_id"))
     return _run(writer, checkpoint, available_now, state_partitions)
 
 
@@ -156,12 +156,11 @@ def severity_counts(
 ) -> StreamingQuery:
     """Running count of score rows per stored severity label.
 
-    Exact repeats are removed with a watermarked de-duplication on the
-    element identity, so the de-duplication state stays bounded.
+    Every landing counts, however late; an exact repeat counts once.
     """
     rows = normalize.normalize_cvss_rows(_without_repeats(landed_element_stream(spark, landing_dir)), distinct=False)
     counts = rows.groupBy("base_severity").agg(F.count(F.lit(1)).cast("bigint").alias("score_rows"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_replace_keys(table, ["base_severity"]))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_replace_key(table, "base_severity"))
     return _run(writer, checkpoint, available_now, state_partitions)
 
 
@@ -197,35 +196,33 @@ def document_stream(spark: SparkSession, document_dir: str, files_per_batch: int
     )
 
 
-def ingest_documents(
-    spark: SparkSession, document_dir: str, warehouse: str, checkpoint: str, available_now: bool = True
-) -> StreamingQuery:
+def ingest_documents(documents: DataFrame, warehouse: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Parse arriving documents, quarantine invalid ones, upsert advisories.
 
-    Advisories are upserted by id: a later file (modification time, then
-    name) overwrites; inside a file the greatest last_modified (null
-    lowest), then greatest element index wins.
+    ``documents`` is a stream of file_name, modified_at and body, such as
+    ``document_stream`` gives. Advisories are upserted by id: a later file
+    (modification time, then name) overwrites; inside a file the greatest
+    last_modified (null lowest), then greatest element index wins.
     """
-    docs = document_stream(spark, document_dir)
     advisories_table = f"{warehouse.rstrip('/')}/document_advisories"
     quarantine_table = f"{warehouse.rstrip('/')}/document_quarantine"
+    by_id, by_file = loads.bucket_of(id_run("cve_id")), loads.bucket_of("file_name")
+    order = [F.col("modified_at"), F.col("file_name"), F.col("last_modified"), F.col("element_index")]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = landing.parse_landing_documents(batch)
-        order = [F.col("modified_at"), F.col("file_name"), F.col("last_modified"), F.col("element_index")]
-        payload = ["published", "last_modified", "description", "file_name", "modified_at", "element_index"]
-        newest = latest_by(rows, ["cve_id"], order, payload)
-        current = loads.read_current(session, advisories_table)
-        merged = loads.upsert(current, newest, ["cve_id"], order)
-        loads.write_version(merged, advisories_table, count_rows=False)
+        touched = loads.touched_buckets(rows, by_id) or [0]
+        current = loads.read_current(session, advisories_table, rows.schema, touched)
+        loads.write_buckets(loads.upsert(current, rows, ["cve_id"], order), advisories_table, by_id, touched)
         bad = landing.document_quarantine(batch)
-        stored = loads.read_current(session, quarantine_table)
+        touched = loads.touched_buckets(bad, by_file) or [0]
+        stored = loads.read_current(session, quarantine_table, bad.schema, touched)
         if stored is not None:
-            bad = stored.unionByName(bad).dropDuplicates(["file_name", "modified_at"])
-        loads.write_version(bad, quarantine_table, count_rows=False)
+            bad = stored.unionByName(bad)
+        loads.write_buckets(bad.dropDuplicates(["file_name", "modified_at"]), quarantine_table, by_file, touched)
 
-    return _run(docs.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+    return _run(documents.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
 # --- exploit alerts -------------------------------------------------------------------------
@@ -260,6 +257,6 @@ def exploit_alerts(
         flagged = batch.join(ids, ["cve_id"], "left").withColumn(
             "in_catalog", F.coalesce(F.col("in_catalog"), F.lit(False))
         )
-        _replace_keys(table, ["cve_id"])(flagged, batch_id)
+        _replace_key(table, "cve_id")(flagged, batch_id)
 
     return _run(alerts.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, available_now, state_partitions)
