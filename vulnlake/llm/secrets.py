@@ -4,15 +4,16 @@ Patterns find assigned credentials, access key ids and long hexadecimal
 strings. Further long tokens are scored by two first-order character models,
 one of random strings and one of ordinary identifiers: a token counts as a
 secret if the mean log-likelihood ratio per character pair favours randomness.
-The models are trained from labelled samples. Everything runs as DataFrame
-expressions.
+The ordinary model counts every token of the texts that no pattern finds, the
+random one strings drawn from the alphabets of common keys. Everything runs as
+DataFrame expressions.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # kind: (pattern, group that holds the value, characters the value needs)
@@ -27,13 +28,22 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "random"]
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
-ORDINARY = r"[A-Za-z_-]{8,}"
-ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-# Samples of each label that the models are fitted on, at most.
-MAX_SAMPLES = 20_000
+NOT_IN_TOKENS = r"[^A-Za-z0-9+/_=-]+"
+UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+ALPHABET = f"{UPPER}{LOWER}{DIGITS}+/_=-"
+# What random strings are drawn from. Numbers are missing: long ones are mostly ordinary.
+RANDOM_ALPHABETS = (
+    "0123456789abcdef", "0123456789ABCDEF", UPPER, LOWER, UPPER + LOWER, UPPER + DIGITS, LOWER + DIGITS,
+    UPPER + LOWER + DIGITS, f"{UPPER}{LOWER}{DIGITS}+/", f"{UPPER}{LOWER}{DIGITS}-_",
+)
+RANDOM_STRINGS = 20_000
+RANDOM_CHARS = 32
 MIN_RATIO = 0.5
-# Transitions that the share of the second character counts for.
+# Observations that the prior counts for, and its share however many there are.
 PRIOR_COUNT = 10
+PRIOR_SHARE = 0.2
+# Share of the prior for a character that follows itself, as in separator lines.
+REPEAT_SHARE = 0.2
 REDACTED = "[secret]"
 
 _NO_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -74,55 +84,60 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[pattern_spans(text, kind, *rule) for kind, rule in PATTERNS.items()]))
 
 
-def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(token, random): values that the fixed patterns find, and ordinary words.
+def random_strings(spark: SparkSession) -> DataFrame:
+    """(token): the same random strings on every call, equally many from each alphabet."""
+    alphabet = F.element_at(F.array(*map(F.lit, RANDOM_ALPHABETS)), (F.col("id") % len(RANDOM_ALPHABETS) + 1).cast("int"))
+    draw = lambda i: F.substring(alphabet, (F.pmod(F.xxhash64("id", i), F.char_length(alphabet)) + 1).cast("int"), F.lit(1))
+    chars = F.transform(F.sequence(F.lit(1), F.lit(RANDOM_CHARS)), draw)
+    return spark.range(RANDOM_STRINGS).select(F.array_join(chars, "").alias("token"))
 
-    Each label has at most ``MAX_SAMPLES`` tokens, picked from all documents
-    by hash.
-    """
+
+def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(token, random): all tokens of the texts outside the fixed patterns, and random strings."""
     body = F.coalesce(F.col(text), F.lit(""))
-    seen = docs.select(
-        F.concat(
-            F.transform(base_spans(body), lambda s: F.struct(s["value"].alias("token"), F.lit(True).alias("random"))),
-            F.array(F.struct(F.regexp_extract(body, ORDINARY, 0).alias("token"), F.lit(False).alias("random"))),
-        ).alias("samples")
-    ).select(F.inline("samples"))
-    seen = seen.where(F.char_length("token") > 1).distinct()
-    order = [F.xxhash64("token"), F.col("token")]
-    return seen.where("random").orderBy(*order).limit(MAX_SAMPLES).unionByName(
-        seen.where("not random").orderBy(*order).limit(MAX_SAMPLES)
+    rest = redact(body, base_spans(body), " ")
+    ordinary = docs.select(F.explode(F.split(rest, NOT_IN_TOKENS)).alias("token")).where(F.char_length("token") > 1)
+    return ordinary.withColumn("random", F.lit(False)).unionByName(
+        random_strings(docs.sparkSession).withColumn("random", F.lit(True))
     )
 
 
 def train_ratios(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio (random over ordinary) of each pair of ``ALPHABET``.
 
-    ``samples`` has a token and a boolean ``random``. Rare transitions lean on
-    how often their second character occurs at all; without samples of a label
-    its model is uniform. Only the counts of
-    character pairs reach the driver: at most two for each pair.
+    ``samples`` has a token and a boolean ``random``; repeated tokens count each
+    time. Only the counts of character pairs reach the driver: at most two for
+    each pair.
     """
-    pairs = samples.select("random", "token", F.explode(F.expr("sequence(1, char_length(token) - 1)")).alias("i"))
+    tokens = samples.groupBy("random", "token").agg(F.count(F.lit(1)).alias("n"))
+    pairs = tokens.select("random", "n", "token", F.explode(F.expr("sequence(1, char_length(token) - 1)")).alias("i"))
     counted = (
-        pairs.select("random", F.expr("substring(token, i, 1)").alias("a"), F.expr("substring(token, i + 1, 1)").alias("b"))
-        .where(F.col("a").isin(*ALPHABET) & F.col("b").isin(*ALPHABET))
-        .groupBy("random", "a", "b")
-        .count()
+        pairs.select("random", "n", F.expr("substring(token, i, 2)").alias("pair"))
+        .groupBy("random", "pair")
+        .agg(F.sum("n").alias("n"))
         .collect()
     )
-    n = len(ALPHABET)
-    counts = {label: [[0.0] * n for _ in range(n)] for label in (True, False)}
+    size = len(ALPHABET)
+    counts = {label: [[0.0] * size for _ in range(size)] for label in (True, False)}
     for row in counted:
-        counts[row["random"]][ALPHABET.index(row["a"])][ALPHABET.index(row["b"])] += row["count"]
+        a, b = map(ALPHABET.find, row["pair"])
+        if a >= 0 and b >= 0:
+            counts[row["random"]][a][b] += row["n"]
     models = zip(_transitions(counts[True]), _transitions(counts[False]))
     return [math.log(random / ordinary) for random, ordinary in models]
 
 
+def _smoothed(count: float, total: float, prior: float) -> float:
+    """Probability that leans on the prior, fully without observations and by a fixed share with many."""
+    return (1 - PRIOR_SHARE) * (count + PRIOR_COUNT * prior) / (total + PRIOR_COUNT) + PRIOR_SHARE * prior
+
+
 def _transitions(counts: list[list[float]]) -> list[float]:
     """Smoothed probability of each second character after each first one."""
-    n, total = len(counts), sum(map(sum, counts))
-    share = [(sum(column) + 1) / (total + n) for column in zip(*counts)]
-    return [(c + PRIOR_COUNT * share[b]) / (sum(row) + PRIOR_COUNT) for row in counts for b, c in enumerate(row)]
+    total = sum(map(sum, counts))
+    share = [_smoothed(sum(column), total, 1 / len(counts)) for column in zip(*counts)]
+    prior = lambda a, b: (1 - REPEAT_SHARE) * share[b] + REPEAT_SHARE * (a == b)
+    return [_smoothed(c, sum(row), prior(a, b)) for a, row in enumerate(counts) for b, c in enumerate(row)]
 
 
 def mean_ratio(token: Column, ratios: list[float]) -> Column:
@@ -160,14 +175,14 @@ def with_secrets(docs: DataFrame, ratios: list[float], text: str = "text", resul
     return based.withColumn(result, F.array_sort(F.concat(base, random_spans(body, base, ratios))))
 
 
-def redact(text: Column, spans: Column) -> Column:
-    """The text with each stretch of touching spans replaced by ``REDACTED``."""
+def redact(text: Column, spans: Column, mark: str = REDACTED) -> Column:
+    """The text with each stretch of touching spans replaced by ``mark``."""
 
     def add(state: Column, x: Column) -> Column:
         before = F.substring(text, state["at"] + 1, x["start"] - state["at"])
         new = x["start"] >= state["at"]
         return F.struct(
-            F.when(new, F.concat(state["out"], before, F.lit(REDACTED))).otherwise(state["out"]).alias("out"),
+            F.when(new, F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"),
             F.greatest(state["at"], x["end"]).alias("at"),
         )
 
