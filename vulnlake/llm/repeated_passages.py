@@ -8,6 +8,11 @@ anchor travel as one segment. Anchors that occur once in the corpus cannot
 hold a repeated window; a bitmap of fixed size rules most of them out before
 any text is shuffled. A fuller bitmap lets more segments pass, never fewer.
 
+The surroundings of a common line give its anchor a distinct segment in every
+document. The windows of such crowded anchors travel one by one under a digest
+of all their words instead: equal windows still meet, the others spread over
+all tasks, and the earliest of each is found without keeping the rest.
+
 Each shard indexes its distinct segments. Backward search runs all windows of
 all segments at once and drops a window as soon as what has been matched occurs
 nowhere else. Windows matched to full length are repeats of their earliest
@@ -33,8 +38,12 @@ WINDOW = 20
 GROUP_WORDS = 6
 BITMAP_BITS = 1 << 27
 SHARD_WORDS = 400_000
+# Places of an anchor from which on its windows travel one by one.
+CROWDED = 20_000
 # Segments that a task remembers, so that it sends a common passage only once.
 MAX_REMEMBERED = 100_000
+# Length of a window's digest; the words of a segment are always longer.
+DIGEST_BYTES = 16
 
 _SEGMENT = "anchor bigint, doc_id bigint, digest bigint, start int, windows int, words binary"
 _REPEAT = "doc_id bigint, digest bigint, start int, windows int"
@@ -83,8 +92,8 @@ def _words(part: pa.RecordBatch) -> list[list[bytes]]:
     return [(text or "").encode().split() for text in part.column("text").to_pylist()]
 
 
-def _repeated_anchors(docs: DataFrame) -> np.ndarray:
-    """Bitmap of the anchors that stand in more than one place."""
+def _repeated_anchors(docs: DataFrame, crowded: int = CROWDED) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmap of the anchors that stand in more than one place, and those in more than ``crowded``, sorted."""
 
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
         anchors, *_, times = segments(_words(part))
@@ -96,33 +105,70 @@ def _repeated_anchors(docs: DataFrame) -> np.ndarray:
         counts.agg(F.sum("n").alias("n"))
         .where("n > 1")
         .groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+        .agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"),
+            F.collect_list(F.when(F.col("n") > crowded, F.col("anchor"))).alias("crowded"),
+        )
     )
+    often: list[int] = []
     bitmap = np.zeros(BITMAP_BITS // 8, np.uint8)
     for row in stretches.toLocalIterator():
         bits = np.frombuffer(row["bits"], np.uint8)
         begin = (row["bucket"] - 1) * len(bits)
         bitmap[begin : begin + len(bits)] = bits
-    return bitmap
-
-
-def _shared_segments(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
-    """Segments whose anchor is repeated; without words where the task has already sent an equal one."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+        often += row["crowded"]
+    return bitmap, np.sort(np.array(often, np.int64))
+
+
+def _single_windows(words: list[bytes], place: tuple, windows: int, seen: dict[bytes, tuple]) -> Iterator[tuple]:
+    """Rows for the windows of one segment: a digest each, and one row for each run of known repeats."""
+    doc_id, digest, start = place
+    repeated = 0
+    for at in range(start, start + windows):
+        key = xxhash.xxh3_128_digest(b" ".join(words[at : at + WINDOW]))
+        known, here = seen.get(key), (doc_id, digest, at)
+        if known is not None and known < here:
+            repeated += 1
+            continue
+        if repeated:
+            yield doc_id ^ digest, doc_id, digest, at - repeated, repeated, None
+            repeated = 0
+        if known != here:
+            if len(seen) > MAX_REMEMBERED:
+                seen.clear()
+            seen[key] = here
+            yield int.from_bytes(key[:8], "big", signed=True), *here, 1, key
+    if repeated:
+        yield doc_id ^ digest, doc_id, digest, start + windows - repeated, repeated, None
+
+
+def _shared_segments(docs: DataFrame, bitmap: np.ndarray, crowded: np.ndarray) -> DataFrame:
+    """Segments whose anchor is repeated, or their single windows where it is crowded.
+
+    Where the task has already sent an equal one from an earlier place, the row
+    is a known repeat: it has no words, and a key that spreads such rows.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((bitmap, crowded))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap, crowded = shared.value
         seen: dict[bytes, tuple] = {}
+        seen_windows: dict[bytes, tuple] = {}
         for batch in batches:
             for part in text_slices(batch, "text"):
                 texts = _words(part)
                 ids, digests = part.column("doc_id").to_pylist(), part.column("digest").to_pylist()
                 found = segments(texts)[:4]
                 bits = found[0] % BITMAP_BITS
-                keep = shared.value[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 > 0
+                keep = bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 > 0
+                found = [column[keep] for column in found]
                 rows = []
-                for anchor, text, start, windows in zip(*(column[keep].tolist() for column in found)):
-                    words = b" ".join(texts[text][start : start + windows + WINDOW - 1])
+                for anchor, text, start, windows, single in zip(*(c.tolist() for c in (*found, np.isin(found[0], crowded)))):
                     place = (ids[text], digests[text], start)
+                    if single:
+                        rows += _single_windows(texts[text], place, windows, seen_windows)
+                        continue
+                    words = b" ".join(texts[text][start : start + windows + WINDOW - 1])
                     known = seen.get(words)
                     if known is None or place < known:
                         if len(seen) > MAX_REMEMBERED:
@@ -130,7 +176,7 @@ def _shared_segments(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
                         seen[words] = place
                         rows.append((anchor, *place, windows, words))
                     elif place > known:
-                        rows.append((anchor, *place, windows, None))
+                        rows.append((place[0] ^ place[1], *place, windows, None))
                 yield _batch(rows, _SEGMENT_TYPES)
 
     return docs.mapInArrow(run, _SEGMENT)
@@ -200,15 +246,29 @@ def repeats(rows: list[tuple], window: int = WINDOW) -> list[tuple]:
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated windows of segments sorted by anchor; an anchor's segments stay in one shard."""
+    """Repeated windows of segments sorted by anchor; an anchor's segments stay in one shard.
+
+    Of single windows only the earliest place of each is kept, as long as their key lasts.
+    """
     shard: list[tuple] = []
     size, last = 0, None
+    earliest: dict[bytes, tuple] = {}
+    window_key = None
     for batch in batches:
         done = []
         for anchor, *row in zip(*(column.to_pylist() for column in batch.columns)):
             if row[4] is None:
                 done.append(tuple(row[:4]))
                 continue
+            if len(row[4]) == DIGEST_BYTES:
+                if anchor != window_key:
+                    earliest, window_key = {}, anchor
+                place = tuple(row[:3])
+                first = earliest.setdefault(row[4], place)
+                if place != first:
+                    done.append((*max(place, first), 1))
+                    earliest[row[4]] = min(place, first)
+                continue
             if size > SHARD_WORDS and anchor != last:
                 done += repeats(shard)
                 shard, size = [], 0
@@ -243,7 +303,9 @@ def _without(text: Column, removed: Column) -> Column:
     return cut(text, removed)
 
 
-def without_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def without_repeated_passages(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", crowded: int = CROWDED
+) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, kept_sha256.
 
     Words end at ASCII white space. A word is removed if it lies in a window of
@@ -252,6 +314,7 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     same id and text are one document delivered twice and get the same result;
     rows with the same id and other texts are ordered by a hash of the text.
     Null, empty and short texts lose nothing. Other columns are ignored.
+    ``crowded`` changes only how the work is spread, not the result.
     """
     rows = docs.select(
         F.col(doc_id).alias("own_id"),
@@ -260,7 +323,7 @@ def without_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
         F.col(text).alias("text"),
     )
     keyed = rows.select("doc_id", "digest", "text")
-    shared = _shared_segments(keyed, _repeated_anchors(keyed))
+    shared = _shared_segments(keyed, *_repeated_anchors(keyed, crowded))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = shared.repartition(partitions, "anchor").sortWithinPartitions("anchor").mapInArrow(_search, _REPEAT)
     removed = found.groupBy("doc_id", "digest").agg(F.collect_list(F.struct("start", "windows")).alias("removed"))
