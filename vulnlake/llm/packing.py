@@ -3,18 +3,19 @@
 A bin is one training sequence of fixed capacity. No bin may hold two
 documents of one source or of one cluster of duplicates, so a sequence shows
 varied text. Bins are kept in order of their free space; a document goes to
-the first bin, from the smallest sufficient space upwards, whose bitmaps of
-sources and clusters have none of its own: the tightest compatible bin.
-
-Documents are packed in groups of a few thousand rows where they lie, without
-a shuffle. A document longer than a bin fills whole bins first, and its rest
-is packed like a short document.
+the first bin, from the smallest sufficient space upwards, that holds neither
+its source nor its cluster: the tightest compatible bin.
+
+Tables are often stored by source, so the rows (without their texts) are first
+spread by a hash that mixes sources. Each task packs its rows a few thousand at
+a time, longest first, and goes on with the bins that still have space. A
+document longer than a bin fills whole bins first, and its rest is packed like
+a short document.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -24,39 +25,58 @@ from pyspark.sql import functions as F
 
 CAPACITY = 8192
 ROWS_PACKED_TOGETHER = 4096
+# Bins that wait for more rows, at most. In a mixed order, more than these only
+# pile up where one source or cluster has too many documents to share bins.
+OPEN_BINS = 4096
 
 _SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, bin_id bigint, bin_offset bigint"
 
 
-def _bits(values: Sequence) -> list[int]:
-    """A bit for each value that occurs more than once; 0 cannot conflict."""
-    often = {v: 1 << i for i, v in enumerate(v for v, n in Counter(values).items() if n > 1 and v is not None)}
-    return [often.get(v, 0) for v in values]
+class Bins:
+    """Bins with free space, and the sources and clusters that each holds."""
+
+    def __init__(self, capacity: int, first: int = 0):
+        self.capacity, self.next = capacity, first
+        self.free: list[tuple[int, int]] = []
+        self.held: dict[int, tuple[set, set]] = {}
+
+    def new(self) -> int:
+        self.next += 1
+        return self.next - 1
+
+    def place(self, lengths: Sequence[int], sources: Sequence, clusters: Sequence) -> list[tuple[int, int]]:
+        """(bin, offset in it) for items no longer than the capacity, longest first."""
+        placed: list[tuple[int, int]] = [(0, 0)] * len(lengths)
+        for item in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
+            length, source, cluster = lengths[item], sources[item], clusters[item]
+            for at in range(bisect_left(self.free, (length, -1)), len(self.free)):
+                space, bin_ = self.free[at]
+                held_sources, held_clusters = self.held[bin_]
+                if source not in held_sources and cluster not in held_clusters:
+                    del self.free[at]
+                    break
+            else:
+                bin_, space = self.new(), self.capacity
+                held_sources, held_clusters = self.held[bin_] = set(), set()
+            placed[item] = (bin_, self.capacity - space)
+            held_sources.update({source} - {None})
+            held_clusters.update({cluster} - {None})
+            if space > length:
+                insort(self.free, (space - length, bin_))
+            else:
+                del self.held[bin_]
+        return placed
+
+    def close_fullest(self, most: int) -> None:
+        """Keep at most so many bins open: those with the most free space."""
+        for _, bin_ in self.free[: max(0, len(self.free) - most)]:
+            del self.held[bin_]
+        self.free = self.free[max(0, len(self.free) - most) :]
 
 
 def best_fit(lengths: Sequence[int], sources: Sequence, clusters: Sequence, capacity: int) -> list[tuple[int, int]]:
     """(bin, offset in it) for items no longer than ``capacity``, longest first."""
-    source_bits, cluster_bits = _bits(sources), _bits(clusters)
-    free: list[tuple[int, int]] = []
-    held_sources: list[int] = []
-    held_clusters: list[int] = []
-    placed: list[tuple[int, int]] = [(0, 0)] * len(lengths)
-    for item in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
-        source, cluster = source_bits[item], cluster_bits[item]
-        for at in range(bisect_left(free, (lengths[item], -1)), len(free)):
-            bin_ = free[at][1]
-            if not (held_sources[bin_] & source or held_clusters[bin_] & cluster):
-                space = free.pop(at)[0]
-                break
-        else:
-            bin_, space = len(held_sources), capacity
-            held_sources.append(0)
-            held_clusters.append(0)
-        placed[item] = (bin_, capacity - space)
-        held_sources[bin_] |= source
-        held_clusters[bin_] |= cluster
-        insort(free, (space - lengths[item], bin_))
-    return placed
+    return Bins(capacity).place(lengths, sources, clusters)
 
 
 def pack_documents(
@@ -71,20 +91,19 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_bin = TaskContext.get().partitionId() << 40
+        bins = Bins(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for begin in range(0, batch.num_rows, ROWS_PACKED_TOGETHER):
                 ids, sizes, sources, clusters = (c.to_pylist() for c in batch.slice(begin, ROWS_PACKED_TOGETHER).columns)
                 rows = []
                 for doc, size in zip(ids, sizes):
                     for piece in range(size // capacity - (size % capacity == 0 and size > 0)):
-                        rows.append((doc, piece, piece * capacity, capacity, next_bin, 0))
-                        next_bin += 1
+                        rows.append((doc, piece, piece * capacity, capacity, bins.new(), 0))
                 rests = [size - max(0, size - 1) // capacity * capacity for size in sizes]
-                places = best_fit(rests, sources, clusters, capacity)
+                places = bins.place(rests, sources, clusters)
+                bins.close_fullest(OPEN_BINS)
                 for doc, size, rest, (bin_, offset) in zip(ids, sizes, rests, places):
-                    rows.append((doc, (size - rest) // capacity, size - rest, rest, next_bin + bin_, offset))
-                next_bin += max(bin_ for bin_, _ in places) + 1
+                    rows.append((doc, (size - rest) // capacity, size - rest, rest, bin_, offset))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema
                 )
@@ -92,9 +111,11 @@ def pack_documents(
     names = [part.split()[0] for part in _SCHEMA.split(", ")]
     types = [pa.int32() if part.endswith(" int") else pa.int64() for part in _SCHEMA.split(", ")]
     schema = pa.schema(list(zip(names, types)))
-    return docs.select(
+    rows = docs.select(
         F.col(doc_id).cast("bigint").alias("doc_id"),
         F.coalesce(length.cast("bigint"), F.lit(0)).alias("length"),
         source.alias("source"),
         cluster.alias("cluster"),
-    ).mapInArrow(pack, _SCHEMA)
+    )
+    mixed = rows.withColumn("salt", F.xxhash64("doc_id", "length", "cluster")).repartition("salt").sortWithinPartitions("salt")
+    return mixed.drop("salt").mapInArrow(pack, _SCHEMA)
