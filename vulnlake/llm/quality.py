@@ -2,9 +2,10 @@
 
 Every document is measured and tested by a few rules. Their failures are
 counted per host (the ``source`` column), and each host's failure rate is
-shrunk towards the corpus with a beta prior fitted to the hosts' own rates, so
-a host with three documents is not condemned by two bad ones. Hosts whose
-shrunk rate exceeds a limit are rejected, with all their documents.
+shrunk towards the corpus with a beta prior fitted to how much hosts differ
+beyond chance, so a host with three documents is not condemned by two bad ones
+unless hosts with mostly bad documents are common. Hosts whose shrunk rate
+exceeds a limit are rejected, with all their documents.
 """
 
 from __future__ import annotations
@@ -87,15 +88,22 @@ def rules(m: str) -> dict[str, Column]:
     }
 
 
-def beta_prior(mean: float | None, variance: float | None) -> tuple[float, float]:
-    """Parameters of the beta distribution with this mean and variance.
+def beta_prior(hosts: int, n: float, n_squares: float, failed: float, failed_squares: float) -> tuple[float, float]:
+    """Parameters of the beta distribution that the hosts' true failure rates follow.
 
-    Hosts that all have the same rate say that a host is like the others: the
+    Moments of the beta-binomial: ``n`` and ``n_squares`` sum the hosts' document
+    counts and their squares, ``failed`` their failures, and ``failed_squares``
+    the squared failures over the count. Only what the rates differ beyond
+    chance counts. Hosts that differ no more than by chance are all alike: the
     prior then weighs as much as a million documents.
     """
-    mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
-    weight = mean * (1 - mean) / variance - 1 if variance else 1e6
-    weight = min(max(weight, 1.0), 1e6)
+    if not n:
+        return 1.0, 1.0
+    mean = min(max(failed / n, 1e-6), 1 - 1e-6)
+    beyond_chance = (failed_squares - failed**2 / n) / (mean * (1 - mean)) - (hosts - 1)
+    possible = n - n_squares / n - (hosts - 1)
+    alike = beyond_chance <= 0 or possible <= 1e-9 * n
+    weight = 1e6 if alike else min(max(possible / beyond_chance - 1, 1.0), 1e6)
     return mean * weight, (1 - mean) * weight
 
 
@@ -108,13 +116,17 @@ def rejected_hosts(measured: DataFrame, host: str, m: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), *[F.sum(test.cast("bigint")).alias(name) for name, test in tests.items()]),
         "hosts",
     )
-    spread = hosts.agg(
-        *[F.avg(F.col(name) / F.col("n")).alias(f"{name}_mean") for name in tests],
-        *[F.var_samp(F.col(name) / F.col("n")).alias(f"{name}_var") for name in tests],
+    n = F.col("n").cast("double")
+    sums = hosts.agg(
+        F.count(F.lit(1)).alias("hosts"),
+        F.coalesce(F.sum(n), F.lit(0.0)).alias("n"),
+        F.sum(n * n).alias("n_squares"),
+        *[F.sum(name).alias(name) for name in tests],
+        *[F.sum(F.col(name) * F.col(name) / n).alias(f"{name}_squares") for name in tests],
     ).first()
     rates = []
     for name in tests:
-        alpha, beta = beta_prior(spread[f"{name}_mean"], spread[f"{name}_var"])
+        alpha, beta = beta_prior(sums["hosts"], sums["n"], sums["n_squares"], sums[name], sums[f"{name}_squares"])
         rates.append((F.col(name) + alpha) / (F.col("n") + alpha + beta))
     judged = hosts.select("host", F.greatest(*rates).alias("worst_rate"))
     return written(judged.where(F.col("worst_rate") > MAX_HOST_RATE), "rejected_hosts")
