@@ -29,7 +29,12 @@ TEMPLATES = (
     ("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("gpl", "gnu general public license", "licensed under the gnu general public license version 3"),
+    ("gpl", "gnu general public license", "under the terms of the gnu general public license as published by the free software foundation"),
+    ("gpl", "gnu general public license", "gnu general public license version 1"),
+    ("gpl", "gnu general public license", "gnu general public license version 2"),
+    ("gpl", "gnu general public license", "gnu general public license version 3"),
     ("mpl-2", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
+    ("mpl-2", "mozilla public license version 2", "mozilla public license version 2 0"),
 )
 MIN_SHARE = 0.6
 
