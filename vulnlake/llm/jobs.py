@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.llm import exact_copies as copies
-from vulnlake.llm import byte_bpe, licences, packing, quality, secrets, simhash, token_files, toxicity
+from vulnlake.llm import byte_bpe, licences, packing, quality, secrets, simhash, spelling, token_files, toxicity
 from vulnlake.llm import repeated_passages as passages
 from vulnlake.llm.storage import shared_path
 
@@ -86,3 +86,8 @@ def token_files_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that stand earlier in the corpus, as counts and a digest."""
     return passages.without_repeated_passages(documents(spark, root))
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words of all documents with the frequent form that each is a variant of."""
+    return spelling.spelling_variants(documents(spark, root))
