@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.llm import exact_copies as copies
-from vulnlake.llm import byte_bpe, licences, packing, quality, secrets, simhash, spelling, token_files, toxicity
+from vulnlake.llm import byte_bpe, licences, minhash, packing, quality, secrets, simhash, spelling, token_files, toxicity
 from vulnlake.llm import repeated_passages as passages
 from vulnlake.llm.storage import shared_path
 
@@ -91,3 +91,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     """Words of all documents with the frequent form that each is a variant of."""
     return spelling.spelling_variants(documents(spark, root))
+
+
+def minhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group of documents with similar word shingles that every document belongs to."""
+    return minhash.minhash_groups(documents(spark, root))
