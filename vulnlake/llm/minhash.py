@@ -10,7 +10,8 @@ Equal sets are one node, so copies cost nothing. Many texts can still meet
 under one band, so they are not paired off at once. Each meeting first compares
 its members with one of them, the hub that met the most others, which links the
 bulk of a large group. Then only members that are still in different components
-are compared, in blocks of bounded size.
+are compared, in blocks of bounded size and with their texts at hand, so that
+nothing but true links leaves a task.
 """
 
 from __future__ import annotations
@@ -32,15 +33,15 @@ from vulnlake.llm.text_batches import map_text_slices
 
 SHINGLE_WORDS = 3
 PERCENT = 85
-BANDS, BAND_ROWS = 20, 5
-SIGNATURE = 128
-BATCH = 16
+BANDS, BAND_ROWS = 32, 8
+SIGNATURE = BANDS * BAND_ROWS
+BATCH = 32
 # Probability, after any batch, below which a pair is no longer followed.
 MISS = 1e-4
 # Members of a meeting that a task compares with as many others.
 BLOCK = 1024
-_PAIRS_AT_ONCE = 1 << 18
-_SHINGLES_AT_ONCE = 1 << 12
+_PAIRS_AT_ONCE = 1 << 16
+_SHINGLES_AT_ONCE = 1 << 11
 _MAX_KEYS = 1 << 20
 
 _rng = np.random.default_rng(85)
@@ -82,12 +83,12 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the shingles under each of ``SIGNATURE`` permutations."""
+    """The smallest value of the shingles under each permutation; of each, the lower half is kept."""
     low = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(SIGNATURE, 0xFFFFFFFF, np.uint32)
     for start in range(0, len(low), _SHINGLES_AT_ONCE):
         np.minimum(least, (low[start : start + _SHINGLES_AT_ONCE, None] * _FACTOR + _SHIFT).min(axis=0), out=least)
-    return least
+    return least.astype(np.uint16)
 
 
 @cache
@@ -118,7 +119,7 @@ def likely(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _matrix(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, SIGNATURE)
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, SIGNATURE)
 
 
 def with_signatures(docs: DataFrame) -> DataFrame:
@@ -126,7 +127,7 @@ def with_signatures(docs: DataFrame) -> DataFrame:
 
     def transform(part: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(text) for text in part.column("text").to_pylist()]
-        signatures = np.array([signature(s) for s in sets], np.uint32).reshape(-1, SIGNATURE)
+        signatures = np.array([signature(s) for s in sets], np.uint16).reshape(-1, SIGNATURE)
         bands = [
             [xxhash.xxh3_64_intdigest(row[i * BAND_ROWS : (i + 1) * BAND_ROWS].tobytes(), i) for i in range(BANDS)] for row in signatures
         ]
@@ -150,20 +151,25 @@ def _with_both(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return pairs.join(side("a", "left_"), "a").join(side("b", "right_"), "b")
 
 
-def similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+def linked(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether two full shingle sets are similar enough."""
+    if 100 * min(len(one), len(other)) < PERCENT * max(len(one), len(other)):
+        return False
+    both = len(np.intersect1d(one, other, assume_unique=True))
+    return 100 * both >= PERCENT * (len(one) + len(other) - both)
+
+
+def _verified(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         remembered = lru_cache(16)(shingle_set)
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("left_").to_pylist(), batch.column("right_").to_pylist()):
-                one, other = remembered(left), remembered(right)
-                both = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(100 * both >= PERCENT * (len(one) + len(other) - both))
+            texts = zip(batch.column("left_").to_pylist(), batch.column("right_").to_pylist())
+            keep = [linked(remembered(left), remembered(right)) for left, right in texts]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return written(_with_both(pairs, nodes, "text").select("a", "b", "left_", "right_").mapInArrow(compare, "a bigint, b bigint"), "links")
+    return _with_both(pairs, nodes, "text").select("a", "b", "left_", "right_").mapInArrow(compare, "a bigint, b bigint")
 
 
 def _hub_pairs(met: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -189,10 +195,13 @@ def _hub_pairs(met: DataFrame, nodes: DataFrame) -> DataFrame:
     return _with_both(pairs, nodes, "signature").select("a", "b", "left_", "right_").mapInArrow(prune, "a bigint, b bigint")
 
 
-def _pairs_between_components(met: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of members of one meeting, in different components, that pass the signature batches."""
+def _links_between_components(met: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links (a, b) between members of one meeting that are still in different components.
+
+    A pair that met several times is compared at its first meeting only.
+    """
     placed = met.join(roots.select(own_shuffle("node").alias("n"), "root"), F.col("node") == F.col("n"), "left").select(
-        "band", "node", "members", F.coalesce("root", "node").alias("root")
+        "i", "band", "node", "members", F.coalesce("root", "node").alias("root")
     )
     open_ = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     rows = placed.join(open_.select(own_shuffle("band").alias("at")), F.col("band") == F.col("at"), "left_semi")
@@ -201,20 +210,19 @@ def _pairs_between_components(met: DataFrame, roots: DataFrame, nodes: DataFrame
         "other", F.explode(F.sequence(F.lit(0), blocks - 1))
     )
     cell = F.concat_ws(":", "band", F.least("block", "other"), F.greatest("block", "other"))
-    filed = cells.select(cell.alias("cell"), "node", "root", "block", (F.col("block") == F.col("other")).alias("own")).join(
-        nodes.select(own_shuffle("node").alias("n"), "signature"), F.col("node") == F.col("n")
+    filed = cells.select(cell.alias("cell"), "i", "node", "root", "block", (F.col("block") == F.col("other")).alias("own")).join(
+        nodes.select(own_shuffle("node").alias("n"), "signature", "text"), F.col("node") == F.col("n")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "cell", 1 << 13):
-            node, root, block = (table.column(c).to_numpy() for c in ("node", "root", "block"))
-            own, signatures = table.column("own").to_numpy(), _matrix(table.column("signature"))
+        for table in whole_groups(batches, "cell", 1 << 12):
+            node, root, block, band, own = (table.column(c).to_numpy() for c in ("node", "root", "block", "i", "own"))
+            signatures, texts = _matrix(table.column("signature")), table.column("text")
+            shingles = lru_cache(2 * BLOCK)(lambda row: shingle_set(texts[row].as_py()))
             starts = group_starts(table.column("cell").chunk(0))
-            runs = np.flatnonzero(starts | np.append(True, root[1:] != root[:-1]))
-            cells = np.flatnonzero(starts)
-            first = np.append(runs[1:], len(node))[np.searchsorted(runs, np.arange(len(node)), "right") - 1]
-            end = np.append(cells[1:], len(node))[np.searchsorted(cells, np.arange(len(node)), "right") - 1]
+            ends = lambda new: np.append(np.flatnonzero(new)[1:], len(node))[np.cumsum(new) - 1]
             # Each row is compared with the rows of its cell behind its own component.
+            first, end = ends(starts | np.append(True, root[1:] != root[:-1])), ends(starts)
             total = np.cumsum(end - first)
             row = 0
             while row < len(node):
@@ -225,12 +233,16 @@ def _pairs_between_components(met: DataFrame, roots: DataFrame, nodes: DataFrame
                 across = own[left] | (block[left] != block[right])
                 left, right = left[across], right[across]
                 kept = likely(signatures[left], signatures[right])
-                yield pa.RecordBatch.from_arrays([pa.array(node[left[kept]]), pa.array(node[right[kept]])], ["a", "b"])
+                left, right = left[kept], right[kept]
+                shared = (signatures[left] == signatures[right]).reshape(-1, BANDS, BAND_ROWS).all(axis=2)
+                new = shared.argmax(axis=1) == band[left]
+                pairs = [(a, b) for a, b in zip(left[new].tolist(), right[new].tolist()) if linked(shingles(a), shingles(b))]
+                a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b])], ["a", "b"])
                 row = stop
 
-    sorted_cells = filed.select("cell", "node", "root", "block", "own", "signature").repartition("cell").sortWithinPartitions("cell", "root")
-    found = sorted_cells.mapInArrow(search, "a bigint, b bigint")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    columns = ["cell", "i", "node", "root", "block", "own", "signature", "text"]
+    return filed.select(columns).repartition("cell").sortWithinPartitions("cell", "root").mapInArrow(search, "a bigint, b bigint")
 
 
 def minhash_groups(docs: DataFrame) -> DataFrame:
@@ -246,12 +258,16 @@ def minhash_groups(docs: DataFrame) -> DataFrame:
     rows = with_signatures(docs)
     filled = rows.where("n_shingles > 0")
     sets = written(filled.groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("first_id")), "sets")
-    nodes = filled.join(sets.select(own_shuffle("node").alias("node")), F.col("row") == F.col("node"))
-    bands = nodes.select("node", F.explode("bands").alias("band"))
+    first = sets.select(own_shuffle("node").alias("node"))
+    bands = filled.select("row", "bands").join(first, F.col("row") == F.col("node")).select("node", F.posexplode("bands").alias("i", "band"))
     shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     met = written(bands.join(shared.select(own_shuffle("band").alias("b"), "members"), F.col("band") == F.col("b")).drop("b"), "meetings")
-    links = similar(_hub_pairs(met, nodes), nodes)
-    rest = similar(_pairs_between_components(met, connected_components(links), nodes), nodes)
+    members = met.select(own_shuffle("node").alias("node")).distinct()
+    nodes = written(
+        filled.select("row", "signature", "text").join(members, F.col("row") == F.col("node")).select("node", "signature", "text"), "members"
+    )
+    links = written(_verified(_hub_pairs(met, nodes), nodes), "links")
+    rest = written(_links_between_components(met, connected_components(links), nodes), "links")
     roots = connected_components(links.unionByName(rest))
     placed = sets.join(roots.select(own_shuffle("node").alias("n"), "root"), F.col("node") == F.col("n"), "left").select(
         "digest", "first_id", F.coalesce("root", "node").alias("root")
