@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.llm import exact_copies as copies
-from vulnlake.llm import byte_bpe, licences, minhash, packing, quality, secrets, simhash, spelling, token_files, toxicity
+from vulnlake.llm import byte_bpe, collocations, licences, minhash, packing, quality, secrets, simhash, spelling, token_files, toxicity
 from vulnlake.llm import repeated_passages as passages
 from vulnlake.llm.storage import shared_path
 
@@ -96,3 +96,8 @@ def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
 def minhash_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group of documents with similar word shingles that every document belongs to."""
     return minhash.minhash_groups(documents(spark, root))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of each language whose words stand together more often than by chance."""
+    return collocations.collocations(documents(spark, root))
