@@ -23,7 +23,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnlake.llm.components import own_shuffle
 from vulnlake.llm.storage import written
 from vulnlake.llm.text_batches import map_text_slices
 
@@ -36,6 +35,7 @@ BITS_PER_GROUP = 16
 LEAST_BITS, MOST_BITS = 1 << 15, 1 << 27
 _MAX_KEYS = 1 << 20
 _TOP_PARTS = 64
+_DOCS_AT_ONCE = 256
 
 # Words, and the characters that end a piece of text, one by one.
 _TOKEN = re.compile(rb"[^ \t\n-\r.,;:!?]+|[\n-\r.,;:!?]")
@@ -143,30 +143,32 @@ def word_occurrences(docs: DataFrame, frequent: DataFrame, seed: int) -> DataFra
     return written(map_text_slices(docs.withColumn("doc", F.monotonically_increasing_id()), "text", transform, _RELATION), "occurrences")
 
 
-def longer_occurrences(relation: DataFrame, within: Groups | None = None) -> DataFrame:
-    """(doc, place, left, right): entries of the relation at adjacent places, merge-joined.
+def longer_occurrences(relation: DataFrame, columns: str, within: Groups | None = None) -> DataFrame:
+    """Entries of the relation at adjacent places, merge-joined.
 
-    With ``within``, pairs that are surely not among these groups are left out.
+    ``columns`` picks from doc, place, left and right, with their types. With
+    ``within``, pairs that are surely not among these groups are left out.
     """
     shared = relation.sparkSession.sparkContext.broadcast(within)
+    names = [column.split()[0] for column in columns.split(", ")]
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places, ids = (batch.column(c).flatten().to_numpy() for c in ("places", "ids"))
-            sizes = np.diff(batch.column("places").offsets.to_numpy())
-            doc = np.repeat(batch.column("doc").to_numpy(), sizes)
+        for part in (batch.slice(start, _DOCS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, _DOCS_AT_ONCE)):
+            places, ids = (part.column(c).flatten().to_numpy() for c in ("places", "ids"))
+            doc = np.repeat(part.column("doc").to_numpy(), np.diff(part.column("places").offsets.to_numpy()))
             next_to = (places[1:] == places[:-1] + 1) & (doc[1:] == doc[:-1])
             if shared.value is not None:
                 next_to &= shared.value.may_hold(ids[:-1], ids[1:])
             at = np.flatnonzero(next_to)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc[at], places[at], ids[at], ids[at + 1])], ["doc", "place", "left", "right"])
+            found = {"doc": doc, "place": places, "left": ids, "right": ids[1:]}
+            yield pa.RecordBatch.from_arrays([pa.array(found[name][at]) for name in names], names)
 
-    return relation.mapInArrow(join, "doc bigint, place int, left bigint, right bigint")
+    return relation.mapInArrow(join, columns)
 
 
 def frequent_phrases(relation: DataFrame, parts: DataFrame, min_count: int) -> DataFrame:
     """(id, left, right, lang, phrase, last, n) of the frequent phrases one word longer, stored."""
-    counts = longer_occurrences(relation).groupBy("left", "right").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+    counts = longer_occurrences(relation, "left bigint, right bigint").groupBy("left", "right").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
     first = parts.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start"))
     end = parts.select(F.col("id").alias("right"), "last")
     named = counts.join(first, "left").join(end, "right").withColumn("phrase", F.concat_ws(" ", "start", "last"))
@@ -175,7 +177,8 @@ def frequent_phrases(relation: DataFrame, parts: DataFrame, min_count: int) -> D
 
 def phrase_occurrences(relation: DataFrame, phrases: DataFrame) -> DataFrame:
     """The stored relation of the frequent phrases one word longer."""
-    found = longer_occurrences(relation, Groups(phrases)).join(phrases.select("id", "left", "right"), ["left", "right"])
+    adjacent = longer_occurrences(relation, "doc bigint, place int, left bigint, right bigint", Groups(phrases))
+    found = adjacent.join(phrases.select("id", "left", "right"), ["left", "right"])
     entries = F.array_sort(F.collect_list(F.struct("place", "id")))
     return written(
         found.groupBy("doc").agg(entries.alias("e")).select("doc", F.col("e.place").alias("places"), F.col("e.id").alias("ids")), "occurrences"
