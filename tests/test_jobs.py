@@ -295,16 +295,16 @@ def test_empty_landing_clears_its_file_and_stale_replays_are_refused(spark, root
     assert refresh.bronze_tables(spark, warehouse)["bronze_cvss"].count() == 0
 
 
-def test_a_landing_rewrites_only_its_own_buckets(spark, root):
+def test_a_landing_writes_only_its_own_partition(spark, root):
     records = tables.cve_records(spark, root)
     warehouse = os.path.join(scratch(), "warehouse")
     refresh.load_landings(spark, warehouse, records)
     scores = refresh.table_path(warehouse, "bronze_cvss")
-    before = set(loads.read_current(spark, scores).inputFiles())
+    before = set(spark.read.parquet(scores).inputFiles())
     last = records.agg(F.max(F.struct("landed_at", "source_file")).alias("l")).select("l.*").first()
-    refresh.load_landings(spark, warehouse, records.where(F.col("source_file") == last.source_file))
-    after = set(loads.read_current(spark, scores).inputFiles())
-    assert before & after and len(after - before) == 1
+    refresh.load_landings(spark, warehouse, records.where((F.col("source_file") == last.source_file) & (F.col("landed_at") == last.landed_at)))
+    after = set(spark.read.parquet(scores).inputFiles())
+    assert len(after) == len(before) and len(after - before) == 1
     assert canon_rows(refresh.bronze_tables(spark, warehouse)["bronze_cvss"].collect()) == canon_rows(
         bronze.bronze_cvss_state(records).collect()
     )
@@ -354,3 +354,34 @@ def test_unparsable_documents_are_quarantined(spark, root, con):
     assert set(bad) == want and all(bad.values())
     parsed = {r.file_name for r in landing_plan.parse_landing_documents(documents).select("file_name").distinct().collect()}
     assert not parsed & want
+
+
+def test_accepted_summary_loads_again_without_quarantine(spark, root):
+    from vulnlake.plans import quality
+
+    summary = jobs.vulnerability_summary(spark, root)
+    checked = quality.with_broken_rule(summary.unionByName(summary.limit(50).withColumn("vulnerability_sk", F.col("vulnerability_sk") + 10**9)))
+    assert checked.where("broken_rule = 'duplicate'").count() > 0 and checked.count() == summary.count() + 50
+    accepted = checked.where("broken_rule is null").drop("broken_rule")
+    assert quality.with_broken_rule(accepted).where("broken_rule is not null").isEmpty()
+
+
+def test_layer_tables_take_only_their_declared_columns(spark):
+    from vulnlake.sources import catalog
+
+    rows = spark.createDataFrame([("CVE-1", "u", "t", "f")], "cve_id string, url string, tags string, source_file string")
+    assert catalog.conform(rows.select(*reversed(rows.columns)), "bronze", "cve_references").columns == rows.columns
+    with pytest.raises(ValueError, match="tags"):
+        catalog.conform(rows.drop("tags"), "bronze", "cve_references")
+    with pytest.raises(Exception, match="DATA_TYPE"):
+        catalog.conform(rows.withColumn("tags", F.array("tags")), "bronze", "cve_references")
+
+
+def test_new_landings_are_merged_into_the_stored_history(spark, root):
+    records = tables.cve_records(spark, root)
+    folder = scratch()
+    early = records.where(F.col("landed_at") < "2024-01-01")
+    assert canon_rows(history.merge_stored_history(spark, early, folder).collect()) == canon_rows(history.advisory_change_history(early).collect())
+    want = canon_rows(history.advisory_change_history(records).collect())
+    for _ in range(2):
+        assert canon_rows(history.merge_stored_history(spark, records, folder).collect()) == want

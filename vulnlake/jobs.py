@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions import cvss
-from vulnlake.operators import components, loads
+from vulnlake.operators import components
 from vulnlake.plans import (
     bronze,
     dashboards,
@@ -28,14 +28,16 @@ from vulnlake.plans import (
     models,
     normalize,
     quality,
+    rebuild,
     refresh,
+    schedule,
     silver,
     sketches,
     star,
     summary,
 )
 from vulnlake.session import DEFAULT_AS_OF, input_identity, prepare, work_root
-from vulnlake.sources import tables
+from vulnlake.sources import catalog, tables
 
 # Advisory inspected by default: the one re-sent with every change.
 DEFAULT_INSPECT_ID = "CVE-2021-90000"
@@ -47,16 +49,24 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, root: str, name: str, rows: DataFrame) -> DataFrame:
-    """Write a table's next version and return it as stored.
+    """Write a table and return it as stored.
 
-    Each folder of landed tables has tables of its own; loading it again
-    replaces them.
+    Layer tables pass through their declared columns and types. Each folder of
+    landed tables has tables of its own; loading it again replaces them.
     """
     source = hashlib.sha256(root.encode()).hexdigest()[:16]
-    path, _ = loads.write_version(rows, os.path.join(work_root(spark), "tables-" + source, name), count_rows=False)
+    path = os.path.join(work_root(spark), "tables-" + source, name)
+    if name in refresh.CATALOG_NAMES:
+        rows = catalog.conform(rows, *refresh.CATALOG_NAMES[name])
+    rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _folder(spark: SparkSession, records: DataFrame, name: str) -> str:
+    """Where a job keeps several tables of its own, apart for each set of landed files."""
+    return os.path.join(work_root(spark), f"{name}-{input_identity(records)}")
+
+
 # --- normalise ------------------------------------------------------------
 
 
@@ -139,6 +149,12 @@ def silver_batch_keyed_reload(spark: SparkSession, root: str, as_of: _dt.datetim
     return _stored(spark, root, "silver_batch_keyed_reload", reloaded)
 
 
+def scheduled_silver_runs(spark: SparkSession, root: str, days: int = schedule.RELOAD_DAYS) -> DataFrame:
+    """What every daily silver run since the first landing deleted and inserted."""
+    records = _records(spark, root)
+    return schedule.backfill_silver(spark, records, _folder(spark, records, "schedule"), days)
+
+
 def recent_load_flag(
     spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 7
 ) -> DataFrame:
@@ -164,6 +180,24 @@ def vulnerability_summary(spark: SparkSession, root: str, as_of: _dt.datetime =
     return _stored(spark, root, "vulnerability_summary", _keyed_summary(spark, root, as_of).select(*summary.SUMMARY_COLUMNS))
 
 
+def validated_summary_load(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The scored summary loaded under its constraints, every row with the rule it breaks.
+
+    Rows that break none make the table ``accepted_summary``, the others
+    ``summary_quarantine``; ``summary_rule_counts`` has the rows of each rule.
+    """
+    checked = _stored(spark, root, "checked_summary", quality.with_broken_rule(vulnerability_summary(spark, root, as_of)))
+    passed = F.col("broken_rule").isNull()
+    accepted = catalog.conform(checked.where(passed).drop("broken_rule"), *refresh.CATALOG_NAMES["vulnerability_summary"])
+    _stored(spark, root, "accepted_summary", accepted)
+    _stored(spark, root, "summary_quarantine", checked.where(~passed))
+    _stored(spark, root, "summary_rule_counts", checked.groupBy("broken_rule").agg(F.count(F.lit(1)).alias("row_count")))
+    return checked.select(
+        "cve_id", "published_at", "last_modified_at", "cvss_version", "cvss_vector", "base_severity",
+        "base_score", "exploitability_score", "impact_score", "broken_rule",
+    )
+
+
 def unique_violations(spark: SparkSession, root: str) -> DataFrame:
     """Summary rows repeating (advisory, CVSS version, vector)."""
     return summary.repeated_summary_keys(_summary_rows(spark, root, DEFAULT_AS_OF))
@@ -306,8 +340,14 @@ def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def not_null_violations(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze advisories missing a publication or modification time."""
-    return quality.not_null_violations(bronze.load_bronze_cve(_records(spark, root)))
+    """Bronze advisories missing a publication or modification time.
+
+    Their rows are set aside in the table ``incomplete_advisories``; the others
+    make the table ``complete_advisories``.
+    """
+    complete, incomplete = quality.split_not_null(load_bronze_cve(spark, root))
+    _stored(spark, root, "complete_advisories", complete)
+    return quality.not_null_violations(_stored(spark, root, "incomplete_advisories", incomplete))
 
 
 def orphan_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -369,8 +409,10 @@ def late_elements(spark: SparkSession, root: str, max_delay_days: int = 2) -> Da
 def land_publication_window(
     spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF, days: int = 7
 ) -> DataFrame:
-    """Advisories published in the fetch window ending at the run time."""
-    return landing.land_publication_window(_records(spark, root), as_of, days)
+    """Advisories published in the fetch window ending at the run time, landed as one batch named after it."""
+    records = _records(spark, root)
+    landing.write_window_batch(records, _folder(spark, records, "landing"), as_of, days)
+    return landing.land_publication_window(records, as_of, days)
 
 
 def pick_latest_landed_file(spark: SparkSession, root: str) -> DataFrame:
@@ -392,8 +434,17 @@ def landing_document_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_latest_file(spark: SparkSession, root: str) -> DataFrame:
-    """Advisory rows of the newest landing, one per advisory id."""
-    return _stored(spark, root, "normalize_latest_file", landing.normalize_latest_file(_records(spark, root))["cve"])
+    """Advisory rows of the newest landing, one per advisory id.
+
+    Loads the landing into the three bronze tables; the number of its advisories
+    and of all in bronze is kept in the table ``latest_file_counts``.
+    """
+    records = _records(spark, root)
+    folder = _folder(spark, records, "latest-file")
+    counts = refresh.load_latest_file(spark, folder, records)
+    report = [(counts["batch_cves"], counts["bronze_total"])]
+    _stored(spark, root, "latest_file_counts", spark.createDataFrame(report, "batch_cves bigint, bronze_total bigint"))
+    return refresh.bronze_tables(spark, folder)["bronze_cve"]
 
 
 # --- enrichment ------------------------------------------------------------------
@@ -496,8 +547,9 @@ def reference_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advisory_change_history(spark: SparkSession, root: str) -> DataFrame:
-    """Slowly changing history of every advisory."""
-    return history.advisory_change_history(_records(spark, root))
+    """Slowly changing history of every advisory, with new landings merged into what is stored."""
+    records = _records(spark, root)
+    return history.merge_stored_history(spark, records, _folder(spark, records, "history"))
 
 
 def rescored_advisories(spark: SparkSession, root: str) -> DataFrame:
@@ -556,8 +608,7 @@ def severity_from_description(spark: SparkSession, root: str) -> DataFrame:
 def end_to_end_refresh(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """One run from landed elements to the star schema; row count per table."""
     records = _records(spark, root)
-    warehouse = os.path.join(work_root(spark), "refresh-" + input_identity(records))
-    return refresh.end_to_end_refresh(spark, records, warehouse, as_of)
+    return refresh.end_to_end_refresh(spark, records, _folder(spark, records, "refresh"), as_of)
 
 
 def _gold(spark: SparkSession, root: str, as_of: _dt.datetime) -> dict[str, DataFrame]:
@@ -572,8 +623,8 @@ def _gold(spark: SparkSession, root: str, as_of: _dt.datetime) -> dict[str, Data
 
 def publish_gold_extracts(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Gold tables shipped as Parquet extracts under the run date."""
-    gold = _gold(spark, root, as_of)
-    return refresh.publish_gold_extracts(spark, gold, os.path.join(work_root(spark), "extracts"), as_of)
+    folder = _folder(spark, _records(spark, root), "extracts")
+    return refresh.publish_gold_extracts(spark, _gold(spark, root, as_of), folder, as_of)
 
 
 def dashboard_refresh(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -640,8 +691,15 @@ def load_window_batch(
 ) -> DataFrame:
     """Advisories of a fetch window, landed as one batch and loaded from it."""
     records = _records(spark, root)
-    folder = os.path.join(work_root(spark), "window-" + input_identity(records))
-    return loading.load_window_batch(spark, records, folder, as_of, days)
+    return loading.load_window_batch(spark, records, _folder(spark, records, "window"), as_of, days)
+
+
+def rebuild_from_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """The scored advisories of a bronze layer rebuilt from raw response files alone."""
+    prepare(spark)
+    documents = tables.feed_documents(spark, root)
+    folder = _folder(spark, documents, "rebuild")
+    return rebuild.rebuild_bronze(spark, rebuild.land_raw_files(documents, f"{folder}/landing"), folder)
 
 
 # --- patching ---------------------------------------------------------------------------

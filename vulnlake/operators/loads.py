@@ -11,10 +11,9 @@ newest version that Spark committed (it holds the ``_SUCCESS`` marker). So
 * rerunning a deterministic load writes an identical new version, leaving
   the table's content unchanged.
 
-Tables that grow load by load are cut into buckets by a hash of a key. Their
-versions hold only the buckets that a load touched, and readers take every
-bucket from the newest version that has it, so a load neither reads nor writes
-the rest of the table.
+Tables that grow load by load are ordinary partitioned folders instead: every
+load writes the partitions it brings and leaves the others alone, so repeating a
+load changes nothing and no load reads what earlier ones wrote.
 
 The merge operators (upsert by key, replace rows of a source file, windowed
 reload) are pure functions ``(current, batch) -> new``; writers persist the
@@ -27,15 +26,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vulnlake.operators.latest import latest_by
 
 SUCCESS = "_SUCCESS"
 VERSION_PREFIX = "v="
-BUCKET = "bucket"
-# More buckets make a load rewrite less; a table keeps the number it began with.
-BUCKETS = 256
 
 
 def _fs(spark: SparkSession, path: str):
@@ -65,20 +60,10 @@ def current_version_path(spark: SparkSession, table_path: str) -> str | None:
     return f"{table_path.rstrip('/')}/{VERSION_PREFIX}{committed[-1]:010d}"
 
 
-def read_current(
-    spark: SparkSession, table_path: str, schema: StructType | str | None = None, buckets: Sequence[int] | None = None
-) -> DataFrame | None:
-    """The current rows of a table, or None when it has no committed version.
-
-    ``buckets`` restricts a bucketed table to these buckets.
-    """
-    reader = spark.read.schema(schema) if schema else spark.read
-    folders = _bucket_folders(spark, table_path)
-    if folders:
-        wanted = folders if buckets is None else folders.keys() & set(buckets)
-        return reader.parquet(*[folders[b] for b in sorted(wanted)]) if wanted else None
+def read_current(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The rows of the newest committed version, or None when there is none."""
     path = current_version_path(spark, table_path)
-    return reader.parquet(path) if path else None
+    return spark.read.parquet(path) if path else None
 
 
 def write_version(
@@ -103,45 +88,24 @@ def write_version(
     return path, rows
 
 
-# --- bucketed tables ---------------------------------------------------------------
-
-
-def bucket_of(*keys: str | Column) -> Column:
-    """The bucket of a row, by a hash of its key."""
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
-
+# --- partitioned tables --------------------------------------------------------------
 
-def touched_buckets(rows: DataFrame, bucket: Column) -> list[int]:
-    """The buckets that ``rows`` fall into: at most ``BUCKETS`` numbers."""
-    return sorted(row[0] for row in rows.select(bucket).distinct().collect())
-
-
-def _bucket_folders(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """The newest committed folder of every bucket; empty for a table without buckets."""
-    fs, _ = _fs(spark, table_path)
-    folders = {}
-    for number, committed in _versions(spark, table_path):
-        version = f"{table_path.rstrip('/')}/{VERSION_PREFIX}{number:010d}"
-        for status in fs.listStatus(_fs(spark, version)[1]) if committed else ():
-            name, _, value = status.getPath().getName().partition("=")
-            if name == BUCKET:
-                folders[int(value)] = f"{version}/{BUCKET}={value}"
-    return folders
 
+def write_partitions(rows: DataFrame, table_path: str, partition: str) -> None:
+    """Replace the partitions that ``rows`` fall into; the others stay as they are."""
+    (
+        rows.hint("rebalance", partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(table_path)
+    )
 
-def write_buckets(rows: DataFrame, table_path: str, bucket: Column, touched: Sequence[int]) -> None:
-    """Replace the ``touched`` buckets of a table by ``rows``; the others stay as they are.
 
-    The folders of all touched buckets exist before the version is committed,
-    so a bucket that has lost its last row reads as empty.
-    """
-    spark = rows.sparkSession
-    number = max((v for v, _ in _versions(spark, table_path)), default=0) + 1
-    version = f"{table_path.rstrip('/')}/{VERSION_PREFIX}{number:010d}"
-    for value in touched:
-        fs, folder = _fs(spark, f"{version}/{BUCKET}={value}")
-        fs.mkdirs(folder)
-    rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET).write.mode("append").partitionBy(BUCKET).parquet(version)
+def read_table(spark: SparkSession, table_path: str, schema: str) -> DataFrame | None:
+    """The rows of an ordinary table folder, or None before its first write."""
+    fs, path = _fs(spark, table_path)
+    return spark.read.schema(schema).parquet(table_path) if fs.exists(path) else None
 
 
 # --- merge operators ---------------------------------------------------------------

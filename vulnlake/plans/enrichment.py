@@ -21,7 +21,7 @@ from vulnlake.functions import cvss, text
 from vulnlake.operators.keys import dense_key
 from vulnlake.operators.latest import latest_by
 from vulnlake.operators.sequence import keyed_lag
-from vulnlake.plans import bronze
+from vulnlake.plans import bronze, normalize
 from vulnlake.plans.silver import as_of_literal
 
 UNSCORED = "UNSCORED"
@@ -197,18 +197,22 @@ def risk_scores(records: DataFrame, scores: DataFrame, catalog: DataFrame) -> Da
 # --- products, owners and SLAs ---------------------------------------------------
 
 
-def vulnerable_entries(records: DataFrame) -> DataFrame:
-    """Vendor, product and first fixed version of every vulnerable CPE entry of
-    the kept element, with the advisory's current score and published time."""
+def _vulnerable_matches() -> Column:
+    """The vulnerable CPE entries of a landed element: criteria and first fixed version."""
     configurations = F.col("cve").getField("configurations")
     nodes = text.flattened(configurations, "nodes")
     matches = text.flattened(nodes, "cpeMatch")
     vulnerable = F.filter(matches, lambda m: F.coalesce(m.getField("vulnerable"), F.lit(False)))
-    named = F.transform(
+    return F.transform(
         vulnerable,
         lambda m: F.struct(m.getField("criteria").alias("criteria"), m.getField("versionEndExcluding").alias("fixed_in")),
     )
-    rows = advisories(records, _entries=named)
+
+
+def vulnerable_entries(records: DataFrame) -> DataFrame:
+    """Vendor, product and first fixed version of every vulnerable CPE entry of
+    the kept element, with the advisory's current score and published time."""
+    rows = advisories(records, _entries=_vulnerable_matches())
     exploded = rows.select("cve_id", "published", "base_score", "base_severity", F.inline("_entries"))
     return exploded.select(
         "cve_id",
@@ -247,6 +251,33 @@ def product_owner_mapping(records: DataFrame, owners: DataFrame) -> DataFrame:
     return owned_advisories(records, owners).select("cve_id", "owner_id", "team", "asset_tier", "vendor", "product")
 
 
+def owned_high_scores(records: DataFrame, owners: DataFrame, min_score: float) -> DataFrame:
+    """Landed elements scored ``min_score`` or higher, with each active owner of a product they name.
+
+    Unlike the mapping of advisories, every landed element counts with its own
+    score and products.
+    """
+    metrics = F.col("cve").getField("metrics")
+    scored = normalize.with_id(records).select(
+        F.col("cve").getField("id").alias("cve_id"),
+        "source_file",
+        "landed_at",
+        F.when(cvss.has_entry(metrics), cvss.chosen_entry(metrics).getField("cvssData").getField("baseScore")).alias("base_score"),
+        _vulnerable_matches().alias("_entries"),
+    )
+    named = scored.where(F.col("base_score") >= F.lit(min_score)).select(
+        "cve_id", "source_file", "landed_at", "base_score", F.inline("_entries")
+    )
+    return named.select(
+        "cve_id",
+        "source_file",
+        "landed_at",
+        "base_score",
+        F.lower(text.cpe_field(F.col("criteria"), 4)).alias("vendor"),
+        F.lower(text.cpe_field(F.col("criteria"), 5)).alias("product"),
+    ).join(active_owners(owners).select("owner_id", "team", "vendor", "product"), ["vendor", "product"])
+
+
 def severity_sla_breaches(
     records: DataFrame, owners: DataFrame, sla: DataFrame, as_of: _dt.datetime | None = None
 ) -> DataFrame:

@@ -8,10 +8,11 @@ over many window tasks instead of one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vulnlake.functions import cvss
+from vulnlake.operators import loads
 from vulnlake.operators.latest import latest_by
 from vulnlake.operators.sequence import keyed_lag
 from vulnlake.plans import normalize
@@ -109,6 +110,29 @@ def merge_history(history: DataFrame, stored: DataFrame, records: DataFrame) ->
     return history.join(touched, ["cve_id"], "left_anti").unionByName(renewed), merged
 
 
+def merge_stored_history(spark: SparkSession, records: DataFrame, folder: str) -> DataFrame:
+    """Merge the landings that the history under ``folder`` does not know yet; return it as stored.
+
+    The list of merged landings is written last, so a merge that was stopped is
+    done again, which changes nothing.
+    """
+    paths = {name: f"{folder}/{name}" for name in ("versions", "history", "landings")}
+    landings = ["source_file", "landed_at"]
+    merged = loads.read_current(spark, paths["landings"])
+    new = records if merged is None else records.join(merged, landings, "left_anti")
+    if merged is None or not new.isEmpty():
+        past, stored = (loads.read_current(spark, paths[name]) for name in ("history", "versions"))
+        if past is None or stored is None:
+            stored = versions(new)
+            past = history_from_versions(stored)
+        else:
+            past, stored = merge_history(past, stored, new)
+        loads.write_version(past, paths["history"], count_rows=False)
+        loads.write_version(stored, paths["versions"], count_rows=False)
+        loads.write_version(records.select(landings).distinct(), paths["landings"], count_rows=False)
+    return loads.read_current(spark, paths["history"])
+
+
 def rescored_advisories(history: DataFrame) -> DataFrame:
     """Consecutive history rows whose base score changed."""
     lagged = keyed_lag(

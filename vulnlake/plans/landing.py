@@ -18,6 +18,7 @@ from vulnlake.operators.latest import latest_by
 from vulnlake.plans import normalize
 from vulnlake.plans.silver import as_of_literal
 from vulnlake.session import DEFAULT_AS_OF
+from vulnlake.sources.schemas import CVE_DDL
 
 BOM = "﻿"
 
@@ -210,15 +211,30 @@ def _parsed(documents: DataFrame) -> DataFrame:
     )
 
 
-def parse_landing_documents(documents: DataFrame) -> DataFrame:
-    """One row per advisory element of every parsable document."""
-    elements = (
+def _usable_elements(documents: DataFrame) -> DataFrame:
+    """Elements with an id of every parsable document: their JSON text and, as text, the fields of ``cve``."""
+    return (
         _parsed(documents)
         .where("parses")
         .select("file_name", "modified_at", F.posexplode("doc.vulnerabilities").alias("element_index", "element"))
         .withColumn("cve", _object(F.col("element"), ELEMENT_TEXT_DDL).getField("cve"))
         .where(F.col("cve.id") != "")
     )
+
+
+def document_elements(documents: DataFrame) -> DataFrame:
+    """The usable elements of all documents as landed-element rows."""
+    return _usable_elements(documents).select(
+        F.col("file_name").alias("source_file"),
+        F.col("modified_at").alias("landed_at"),
+        F.col("element_index").alias("position"),
+        F.from_json("element", f"cve {CVE_DDL}").getField("cve").alias("cve"),
+    )
+
+
+def parse_landing_documents(documents: DataFrame) -> DataFrame:
+    """One row per advisory element of every parsable document."""
+    elements = _usable_elements(documents)
     # Wrapped in an object, a list may hold nulls beside its entries.
     listed = F.concat(F.lit('{"all":'), F.col("cve.descriptions"), F.lit("}"))
     descriptions = F.when(

@@ -71,7 +71,7 @@ def landing_log(records: DataFrame) -> DataFrame:
     )
     logged = counts.join(_landings(records), LANDING).withColumn("superseded", F.col("next").isNotNull())
     numbered = dense_key(logged.drop("previous", "next"), [F.col("landed_at").asc(), F.col("source_file").asc()], "load_seq")
-    return numbered.select(F.col("load_seq").cast("bigint").alias("load_seq"), *counts.columns, "superseded")
+    return numbered.select(F.col("load_seq").cast("int").alias("load_seq"), *counts.columns, "superseded")
 
 
 def refetch_differences(records: DataFrame) -> DataFrame:

@@ -112,8 +112,11 @@ def exploit_features(records: DataFrame) -> DataFrame:
     return rows.select("cve_id", *[expr.alias(name) for name, expr in cols.items()])
 
 
-def exploited_classifier(records: DataFrame, catalog: DataFrame, model_dir: str | None = None) -> tuple[DataFrame, float]:
-    """Train on 80% of advisories, score all; return (scores, held-out AUC)."""
+def exploited_classifier(records: DataFrame, catalog: DataFrame, model_dir: str | None = None) -> tuple[DataFrame, float | None]:
+    """Train on 80% of advisories, score all; return (scores, held-out AUC).
+
+    The area is undefined, None, where the held-out advisories carry one label only.
+    """
     features = exploit_features(records)
     labelled = enrichment._flag_in(features, enrichment.catalog_ids(catalog), "_in_catalog").select(
         "*", F.col("_in_catalog").cast("double").alias("label"), in_holdout(F.col("cve_id")).alias("in_holdout")
@@ -135,11 +138,13 @@ def exploited_classifier(records: DataFrame, catalog: DataFrame, model_dir: str
         "label",
         "rawPrediction",
     )
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored.where("in_holdout"))
+    held_out = scored.where("in_holdout")
+    both_labels = held_out.select("label").distinct().count() == 2
+    auc = float(BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(held_out)) if both_labels else None
     if model_dir:
-        _write_report(labelled.sparkSession, os.path.join(model_dir, "exploited_classifier"), {"holdout_auc": float(auc), "features": names})
+        _write_report(labelled.sparkSession, os.path.join(model_dir, "exploited_classifier"), {"holdout_auc": "undefined" if auc is None else auc, "features": names})
     labelled.unpersist()
-    return scored.select("cve_id", "exploit_probability", "in_holdout"), float(auc)
+    return scored.select("cve_id", "exploit_probability", "in_holdout"), auc
 
 
 def severity_text_examples(records: DataFrame) -> DataFrame:

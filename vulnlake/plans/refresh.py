@@ -1,8 +1,9 @@
 """Scheduled runs that write the layer tables, and gold extracts.
 
-``load_landings`` applies one or more landings to stored bronze tables
-(upsert advisories, replace score and reference rows of the landed files,
-keep quarantined elements). ``end_to_end_refresh`` runs every layer in
+``load_landings`` writes one or more landings to the stored bronze tables, each
+landing as a partition of its own; ``bronze_tables`` reads what they amount to
+(the newest copy of each advisory, the score and reference rows of each file's
+newest landing). ``end_to_end_refresh`` runs every layer in
 dependency order, each table written as a new snapshot version read back by
 the next step; a per-run marker per finished table lets a stopped run
 resume without redoing or duplicating work, and makes a rerun with the same
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vulnlake.functions.batches import batch_date
 from vulnlake.operators import loads
-from vulnlake.operators.keys import id_run
+from vulnlake.operators.latest import latest_by
 from vulnlake.plans import bronze, normalize, silver, star, summary
 from vulnlake.session import DEFAULT_AS_OF
 from vulnlake.sources import catalog
@@ -64,62 +65,44 @@ def table_path(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
+# Partition column of the bronze tables: the landing (file name and time) that a row came with.
+LANDING = "landing"
+
+
+def landing_name(landed_at: str) -> Column:
+    return F.concat_ws("@", "source_file", F.col(landed_at).cast("string"))
+
+
 def _bronze_rows(landed: DataFrame) -> dict[str, DataFrame]:
     """The rows that landed elements give each bronze table, as stored."""
     return {
         "bronze_cve": normalize.normalize_cve_rows(landed, distinct=False).select(*BRONZE_CVE_STORED),
         "bronze_cvss": normalize.normalize_cvss_rows(landed).select(*BRONZE_CVSS_STORED),
         "bronze_references": normalize.normalize_reference_rows(landed).select(*BRONZE_REFERENCE_STORED),
+        "bronze_cve_quarantine": normalize.cve_quarantine(landed),
     }
 
 
-def load_landings(
-    spark: SparkSession, warehouse: str, landed: DataFrame, landings: DataFrame | None = None
-) -> dict[str, int]:
-    """Apply the landings in ``landed`` (landed-element rows) to bronze.
-
-    Advisories are upserted by id in landing order; score and reference rows
-    of each landed file are replaced by its newest landing's rows; elements
-    with unreadable timestamps are kept in a quarantine table. ``landings``
-    lists (source_file, landed_at) of the batch's landings including those
-    without elements (an empty landing still clears its file's rows); by
-    default it is taken from ``landed``. Applied landings are logged, so a
-    landing older than one already applied to its file changes nothing and
-    reapplying a landing leaves every table unchanged. Only the buckets of the
-    landed advisories and files are read and written. Returns the number of
-    rows in each bronze table.
-    """
-    if landings is None:
-        landings = landed.select("source_file", "landed_at")
-    files = landings.select("source_file", F.col("landed_at").alias("ingested_at")).distinct()
-    by_file = loads.bucket_of("source_file")
-    of_files = loads.touched_buckets(files, by_file)
-    applied = loads.read_current(spark, table_path(warehouse, "bronze_landings"), files.schema, of_files)
-
-    def merge(name: str, rows: DataFrame, bucket: Column, touched: list[int], merged) -> None:
-        path = table_path(warehouse, name)
-        current = loads.read_current(spark, path, rows.schema, touched)
-        loads.write_buckets(merged(current, rows).select(*rows.columns), path, bucket, touched)
-
-    rows = _bronze_rows(landed)
-    by_id = loads.bucket_of(id_run("cve_id"))
-    of_ids = loads.touched_buckets(rows["bronze_cve"], by_id) or [0]
-    newest = lambda current, new: loads.upsert(current, new, ["cve_id"], bronze.upsert_order())
-    merge("bronze_cve", rows["bronze_cve"], by_id, of_ids, newest)
-    for name in ("bronze_cvss", "bronze_references"):
-        merge(name, rows[name], by_file, of_files, lambda current, new: loads.replace_file_rows(current, new, files, applied=applied))
-
-    element = ["source_file", "ingested_at", "position"]
-    added = lambda current, rows: (rows if current is None else current.unionByName(rows)).dropDuplicates(element)
-    merge("bronze_cve_quarantine", normalize.cve_quarantine(landed), by_file, of_files, added)
+def load_landings(spark: SparkSession, warehouse: str, landed: DataFrame, landings: DataFrame | None = None) -> None:
+    """Load the landings in ``landed`` (landed-element rows) into bronze.
 
-    logged = lambda current, rows: (rows if current is None else current.unionByName(rows)).distinct()
-    merge("bronze_landings", files, by_file, of_files, logged)
-    return {name: table.count() for name, table in bronze_tables(spark, warehouse).items()}
+    ``landings`` lists (source_file, landed_at) of the landings including those
+    without elements; by default it is taken from ``landed``. Every landing
+    also leaves a row without an id in each table. It makes an empty
+    landing known, which clears its file's rows, and replaces what an earlier
+    load of the same landing wrote. Landings may come in any order and more
+    than once.
+    """
+    landed = landed.persist()
+    arrived = (landed if landings is None else landings).select("source_file", F.col("landed_at").alias("ingested_at")).distinct()
+    for name, rows in _bronze_rows(landed).items():
+        marked = rows.unionByName(arrived, allowMissingColumns=True).withColumn(LANDING, landing_name("ingested_at"))
+        loads.write_partitions(marked, table_path(warehouse, name), LANDING)
+    landed.unpersist()
 
 
 def load_latest_file(spark: SparkSession, warehouse: str, records: DataFrame) -> dict[str, int]:
-    """The feed's bronze entry point: apply only the newest landing.
+    """The feed's bronze entry point: load only the newest landing.
 
     Returns the three bronze table sizes after the load plus the batch's
     advisory count (distinct ids of the landing) and the bronze total.
@@ -128,25 +111,31 @@ def load_latest_file(spark: SparkSession, warehouse: str, records: DataFrame) ->
         F.col("_l").getField("landed_at").alias("landed_at"), F.col("_l").getField("source_file").alias("source_file")
     )
     landed = records.join(F.broadcast(newest), ["landed_at", "source_file"], "left_semi")
-    counts = load_landings(spark, warehouse, landed)
+    load_landings(spark, warehouse, landed)
+    counts = {name: table.count() for name, table in bronze_tables(spark, warehouse).items() if name in BRONZE_PUBLISHED}
     batch = normalize.normalize_cve_rows(landed, distinct=False).select("cve_id").distinct().count()
-    counts["batch_cves"] = batch
-    counts["bronze_total"] = counts["bronze_cve"]
-    return counts
+    return {**counts, "batch_cves": batch, "bronze_total": counts["bronze_cve"]}
+
+
+BRONZE_PUBLISHED = {
+    "bronze_cve": bronze.BRONZE_CVE_COLUMNS,
+    "bronze_cvss": bronze.BRONZE_CVSS_COLUMNS,
+    "bronze_references": bronze.BRONZE_REFERENCE_COLUMNS,
+}
 
 
 def bronze_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    """Current bronze tables with their published columns."""
-    published = {
-        "bronze_cve": bronze.BRONZE_CVE_COLUMNS,
-        "bronze_cvss": bronze.BRONZE_CVSS_COLUMNS,
-        "bronze_references": bronze.BRONZE_REFERENCE_COLUMNS,
-    }
-    stored = _bronze_rows(spark.createDataFrame([], LANDED_ELEMENT_DDL))
-    return {
-        name: loads.read_current(spark, table_path(warehouse, name), stored[name].schema).select(*columns)
-        for name, columns in published.items()
+    """The bronze tables as all loaded landings leave them, and the quarantine."""
+    rows = {
+        name: spark.read.schema(empty.schema.add(LANDING, "string")).parquet(table_path(warehouse, name))
+        for name, empty in _bronze_rows(spark.createDataFrame([], LANDED_ELEMENT_DDL)).items()
     }
+    known = {name: table.where("cve_id is not null") for name, table in rows.items()}
+    found = {"bronze_cve": latest_by(known["bronze_cve"], ["cve_id"], bronze.upsert_order(), bronze.BRONZE_CVE_COLUMNS[1:])}
+    for name in ("bronze_cvss", "bronze_references"):
+        newest = rows[name].groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at"))
+        found[name] = known[name].join(newest, ["source_file", "ingested_at"], "left_semi").select(*BRONZE_PUBLISHED[name])
+    return {**found, "bronze_cve_quarantine": known["bronze_cve_quarantine"].drop(LANDING)}
 
 
 class _RunLog:

@@ -1,8 +1,8 @@
 """Bounded-memory estimates and reproducible samples.
 
-* distinct advisories per tag and per vendor use HyperLogLog++ sketches
-  (``approx_count_distinct``), merged across tasks; each sketch has a fixed
-  size whatever the number of advisories;
+* distinct advisories per tag use HyperLogLog sketches, merged across tasks;
+  each has a bounded size whatever the number of advisories, and small counts
+  are kept as single hashes, so they come out exact;
 * score quantiles use Spark's mergeable quantile summaries
   (``percentile_approx``) with 10,000 accuracy, i.e. rank error 1e-4,
   returning values that occur in the data;
@@ -18,16 +18,15 @@ from pyspark.sql import functions as F
 
 from vulnlake.plans import enrichment, marts
 
-# Relative standard deviation of the HyperLogLog++ sketches; about 1% keeps
-# estimates well inside a 5% error budget.
-SKETCH_RSD = 0.01
+# Logarithm of the number of buckets of a sketch; 16 gives a standard error of about 0.4%.
+SKETCH_BUCKETS_LOG = 16
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_advisories_per_tag(bronze_refs: DataFrame) -> DataFrame:
     tagged = marts.reference_tags(bronze_refs)
     return tagged.groupBy("tag").agg(
-        F.approx_count_distinct("cve_id", rsd=SKETCH_RSD).cast("double").alias("approx_advisories")
+        F.hll_sketch_estimate(F.hll_sketch_agg("cve_id", SKETCH_BUCKETS_LOG)).cast("double").alias("approx_advisories")
     )
 
 
@@ -48,7 +47,7 @@ def approx_top_vendors(records: DataFrame, min_share: float = 0.01) -> DataFrame
     """Vendors named by at least ``min_share`` of advisories (estimated)."""
     products = enrichment.vulnerable_products(records).select("cve_id", "vendor").where(F.col("vendor").isNotNull())
     per_vendor = products.groupBy("vendor").agg(
-        F.approx_count_distinct("cve_id", rsd=SKETCH_RSD).cast("double").alias("approx_advisories")
+        F.hll_sketch_estimate(F.hll_sketch_agg("cve_id", SKETCH_BUCKETS_LOG)).cast("double").alias("approx_advisories")
     )
     total = enrichment.advisories(records).agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
     scalar_join = per_vendor.withColumn("_one", F.lit(1)).join(F.broadcast(total), ["_one"], "inner")

@@ -62,9 +62,15 @@ def reset_layers(spark: SparkSession, layers: Sequence[str]) -> None:
 
 
 def conform(df: DataFrame, layer: str, table: str) -> DataFrame:
-    """Select and cast a frame to the declared columns of a stored table."""
-    spark = df.sparkSession
-    target = spark.createDataFrame([], TABLE_SCHEMAS[(layer, table)]).schema
+    """Select and cast a frame to the declared columns of a stored table.
+
+    Fails for a missing column and for a type that Spark would not store as the
+    declared one.
+    """
+    target = df.sparkSession.createDataFrame([], TABLE_SCHEMAS[(layer, table)]).schema
+    missing = [name for name in target.names if name not in df.columns]
+    if missing:
+        raise ValueError(f"{layer}.{table} lacks the columns {', '.join(missing)}")
     return df.to(target)
 
 

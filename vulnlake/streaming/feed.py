@@ -5,25 +5,24 @@ Parquet files (one or more landings per file), raw fetch responses (one
 JSON document per file) and exploit-score snapshots. Every query keeps a
 checkpoint, so a restart resumes after the last committed micro-batch.
 
-Sinks are bucketed, versioned tables (``vulnlake.operators.loads``) written
-from ``foreachBatch``. Each micro-batch merge is idempotent (upsert by an
-ordering, replace rows of a file, replace changed keys), so when a restart
-replays the last micro-batch the tables end up the same: nothing is lost or
-counted twice. Per-key state across micro-batches lives in Spark's state
-store (streaming aggregations), not in driver memory.
+Sinks are partitioned tables written from ``foreachBatch``. A micro-batch writes
+partitions of its own, named after the landings it brought or after itself, so
+when a restart replays the last micro-batch the tables end up the same: nothing
+is lost or counted twice. Per-key state across micro-batches lives in Spark's
+state store (streaming aggregations), not in driver memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vulnlake.operators import loads
-from vulnlake.operators.keys import id_run
-from vulnlake.plans import bronze, landing, normalize, refresh
+from vulnlake.operators.latest import latest_by
+from vulnlake.plans import bronze, enrichment, landing, normalize, refresh
 from vulnlake.session import prepare
 from vulnlake.sources.schemas import LANDED_ELEMENT_DDL
 
@@ -66,28 +65,34 @@ def _run(writer, checkpoint: str, available_now: bool, state_partitions: int | N
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
-def _replace_key(table: str, key: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch sink: rows of the batch replace stored rows of their key
-    (a null key matches a null key). Only the buckets of these keys are rewritten."""
-    bucket = loads.bucket_of(id_run(key))
+def _log_changes(table: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: the rows that a micro-batch changed, as one partition."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        touched = loads.touched_buckets(batch, bucket) or [0]
-        current = loads.read_current(spark, table, batch.schema, touched)
-        if current is None:
-            merged = batch
-        else:
-            stored, incoming = current.alias("stored"), batch.select(key).alias("incoming")
-            same = F.col(f"stored.{key}").eqNullSafe(F.col(f"incoming.{key}"))
-            merged = stored.join(incoming, same, "left_anti").unionByName(batch)
-        loads.write_buckets(merged, table, bucket, touched)
-        batch.unpersist()
+        loads.write_partitions(batch.withColumn("micro_batch", F.lit(batch_id).cast("bigint")), table, "micro_batch")
 
     return sink
 
 
+def _log_new(table: str, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch sink: like ``_log_changes``, without the rows that an earlier micro-batch has already written."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        schema = f"{', '.join(f'`{name}` {kind}' for name, kind in batch.dtypes)}, micro_batch bigint"
+        known = loads.read_table(batch.sparkSession, table, schema)
+        if known is not None:
+            batch = batch.join(known.where(F.col("micro_batch") < batch_id).select(key), list(key), "left_anti")
+        _log_changes(table)(batch, batch_id)
+
+    return sink
+
+
+def current_rows(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
+    """The last written row of every key of a table of changes."""
+    changes = spark.read.parquet(table)
+    return latest_by(changes, key, [F.col("micro_batch")], [c for c in changes.columns if c not in (*key, "micro_batch")])
+
+
 # --- landings into bronze ---------------------------------------------------------
 
 
@@ -101,11 +106,9 @@ def ingest_landings(
 ) -> StreamingQuery:
     """Normalise and upsert each arriving landing into the bronze tables.
 
-    Each micro-batch runs the same merge as a batch load: advisories upserted
-    by id in landing order, score and reference rows of the landed files
-    replaced, invalid-timestamp elements quarantined. The merges are
-    order-based, so several landings may share one micro-batch, and each
-    micro-batch rewrites only the buckets of its advisories and files.
+    Each micro-batch runs the same load as a batch job: every landing becomes a
+    partition, so several landings may share a micro-batch and each
+    micro-batch writes only what it brought.
     """
     stream = landed_element_stream(spark, landing_dir, files_per_batch)
 
@@ -132,14 +135,14 @@ def latest_state(
 ) -> StreamingQuery:
     """Keep each advisory's newest version (greatest last_modified, then
     landing time, file name, position) in the state store; changed advisories
-    are written through to ``table`` after each micro-batch."""
+    are written to ``table`` after each micro-batch."""
     rows = normalize.normalize_cve_rows(landed_element_stream(spark, landing_dir), distinct=False)
     order = F.struct("last_modified", "ingested_at", "source_file", "position")
     payload = F.struct("published", "last_modified", "description", "source_file", "ingested_at")
     newest = rows.groupBy("cve_id").agg(F.max_by(payload, order).alias("_v")).select(
         "cve_id", *[F.col("_v").getField(c).alias(c) for c in bronze.BRONZE_CVE_COLUMNS[1:]]
     )
-    writer = newest.writeStream.outputMode("update").foreachBatch(_replace_key(table, "cve_id"))
+    writer = newest.writeStream.outputMode("update").foreachBatch(_log_changes(table))
     return _run(writer, checkpoint, available_now, state_partitions)
 
 
@@ -147,21 +150,27 @@ def latest_state(
 
 
 def severity_counts(
-    spark: SparkSession,
-    landing_dir: str,
-    table: str,
-    checkpoint: str,
-    available_now: bool = True,
-    state_partitions: int | None = None,
+    spark: SparkSession, landing_dir: str, table: str, checkpoint: str, available_now: bool = True, files_per_batch: int = 8
 ) -> StreamingQuery:
-    """Running count of score rows per stored severity label.
+    """Count score rows per landing and stored severity label.
 
-    Every landing counts, however late; an exact repeat counts once.
+    A landing arrives whole, in one file. Its counts are one partition, so every
+    landing counts once, however late or often it comes, and nothing is kept
+    between micro-batches.
     """
-    rows = normalize.normalize_cvss_rows(_without_repeats(landed_element_stream(spark, landing_dir)), distinct=False)
-    counts = rows.groupBy("base_severity").agg(F.count(F.lit(1)).cast("bigint").alias("score_rows"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_replace_key(table, "base_severity"))
-    return _run(writer, checkpoint, available_now, state_partitions)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = normalize.normalize_cvss_rows(batch).withColumn(refresh.LANDING, refresh.landing_name("ingested_at"))
+        counts = rows.groupBy(refresh.LANDING, "base_severity").agg(F.count(F.lit(1)).alias("score_rows"))
+        loads.write_partitions(counts, table, refresh.LANDING)
+
+    stream = landed_element_stream(spark, landing_dir, files_per_batch)
+    return _run(stream.writeStream.foreachBatch(per_batch), checkpoint, available_now)
+
+
+def running_severity_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Score rows per severity label over all landings counted so far."""
+    return spark.read.parquet(table).groupBy("base_severity").agg(F.sum("score_rows").alias("score_rows"))
 
 
 # --- late elements ----------------------------------------------------------------------
@@ -197,34 +206,30 @@ def document_stream(spark: SparkSession, document_dir: str, files_per_batch: int
 
 
 def ingest_documents(documents: DataFrame, warehouse: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Parse arriving documents, quarantine invalid ones, upsert advisories.
+    """Parse arriving documents, store their advisories, quarantine invalid ones.
 
     ``documents`` is a stream of file_name, modified_at and body, such as
-    ``document_stream`` gives. Advisories are upserted by id: a later file
-    (modification time, then name) overwrites; inside a file the greatest
-    last_modified (null lowest), then greatest element index wins.
+    ``document_stream`` gives. Of an advisory's rows, ``document_advisories`` takes
+    that of the latest file (modification time, then name); inside a file the
+    greatest last_modified (null lowest), then the greatest element index.
     """
-    advisories_table = f"{warehouse.rstrip('/')}/document_advisories"
-    quarantine_table = f"{warehouse.rstrip('/')}/document_quarantine"
-    by_id, by_file = loads.bucket_of(id_run("cve_id")), loads.bucket_of("file_name")
-    order = [F.col("modified_at"), F.col("file_name"), F.col("last_modified"), F.col("element_index")]
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = landing.parse_landing_documents(batch)
-        touched = loads.touched_buckets(rows, by_id) or [0]
-        current = loads.read_current(session, advisories_table, rows.schema, touched)
-        loads.write_buckets(loads.upsert(current, rows, ["cve_id"], order), advisories_table, by_id, touched)
-        bad = landing.document_quarantine(batch)
-        touched = loads.touched_buckets(bad, by_file) or [0]
-        stored = loads.read_current(session, quarantine_table, bad.schema, touched)
-        if stored is not None:
-            bad = stored.unionByName(bad)
-        loads.write_buckets(bad.dropDuplicates(["file_name", "modified_at"]), quarantine_table, by_file, touched)
+        batch = batch.persist()
+        for name, rows in {"document_advisories": landing.parse_landing_documents, "document_quarantine": landing.document_quarantine}.items():
+            _log_changes(refresh.table_path(warehouse, name))(rows(batch), batch_id)
+        batch.unpersist()
 
     return _run(documents.writeStream.foreachBatch(per_batch), checkpoint, available_now)
 
 
+def document_advisories(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The advisories of all documents taken in so far, one row each."""
+    rows = spark.read.parquet(refresh.table_path(warehouse, "document_advisories"))
+    order = [F.col("modified_at"), F.col("file_name"), F.col("last_modified"), F.col("element_index")]
+    return latest_by(rows, ["cve_id"], order, ["published", "last_modified", "description", "file_name"])
+
+
 # --- exploit alerts -------------------------------------------------------------------------
 
 
@@ -257,6 +262,39 @@ def exploit_alerts(
         flagged = batch.join(ids, ["cve_id"], "left").withColumn(
             "in_catalog", F.coalesce(F.col("in_catalog"), F.lit(False))
         )
-        _replace_key(table, "cve_id")(flagged, batch_id)
+        _log_changes(table)(flagged, batch_id)
 
     return _run(alerts.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint, available_now, state_partitions)
+
+
+def team_alerts(
+    spark: SparkSession,
+    landing_dir: str,
+    owners: DataFrame,
+    table: str,
+    checkpoint: str,
+    min_score: float = 7.0,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Alert an owning team once, when an advisory first affects one of its products.
+
+    The state store keeps, for each advisory and owner, the first landing (landing
+    time, then file name) with an element scored ``min_score`` or higher that names
+    the owner's product, and the greatest such score in that landing. Later
+    copies, rescored or rejected, cannot change it, so ``table`` gets one row per
+    alert. Only a landing that arrives after later ones replaces an alert, by
+    the one that should have come first.
+    """
+    owned = enrichment.owned_high_scores(landed_element_stream(spark, landing_dir), owners, min_score)
+    first = F.min(F.struct("landed_at", "source_file", (-F.col("base_score")).alias("less"), "team")).alias("_f")
+    alerts = owned.groupBy("cve_id", "owner_id").agg(first).select(
+        "cve_id",
+        "owner_id",
+        "_f.team",
+        (-F.col("_f.less")).alias("base_score"),
+        "_f.source_file",
+        F.col("_f.landed_at").alias("alerted_at"),
+    )
+    writer = alerts.writeStream.outputMode("update").foreachBatch(_log_new(table, ["cve_id", "owner_id", "source_file", "alerted_at"]))
+    return _run(writer, checkpoint, available_now, state_partitions)
