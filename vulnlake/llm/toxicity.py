@@ -22,15 +22,22 @@ BUCKETS = 1 << 18
 MAX_POSITIVE = 10_000
 MAX_UNLABELLED = 20_000
 DAMPING = 0.2
+# Toxic examples that must hold a feature for it to get a weight.
+MIN_EXAMPLES = 5
+STEM_LETTERS = 4
 
-# Inflected forms of a word share its first letters.
-_STEM = re.compile(r"\b\w{1,4}")
+_WORD = re.compile(r"\w+")
 
 
 def word_buckets(text: str | None) -> np.ndarray:
-    """Hash buckets of the distinct word beginnings of a text, in lower case."""
-    stems = set(_STEM.findall((text or "").lower()))
-    return np.unique(np.fromiter((crc32(w.encode()) % BUCKETS for w in stems), np.int32, len(stems)))
+    """Hash buckets of the distinct words of a text, in lower case, and of their stems.
+
+    The stem, a word's first letters, lets inflected forms share some weight; the
+    whole word tells apart what only begins alike.
+    """
+    words = set(_WORD.findall((text or "").lower()))
+    features = words | {"^" + word[:STEM_LETTERS] for word in words}
+    return np.unique(np.fromiter((crc32(w.encode()) % BUCKETS for w in features), np.int32, len(features)))
 
 
 class Rows:
@@ -64,12 +71,14 @@ def train(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk, by damped Adam on all rows.
 
-    The damping keeps words that few rows share from moving as fast as telling
+    Features of fewer than ``MIN_EXAMPLES`` toxic examples keep the weight zero, as
+    most are words that stand there by chance. The damping keeps words that few rows share from moving as fast as telling
     ones. The loss is logistic. Where the unlabelled texts' clean risk falls below
     zero, the step goes back up that part alone, which stops the model from
     learning the unlabelled rows by heart.
     """
-    p, u = Rows(positive), Rows(unlabelled)
+    known = np.bincount(Rows(positive).buckets, minlength=BUCKETS) >= MIN_EXAMPLES
+    p, u = (Rows([row[known[row]] for row in rows]) for rows in (positive, unlabelled))
     value = np.append(np.zeros(BUCKETS), -2.0)
     first, second = np.zeros_like(value), np.zeros_like(value)
     if not positive or not unlabelled:
@@ -118,20 +127,23 @@ def _sample(docs: DataFrame, ids: DataFrame, limit: int) -> list[np.ndarray]:
     return [np.frombuffer(r["words"], np.int32) for r in sorted(rows.collect(), key=lambda r: (r["doc_id"], r["words"]))]
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def toxicity_scores(
+    docs: DataFrame, labels: DataFrame, max_positive: int = MAX_POSITIVE, max_unlabelled: int = MAX_UNLABELLED
+) -> DataFrame:
     """One row per document: doc_id, held_out, score (0 to 1), predicted (0 or 1).
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0, 1 or null).
     The class prior is the toxic share of the labelled rows outside the held
-    out fifth. Texts without words score as the average clean text. Without
+    out fifth. The model is fitted on at most ``max_positive`` toxic and
+    ``max_unlabelled`` other texts. Texts without words score as the average clean text. Without
     toxic examples every text scores low. Other columns are ignored; repeated
     rows are scored one by one.
     """
     docs = docs.select("doc_id", "text")
     known = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     prior = known.agg(F.avg("toxic").alias("prior")).first()["prior"] or 0.0
-    positive = _sample(docs, known.where("toxic = 1").select("doc_id"), MAX_POSITIVE)
-    unlabelled = _sample(docs, docs.where(~held_out(F.col("doc_id"))).select("doc_id"), MAX_UNLABELLED)
+    positive = _sample(docs, known.where("toxic = 1").select("doc_id"), max_positive)
+    unlabelled = _sample(docs, docs.where(~held_out(F.col("doc_id"))).select("doc_id"), max_unlabelled)
     weights, bias = train(positive, unlabelled, prior)
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), scorer(weights, bias, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
