@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import base64
 import os
-import unicodedata
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,13 +23,13 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from vulnlake.llm.text_batches import map_text_slices
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
-# The code points of the Unicode property White_Space.
-WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+# How the library that merges the pieces names the classes; all other characters are OTHER.
+CLASS_PATTERNS = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
 # What may follow an apostrophe as a piece of its own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 MAX_CACHED_PIECES = 500_000
@@ -41,10 +40,19 @@ ROWS_DECODED = 500
 
 @cache
 def classes() -> np.ndarray:
-    """The class of every code point."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.array([kinds.get(unicodedata.category(chr(i))[0], OTHER) for i in range(0x110000)], np.uint8)
-    table[[ord(c) for c in WHITE_SPACE]] = SPACE
+    """The class of every code point, by the character tables of the library itself.
+
+    Text outside a pattern's matches gets no tokens, so encoding all characters
+    by the pattern of one class and single bytes lists the members of the class.
+    """
+    points = np.array([*range(0xD800), *range(0xE000, 0x110000)], "<u4")
+    characters = points.tobytes().decode("utf-32-le")
+    single_bytes = {bytes([i]): i for i in range(256)}
+    table = np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in CLASS_PATTERNS.items():
+        members = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        found = members.encode_to_numpy(characters).astype(np.uint8).tobytes().decode()
+        table[np.frombuffer(found.encode("utf-32-le"), "<u4")] = kind
     return table
 
 
@@ -155,6 +163,21 @@ def with_tokens(docs: DataFrame, text: str = "text", ranks_path: str | None = No
     return map_text_slices(docs, text, encode, schema, SLICE_CHARS)
 
 
+def with_token_counts(docs: DataFrame, text: str = "text", ranks_path: str | None = None) -> DataFrame:
+    """``docs`` with a column ``n_tokens``, in place of any of that name and of the texts."""
+    lines = read_file(ranks_path or default_ranks())
+    docs = docs.drop("n_tokens")
+    kept = [c for c in docs.columns if c != text]
+
+    def count(part: pa.RecordBatch) -> pa.RecordBatch:
+        _, stops = _encoder(lines).encode([t or "" for t in part.column(text).to_pylist()])
+        counts = pa.array(np.diff(stops, prepend=0), pa.int64())
+        return pa.RecordBatch.from_arrays([*part.select(kept).columns, counts], names=[*kept, "n_tokens"])
+
+    schema = StructType([*docs.select(kept).schema.fields, StructField("n_tokens", LongType())])
+    return map_text_slices(docs, text, count, schema, SLICE_CHARS)
+
+
 def with_decoded(rows: DataFrame, ids: str = "ids", ranks_path: str | None = None) -> DataFrame:
     """``rows`` with a binary column ``decoded``: the bytes that the array of ids stands for."""
     lines = read_file(ranks_path or default_ranks())
