@@ -45,13 +45,17 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Place of every document, in UTF-8 bytes, in training sequences of varied text."""
+    """Place of every document, in tokens, in training sequences of varied text."""
     return pack_texts(documents(spark, root))
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Pack documents by the UTF-8 length of their text; equal texts form a cluster."""
-    return packing.pack_documents(docs, F.octet_length("text"), F.col("source"), F.xxhash64("text"))
+    """Pack documents by their number of byte-level BPE tokens; equal texts form a cluster."""
+    texts = docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), "text")
+    counted = byte_bpe.with_token_counts(texts)
+    return packing.pack_documents(
+        counted, F.col("n_tokens"), F.col("source"), F.col("cluster"), n_docs=docs.count()
+    )
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
