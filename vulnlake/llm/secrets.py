@@ -12,6 +12,7 @@ DataFrame expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,38 +46,56 @@ PRIOR_SHARE = 0.2
 # Share of the prior for a character that follows itself, as in separator lines.
 REPEAT_SHARE = 0.2
 REDACTED = "[secret]"
+BLOCK_CHARS = 2048
 
 _NO_SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
+def _given(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array under an associative ``combine``.
+
+    Each step combines every element with the one twice as far back as in the
+    step before, so n elements take about n * log2(n) operations.
+    """
+    steps = F.sequence(F.lit(0), F.char_length(F.bin(F.size(values))))
+
+    def step(done: Column, doubling: Column) -> Column:
+        back = F.call_function("shiftleft", F.lit(1), doubling)
+        return F.transform(done, lambda x, i: F.when(i >= back, combine(F.get(done, i - back), x)).otherwise(x))
+
+    return F.aggregate(steps, values, step)
+
+
 def pattern_spans(text: Column, kind: str, pattern: str, group: int, min_chars: int) -> Column:
     """Spans of non-overlapping matches, leftmost first, whose value is long enough.
 
-    The text between the matches gives their positions: a match starts after
-    all earlier matches and all pieces up to its own.
+    The text between the matches gives their positions: a match ends after all
+    matches and all pieces between them up to its own.
     """
     found = F.arrays_zip(
-        F.split(text, pattern, -1).alias("gap"),
+        F.transform(F.split(text, pattern, -1), F.char_length).alias("gap"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
 
-    def add(state: Column, x: Column) -> Column:
-        start = state["at"] + F.char_length(x["gap"])
-        end = start + F.char_length(x["hit"])
-        span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), x["value"].alias("value")
-        )
-        fits = F.char_length(x["value"]) >= min_chars
-        return F.struct(
-            end.alias("at"), F.when(fits, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans")
+    def located(hits: Column) -> Column:
+        ends = _running(F.transform(hits, lambda x: x["gap"] + F.char_length(x["hit"])), lambda a, b: a + b)
+        span = lambda x, end: F.struct(
+            (end - F.char_length(x["hit"])).alias("start"),
+            F.lit(KINDS.index(kind)).alias("kind"),
+            end.alias("end"),
+            x["value"].alias("value"),
         )
+        return F.filter(F.zip_with(hits, ends, span), lambda s: F.char_length(s["value"]) >= min_chars)
 
-    none = F.array().cast(_NO_SPANS)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
     # After the last match there is a gap without a hit.
-    spans = F.aggregate(F.filter(found, lambda x: x["hit"].isNotNull()), start, add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    spans = _given(F.filter(found, lambda x: x["hit"].isNotNull()), located)
+    return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_NO_SPANS))
 
 
 def base_spans(text: Column) -> Column:
@@ -143,22 +162,40 @@ def _transitions(counts: list[list[float]]) -> list[float]:
 def mean_ratio(token: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio per character pair of a token over ``ALPHABET``."""
     table = F.split(F.lit(",".join(f"{x:.6f}" for x in ratios)), ",").cast("array<double>")
-    code = lambda i: F.instr(F.lit(ALPHABET), F.substring(token, i, F.lit(1)))
-    total = F.aggregate(
-        F.sequence(F.lit(1), F.char_length(token) - 1),
-        F.lit(0.0),
-        lambda sum_, i: sum_ + F.element_at(table, (code(i) - 1) * len(ALPHABET) + code(i + 1)),
+    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+
+    def add(state: Column, code: Column) -> Column:
+        ratio = F.element_at(table, (state["last"] - 1) * len(ALPHABET) + code)
+        total = state["total"] + F.when(state["last"] > 0, ratio).otherwise(0.0)
+        return F.struct(code.alias("last"), total.alias("total"))
+
+    start = F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("total"))
+    return F.aggregate(codes, start, add, lambda s: s["total"]) / (F.char_length(token) - 1)
+
+
+def _count_below(values: Column, limit: Column) -> Column:
+    """How many elements of a sorted array are below ``limit``, by halving steps."""
+    halves = F.transform(
+        F.sequence(F.char_length(F.bin(F.size(values))), F.lit(0)), lambda i: F.call_function("shiftleft", F.lit(1), i)
+    )
+    return F.aggregate(
+        halves, F.lit(0), lambda n, step: n + F.when(F.get(values, n + step - 1) < limit, step).otherwise(0)
     )
-    return total / (F.char_length(token) - 1)
 
 
 def random_spans(text: Column, base: Column, ratios: list[float]) -> Column:
     """Spans of random-looking tokens that touch no span in ``base``."""
-    return F.filter(
-        pattern_spans(text, "random", TOKEN, 0, 0),
-        lambda t: ~F.exists(base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-        & (mean_ratio(t["value"], ratios) > MIN_RATIO),
-    )
+    sorted_ends = lambda part: F.array_sort(F.transform(base, lambda b: b[part]))
+
+    def apart(bounds: Column) -> Column:
+        # A base span touches a token if it starts before the token's end and does not end by its start.
+        touching = lambda t: _count_below(bounds["starts"], t["end"]) - _count_below(bounds["ends"], t["start"] + 1)
+        return F.filter(
+            pattern_spans(text, "random", TOKEN, 0, 0),
+            lambda t: F.when(F.size(base) == 0, True).otherwise(touching(t) == 0) & (mean_ratio(t["value"], ratios) > MIN_RATIO),
+        )
+
+    return _given(F.struct(sorted_ends("start").alias("starts"), sorted_ends("end").alias("ends")), apart)
 
 
 def with_secrets(docs: DataFrame, ratios: list[float], text: str = "text", result: str = "secrets") -> DataFrame:
@@ -166,8 +203,8 @@ def with_secrets(docs: DataFrame, ratios: list[float], text: str = "text", resul
 
     A span has start and end (code points, end exclusive), value, and kind as
     an index into ``KINDS``. The first array holds the patterns' spans, the
-    second all of them, both by start. Null and empty texts have none. All
-    rows and other columns stay.
+    second all of them, both by start; they replace columns of these names.
+    Null and empty texts have none. All rows and other columns stay.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     based = docs.withColumn(f"{result}_base", base_spans(body))
@@ -175,20 +212,40 @@ def with_secrets(docs: DataFrame, ratios: list[float], text: str = "text", resul
     return based.withColumn(result, F.array_sort(F.concat(base, random_spans(body, base, ratios))))
 
 
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to before ``end`` of a text cut into blocks."""
+    first = lambda i: i * BLOCK_CHARS
+    part = lambda i: F.substring(
+        F.get(blocks, i), F.greatest(start - first(i), F.lit(0)) + 1, F.least(end - first(i), F.lit(BLOCK_CHARS)) - F.greatest(start - first(i), F.lit(0))
+    )
+    numbers = F.sequence((start / BLOCK_CHARS).cast("int"), ((end - 1) / BLOCK_CHARS).cast("int"))
+    return F.when(start < end, F.array_join(F.transform(numbers, part), "")).otherwise("")
+
+
 def redact(text: Column, spans: Column, mark: str = REDACTED) -> Column:
-    """The text with each stretch of touching spans replaced by ``mark``."""
-
-    def add(state: Column, x: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, x["start"] - state["at"])
-        new = x["start"] >= state["at"]
-        return F.struct(
-            F.when(new, F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"),
-            F.greatest(state["at"], x["end"]).alias("at"),
+    """The text with each stretch of touching spans replaced by ``mark``.
+
+    Finding a character means counting from the start of its string, so the
+    text is first cut into short blocks.
+    """
+
+    def replaced(x: Column) -> Column:
+        ends, spans, blocks = x["ends"], x["spans"], x["blocks"]
+        before = lambda i: F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+        kept = F.transform(
+            spans,
+            lambda s, i: F.when(s["start"] >= before(i), F.concat(_between(blocks, before(i), s["start"]), F.lit(mark))),
         )
+        # Null, where a span goes on from an earlier one, is left out.
+        return F.concat(F.array_join(kept, ""), _between(blocks, F.element_at(ends, -1), F.char_length(text)))
+
+    def with_ends(spans: Column) -> Column:
+        ends = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK_CHARS}}}"), F.lit(0))
+        parts = F.struct(ends.alias("ends"), spans.alias("spans"), blocks.alias("blocks"))
+        return F.when(F.size(spans) > 0, _given(parts, replaced)).otherwise(text)
 
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, add, rest)).otherwise(text)
+    return _given(spans, with_ends)
 
 
 def span_text(spans: Column) -> Column:
