@@ -32,6 +32,8 @@ LETTER, NUMBER, SPACE, OTHER = range(4)
 CLASS_PATTERNS = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
 # What may follow an apostrophe as a piece of its own.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# The pieces as a pattern, for the library to count tokens by.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_CACHED_PIECES = 500_000
 # Text scanned at once, and rows decoded at once.
 SLICE_CHARS = 1 << 20
@@ -122,10 +124,12 @@ class Encoder:
         if len(self._cache) > MAX_CACHED_PIECES:
             self._cache.clear()
         known = self._cache
-        for piece in set(pieces).difference(known):
-            known[piece] = np.array(self._merge.encode_ordinary(piece), "<i4").tobytes()
-        merged = [known[p] for p in pieces]
-        after = np.append(0, np.cumsum([len(m) // 4 for m in merged], dtype=np.int64))
+        merged = list(map(known.get, pieces))
+        if None in merged:
+            for piece in {p for p, ids in zip(pieces, merged) if ids is None}:
+                known[piece] = np.array(self._merge.encode_ordinary(piece), "<i4").tobytes()
+            merged = list(map(known.get, pieces))
+        after = np.append(0, np.cumsum(np.fromiter(map(len, merged), np.int64, len(merged)) // 4))
         return np.frombuffer(b"".join(merged), "<i4"), after[np.searchsorted(starts, ends)]
 
 
@@ -135,6 +139,11 @@ def _encoder(rank_lines: bytes) -> Encoder:
     return Encoder(parse_ranks(rank_lines))
 
 
+@cache
+def _library(rank_lines: bytes) -> tiktoken.Encoding:
+    return tiktoken.Encoding("count", pat_str=SPLIT_PATTERN, mergeable_ranks=parse_ranks(rank_lines), special_tokens={})
+
+
 def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
@@ -164,14 +173,17 @@ def with_tokens(docs: DataFrame, text: str = "text", ranks_path: str | None = No
 
 
 def with_token_counts(docs: DataFrame, text: str = "text", ranks_path: str | None = None) -> DataFrame:
-    """``docs`` with a column ``n_tokens``, in place of any of that name and of the texts."""
+    """``docs`` with a column ``n_tokens``, in place of any of that name and of the texts.
+
+    Where only numbers are needed, the library itself is the quickest way to them.
+    """
     lines = read_file(ranks_path or default_ranks())
     docs = docs.drop("n_tokens")
     kept = [c for c in docs.columns if c != text]
 
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
-        _, stops = _encoder(lines).encode([t or "" for t in part.column(text).to_pylist()])
-        counts = pa.array(np.diff(stops, prepend=0), pa.int64())
+        encode = _library(lines).encode_to_numpy
+        counts = pa.array([len(encode(t)) if t else 0 for t in part.column(text).to_pylist()], pa.int64())
         return pa.RecordBatch.from_arrays([*part.select(kept).columns, counts], names=[*kept, "n_tokens"])
 
     schema = StructType([*docs.select(kept).schema.fields, StructField("n_tokens", LongType())])
