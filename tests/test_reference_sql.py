@@ -16,7 +16,7 @@ from vulnlake.plans.reference_sql import names, reference_sql
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-ORDERED = {"severity_distribution", "recent_modified", "cvss_versions", "top_vulnerabilities", "spotlight", "tag_coverage", "tagged_spotlight"}
+ORDERED = {"severity_distribution", "recent_modified", "cvss_versions", "top_vulnerabilities", "spotlight", "tag_coverage", "tagged_spotlight", "advisory_search"}
 
 
 DATASETS = ("sf0.01", "odd")

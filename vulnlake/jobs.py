@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from vulnlake.functions import cvss
 from vulnlake.operators import components
 from vulnlake.plans import (
+    assessments,
     bronze,
     dashboards,
     enrichment,
@@ -31,10 +32,12 @@ from vulnlake.plans import (
     rebuild,
     refresh,
     schedule,
+    search,
     silver,
     sketches,
     star,
     summary,
+    teams,
 )
 from vulnlake.session import DEFAULT_AS_OF, input_identity, prepare, work_root
 from vulnlake.sources import catalog, tables
@@ -113,7 +116,7 @@ def bronze_load_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_cve_latest_batch(spark: SparkSession, root: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Bronze advisories of the newest ingestion day, stamped with the run time."""
-    batch = silver.silver_cve_latest_batch(bronze.load_bronze_cve(_records(spark, root)), as_of)
+    batch = silver.silver_cve_latest_batch(silver.newest_day_bronze(_records(spark, root)), as_of)
     return _stored(spark, root, "silver_cve_latest_batch", batch)
 
 
@@ -137,7 +140,7 @@ def silver_window_reload(
     """Reload window of the silver advisory table replaced by the newest batch."""
     records = _records(spark, root)
     target = silver.stand_in_target(normalize.normalize_cve_rows(records))
-    batch = silver.silver_cve_latest_batch(bronze.load_bronze_cve(records), as_of)
+    batch = silver.silver_cve_latest_batch(silver.newest_day_bronze(records), as_of)
     return _stored(spark, root, "silver_window_reload", silver.silver_window_reload(target, batch, as_of, days))
 
 
@@ -145,7 +148,7 @@ def silver_batch_keyed_reload(spark: SparkSession, root: str, as_of: _dt.datetim
     """Only the re-run batch day of the silver advisory table replaced."""
     records = _records(spark, root)
     target = silver.stand_in_target(normalize.normalize_cve_rows(records))
-    reloaded = silver.silver_batch_keyed_reload(target, bronze.load_bronze_cve(records), as_of)
+    reloaded = silver.silver_batch_keyed_reload(target, silver.newest_day_bronze(records), as_of)
     return _stored(spark, root, "silver_batch_keyed_reload", reloaded)
 
 
@@ -726,3 +729,42 @@ def exploit_threshold_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Advisories flagged, and exploited ones caught beforehand, per probability threshold."""
     prepare(spark)
     return enrichment.exploit_threshold_backtest(tables.exploit_scores(spark, root), tables.exploited_catalog(spark, root))
+
+
+# --- assessments, search and reports to teams ---------------------------------------------
+
+
+def disputed_severities(spark: SparkSession, root: str) -> DataFrame:
+    """Advisories whose assessors disagree on the severity."""
+    return assessments.disputed_severities(_records(spark, root))
+
+
+def dashboard_history(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's numbers at the end of every month."""
+    return _stored(spark, root, "dashboard_history", assessments.dashboard_history(_records(spark, root)))
+
+
+def advisory_search(spark: SparkSession, root: str, query: str = "SQL injection login form", n: int = 20) -> DataFrame:
+    """The advisories most relevant to a query, from a search index that is written once for each set of landings."""
+    records = _records(spark, root)
+    folder = _folder(spark, records, "search")
+    if not search.has_index(spark, folder):
+        search.write_index(bronze.load_bronze_cve(records), folder)
+    return search.search(spark, folder, query, n)
+
+
+def team_digest(spark: SparkSession, root: str, as_of: _dt.datetime | None = None, days: int = 7) -> DataFrame:
+    """What changed for each team's products; one folder of digests for each run, one digest in it for each team."""
+    records = _records(spark, root)
+    digest = teams.team_digest(records, tables.product_owners(spark, root), tables.exploited_catalog(spark, root), as_of, days)
+    run = f"{as_of:%Y-%m-%dT%H%M%S.%f}" if as_of else "latest"
+    path = os.path.join(_folder(spark, records, "digests"), f"{run}-{days}-days")
+    digest.withColumn("digest_of", F.col("team")).write.mode("overwrite").partitionBy("digest_of").parquet(path)
+    return spark.read.schema(digest.schema).parquet(path).select(digest.columns)
+
+
+def untagged_owner_routing(spark: SparkSession, root: str) -> DataFrame:
+    """Likely owners of advisories that name no affected product yet."""
+    return teams.untagged_owner_routing(
+        _records(spark, root), tables.exploited_catalog(spark, root), tables.product_owners(spark, root)
+    )

@@ -197,7 +197,7 @@ def risk_scores(records: DataFrame, scores: DataFrame, catalog: DataFrame) -> Da
 # --- products, owners and SLAs ---------------------------------------------------
 
 
-def _vulnerable_matches() -> Column:
+def vulnerable_matches() -> Column:
     """The vulnerable CPE entries of a landed element: criteria and first fixed version."""
     configurations = F.col("cve").getField("configurations")
     nodes = text.flattened(configurations, "nodes")
@@ -212,7 +212,7 @@ def _vulnerable_matches() -> Column:
 def vulnerable_entries(records: DataFrame) -> DataFrame:
     """Vendor, product and first fixed version of every vulnerable CPE entry of
     the kept element, with the advisory's current score and published time."""
-    rows = advisories(records, _entries=_vulnerable_matches())
+    rows = advisories(records, _entries=vulnerable_matches())
     exploded = rows.select("cve_id", "published", "base_score", "base_severity", F.inline("_entries"))
     return exploded.select(
         "cve_id",
@@ -263,7 +263,7 @@ def owned_high_scores(records: DataFrame, owners: DataFrame, min_score: float) -
         "source_file",
         "landed_at",
         F.when(cvss.has_entry(metrics), cvss.chosen_entry(metrics).getField("cvssData").getField("baseScore")).alias("base_score"),
-        _vulnerable_matches().alias("_entries"),
+        vulnerable_matches().alias("_entries"),
     )
     named = scored.where(F.col("base_score") >= F.lit(min_score)).select(
         "cve_id", "source_file", "landed_at", "base_score", F.inline("_entries")

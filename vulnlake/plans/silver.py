@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnlake.functions.batches import batch_date
+from vulnlake.plans import bronze, normalize
 from vulnlake.session import DEFAULT_AS_OF
 
 SILVER_CVE_COLUMNS = ["cve_id", "published", "last_modified", "description", "silver_load_timestamp"]
@@ -39,6 +40,18 @@ def newest_ingest_day(bronze_cve: DataFrame) -> DataFrame:
     return bronze_cve.agg(F.max(F.to_date("ingested_at")).alias("_day"))
 
 
+def newest_day_bronze(records: DataFrame) -> DataFrame:
+    """The bronze advisories of the newest ingestion day, from that day's elements alone.
+
+    An advisory that landed on the newest day was kept from a landing of that
+    day, so older landings need not be compared. The day is found in a narrow
+    scan and passed on as a literal, which lets the second scan skip older files.
+    """
+    day = normalize.normalize_cve_rows(records, distinct=False).agg(F.max(F.to_date("ingested_at"))).first()[0]
+    newest = F.col("landed_at") >= F.lit(day).cast("timestamp_ntz")
+    return bronze.load_bronze_cve(records.where(newest if day else F.lit(False)))
+
+
 def silver_cve_latest_batch(bronze_cve: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
     """Bronze advisories ingested on the newest ingestion day, stamped as_of."""
     day = newest_ingest_day(bronze_cve)
