@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from vulnlake.llm.collocations import collocations
+import numpy as np
+
+from vulnlake.llm.collocations import _bucket_counts, _from_planes, collocations
 
 
 def expected(rows, min_count, top):
@@ -46,3 +48,13 @@ def test_collocations(spark):
 def test_no_phrases(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).collect() == []
     assert collocations(spark.createDataFrame([("en", "only once")], "lang string, text string")).collect() == []
+
+
+def test_bucket_counts_keep_every_bucket():
+    buckets = np.random.default_rng(4).integers(0, 1 << 19, 90_000)
+    found = Counter()
+    for stretch, steps, counts in zip(*(c.to_pylist() for c in _bucket_counts(buckets).columns)):
+        places = (stretch << 16) + np.cumsum(_from_planes(steps))
+        found.update(dict(zip(places.tolist(), _from_planes(counts).tolist())))
+    assert found == Counter(buckets.tolist())
+    assert _bucket_counts(buckets[:0]).num_rows == 0

@@ -6,8 +6,11 @@ at adjacent positions gives the occurrences of phrases that are a word longer an
 whose parts are both frequent. These are counted by group, and a semi-join with
 the frequent groups makes the relation of the next length.
 
-Most candidates are rare. A bitmap of the frequent groups, of bounded size, drops
-most of the rare ones before the semi-join shuffles them; the join is exact.
+The semi-join looks ids up in a bitmap of the frequent groups, of bounded size, so
+occurrences never leave their task; only counts are shuffled, and those of most
+rare groups only as sums of many groups. A few rare groups
+pass it. They change no result: a phrase that holds a rare one is rare itself, and
+its own count drops it.
 """
 
 from __future__ import annotations
@@ -36,11 +39,15 @@ LEAST_BITS, MOST_BITS = 1 << 15, 1 << 27
 _MAX_KEYS = 1 << 20
 _TOP_PARTS = 64
 _DOCS_AT_ONCE = 256
+# Ids counted at once in a task; phrases a bucket on average; buckets counted together, as a power of two.
+_IDS_AT_ONCE = 1 << 19
+_PHRASES_A_BUCKET = 8
+_STRETCH_BITS = 16
 
 # Words, and the characters that end a piece of text, one by one.
 _TOKEN = re.compile(rb"[^ \t\n-\r.,;:!?]+|[\n-\r.,;:!?]")
 _PIECE_ENDS = frozenset(bytes([c]) for c in b"\n\x0b\x0c\r.,;:!?")
-_RELATION = "doc bigint, places array<int>, ids array<bigint>"
+_RELATION = "places array<int>, ids array<bigint>"
 
 
 class _WordKeys(dict):
@@ -93,22 +100,22 @@ def word_counts(docs: DataFrame) -> tuple[DataFrame, int]:
             return words, seed
 
 
-def _bit(left: np.ndarray, right: np.ndarray, bits: int) -> np.ndarray:
-    mixed = (left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ (right.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))
+def _bit(ids: np.ndarray, bits: int) -> np.ndarray:
+    mixed = ids.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
     return ((mixed ^ (mixed >> np.uint64(32))) & np.uint64(bits - 1)).view(np.int64)
 
 
 class Groups:
-    """Bitmap of pairs of ids: tells pairs that are surely not among them."""
+    """Bitmap of ids: tells ids that are surely not among them."""
 
-    def __init__(self, pairs: DataFrame):
-        self.bits = bits = int(np.clip(1 << (BITS_PER_GROUP * pairs.count()).bit_length(), LEAST_BITS, MOST_BITS))
+    def __init__(self, groups: DataFrame):
+        self.bits = bits = int(np.clip(1 << (BITS_PER_GROUP * groups.count()).bit_length(), LEAST_BITS, MOST_BITS))
 
         @F.arrow_udf("bigint")
-        def place(left: pa.Array, right: pa.Array) -> pa.Array:
-            return pa.array(_bit(left.to_numpy(zero_copy_only=False), right.to_numpy(zero_copy_only=False), bits) + 1)
+        def place(ids: pa.Array) -> pa.Array:
+            return pa.array(_bit(ids.to_numpy(zero_copy_only=False), bits) + 1)
 
-        at = pairs.select(place("left", "right").alias("bit"))
+        at = groups.select(place("id").alias("bit"))
         stretches = at.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("set"))
         self.set = np.zeros(bits // 8, np.uint8)
         for row in stretches.toLocalIterator():
@@ -116,73 +123,154 @@ class Groups:
             begin = (row["bucket"] - 1) * len(part)
             self.set[begin : begin + len(part)] = part
 
-    def may_hold(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        bit = _bit(left, right, self.bits)
+    def may_hold(self, ids: np.ndarray) -> np.ndarray:
+        bit = _bit(ids, self.bits)
         return (self.set[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
 def word_occurrences(docs: DataFrame, frequent: DataFrame, seed: int) -> DataFrame:
-    """The stored relation of the frequent words: places and ids, sorted, for each document.
+    """The stored relation of the frequent words: places and ids, sorted, in one row for each document.
 
     Places count words and ends of pieces, so words next to an end are not adjacent.
     """
-    spark = docs.sparkSession
-    groups = spark.sparkContext.broadcast(Groups(frequent.select(F.col("id").alias("left"), F.lit(0).cast("bigint").alias("right"))))
+    groups = docs.sparkSession.sparkContext.broadcast(Groups(frequent))
 
     def transform(part: pa.RecordBatch) -> pa.RecordBatch:
         languages, held = _Languages(seed), groups.value
         places, ids = [], []
         for language, tokens in _tokens(part):
             keys = np.fromiter(map(languages[language].__getitem__, tokens), np.uint64, len(tokens)).view(np.int64)
-            at = np.flatnonzero((keys != 0) & held.may_hold(keys, np.zeros_like(keys)))
+            at = np.flatnonzero((keys != 0) & held.may_hold(keys))
             places.append(at.astype(np.int32))
             ids.append(keys[at])
-        arrays = [part.column("doc"), pa.array(places, pa.list_(pa.int32())), pa.array(ids, pa.list_(pa.int64()))]
-        return pa.RecordBatch.from_arrays(arrays, ["doc", "places", "ids"])
+        return pa.RecordBatch.from_arrays([pa.array(places, pa.list_(pa.int32())), pa.array(ids, pa.list_(pa.int64()))], ["places", "ids"])
 
-    return written(map_text_slices(docs.withColumn("doc", F.monotonically_increasing_id()), "text", transform, _RELATION), "occurrences")
+    return written(map_text_slices(docs, "text", transform, _RELATION), "occurrences")
 
 
-def longer_occurrences(relation: DataFrame, columns: str, within: Groups | None = None) -> DataFrame:
-    """Entries of the relation at adjacent places, merge-joined.
+def _factor(attempt: int) -> np.uint64:
+    """An odd number, so that a phrase's id and its first part tell its other part."""
+    return np.uint64(pow(0x9E3779B97F4A7C15, 2 * attempt + 1, 1 << 64))
 
-    ``columns`` picks from doc, place, left and right, with their types. With
-    ``within``, pairs that are surely not among these groups are left out.
+
+def _adjacent(relation: pa.RecordBatch, factor: np.uint64) -> Iterator[tuple[np.ndarray, ...]]:
+    """Merge join of a part of the relation with itself: document, place, first part and id of each longer phrase."""
+    for part in (relation.slice(start, _DOCS_AT_ONCE) for start in range(0, relation.num_rows, _DOCS_AT_ONCE)):
+        places, ids = (part.column(c).flatten().to_numpy() for c in ("places", "ids"))
+        doc = np.repeat(np.arange(part.num_rows), np.diff(part.column("places").offsets.to_numpy()))
+        at = np.flatnonzero((places[1:] == places[:-1] + 1) & (doc[1:] == doc[:-1]))
+        left = ids[at]
+        yield doc[at], places[at], left, (left.view(np.uint64) * factor + ids[at + 1].view(np.uint64)).view(np.int64)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Small numbers byte by byte: all low bytes first, so that the zeros above them compress well."""
+    return values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+def _bucket_counts(buckets: np.ndarray) -> pa.RecordBatch:
+    """How often each bucket occurs, a row for each stretch of buckets, as steps from one to the next."""
+    distinct, n = np.unique(buckets, return_counts=True)
+    stretch = distinct >> _STRETCH_BITS
+    begins = np.flatnonzero(np.diff(stretch, prepend=-1))
+    places = np.split(distinct & ((1 << _STRETCH_BITS) - 1), begins[1:]) if len(begins) else []
+    steps = [_planes(np.diff(at, prepend=0)) for at in places]
+    counts = [_planes(part) for part in np.split(n, begins[1:])] if len(begins) else []
+    return pa.RecordBatch.from_arrays([pa.array(stretch[begins]), pa.array(steps, pa.binary()), pa.array(counts, pa.binary())], ["stretch", "steps", "counts"])
+
+
+class LikelyPhrases:
+    """Tells ids of longer phrases that are surely rare.
+
+    Ids are counted by buckets, a few bits for each, and a phrase is rare if its whole bucket is. So
+    only phrases in full buckets need counts of their own.
     """
-    shared = relation.sparkSession.sparkContext.broadcast(within)
-    names = [column.split()[0] for column in columns.split(", ")]
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch.slice(start, _DOCS_AT_ONCE) for batch in batches for start in range(0, batch.num_rows, _DOCS_AT_ONCE)):
-            places, ids = (part.column(c).flatten().to_numpy() for c in ("places", "ids"))
-            doc = np.repeat(part.column("doc").to_numpy(), np.diff(part.column("places").offsets.to_numpy()))
-            next_to = (places[1:] == places[:-1] + 1) & (doc[1:] == doc[:-1])
-            if shared.value is not None:
-                next_to &= shared.value.may_hold(ids[:-1], ids[1:])
-            at = np.flatnonzero(next_to)
-            found = {"doc": doc, "place": places, "left": ids, "right": ids[1:]}
-            yield pa.RecordBatch.from_arrays([pa.array(found[name][at]) for name in names], names)
-
-    return relation.mapInArrow(join, columns)
-
-
-def frequent_phrases(relation: DataFrame, parts: DataFrame, min_count: int) -> DataFrame:
-    """(id, left, right, lang, phrase, last, n) of the frequent phrases one word longer, stored."""
-    counts = longer_occurrences(relation, "left bigint, right bigint").groupBy("left", "right").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+    def __init__(self, relation: DataFrame, factor: np.uint64, occurrences: int, min_count: int):
+        self.buckets = buckets = 1 << max(_STRETCH_BITS, (occurrences // _PHRASES_A_BUCKET).bit_length())
+
+        def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, size = [np.zeros(0, np.int64)], 0
+            for batch in batches:
+                for *_, ids in _adjacent(batch, factor):
+                    held.append(_bit(ids, buckets))
+                    size += len(ids)
+                    if size >= _IDS_AT_ONCE:
+                        yield _bucket_counts(np.concatenate(held))
+                        held, size = [np.zeros(0, np.int64)], 0
+            yield _bucket_counts(np.concatenate(held))
+
+        def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total, current = np.zeros(1 << _STRETCH_BITS, np.int64), 0
+            found = lambda: pa.RecordBatch.from_arrays([pa.array((current << _STRETCH_BITS) + np.flatnonzero(total >= min_count))], ["id"])
+            for batch in batches:
+                for stretch, steps, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                    if stretch != current:
+                        yield found()
+                        total[:], current = 0, stretch
+                    total[np.cumsum(_from_planes(steps))] += _from_planes(counts)
+            yield found()
+
+        counts = relation.mapInArrow(count_ids, "stretch bigint, steps binary, counts binary")
+        partitions = int(relation.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        together = counts.repartition(partitions, "stretch").sortWithinPartitions("stretch")
+        self.full = Groups(written(together.mapInArrow(full, "id bigint"), "buckets"))
+
+    def may_hold(self, ids: np.ndarray) -> np.ndarray:
+        return self.full.may_hold(_bit(ids, self.buckets))
+
+
+def frequent_phrases(relation: DataFrame, parts: DataFrame, min_count: int) -> tuple[DataFrame, np.uint64]:
+    """(id, lang, phrase, last, n) of the frequent phrases one word longer, stored, and the factor that makes their ids.
+
+    No other phrase of the relation has the id of a frequent one: another factor is taken until that is so.
+    """
     first = parts.select(F.col("id").alias("left"), "lang", F.col("phrase").alias("start"))
     end = parts.select(F.col("id").alias("right"), "last")
-    named = counts.join(first, "left").join(end, "right").withColumn("phrase", F.concat_ws(" ", "start", "last"))
-    return written(named.select(F.monotonically_increasing_id().alias("id"), "left", "right", "lang", "phrase", "last", "n"), "phrases")
+    occurrences = parts.agg(F.sum("n")).first()[0] or 0
+    for attempt in count():
+        factor = _factor(attempt)
+        likely = relation.sparkSession.sparkContext.broadcast(LikelyPhrases(relation, factor, occurrences, min_count))
 
+        def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for _, _, left, ids in _adjacent(batch, factor):
+                    at = np.flatnonzero(likely.value.may_hold(ids))
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(left[at])], ["id", "left"])
 
-def phrase_occurrences(relation: DataFrame, phrases: DataFrame) -> DataFrame:
-    """The stored relation of the frequent phrases one word longer."""
-    adjacent = longer_occurrences(relation, "doc bigint, place int, left bigint, right bigint", Groups(phrases))
-    found = adjacent.join(phrases.select("id", "left", "right"), ["left", "right"])
-    entries = F.array_sort(F.collect_list(F.struct("place", "id")))
-    return written(
-        found.groupBy("doc").agg(entries.alias("e")).select("doc", F.col("e.place").alias("places"), F.col("e.id").alias("ids")), "occurrences"
-    )
+        @F.arrow_udf("bigint")
+        def other_part(ids: pa.Array, left: pa.Array) -> pa.Array:
+            ids, left = (a.to_numpy(zero_copy_only=False).view(np.uint64) for a in (ids, left))
+            return pa.array((ids - left * factor).view(np.int64))
+
+        counts = relation.mapInArrow(join, "id bigint, left bigint").groupBy("id").agg(
+            F.count(F.lit(1)).alias("n"), F.min("left").alias("left"), F.max("left").alias("most")
+        )
+        frequent = counts.where(F.col("n") >= min_count).withColumn("right", other_part("id", "left"))
+        named = frequent.join(first, "left").join(end, "right").withColumn("phrase", F.concat_ws(" ", "start", "last"))
+        found = written(named.select("id", "lang", "phrase", "last", "n", (F.col("left") < F.col("most")).alias("shared")), "phrases")
+        if found.where("shared").isEmpty():
+            return found.drop("shared"), factor
+
+
+def phrase_occurrences(relation: DataFrame, phrases: DataFrame, factor: np.uint64) -> DataFrame:
+    """The stored relation of the frequent phrases one word longer, and of a few rare ones."""
+    groups = relation.sparkSession.sparkContext.broadcast(Groups(phrases))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, places, _, ids in _adjacent(batch, factor):
+                at = np.flatnonzero(groups.value.may_hold(ids))
+                begins = np.flatnonzero(np.diff(doc[at], prepend=-1))
+                offsets = pa.array(np.append(begins, len(at)).astype(np.int32))
+                lists = [pa.ListArray.from_arrays(offsets, pa.array(column[at])) for column in (places, ids)]
+                yield pa.RecordBatch.from_arrays(lists, ["places", "ids"])
+
+    return written(relation.mapInArrow(join, _RELATION), "occurrences")
 
 
 def _scored(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
@@ -234,11 +322,11 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     parts = words.where(F.col("n") >= min_count).withColumn("last", F.col("phrase"))
     counts, relation, phrases = parts.select("lang", "phrase", "n"), word_occurrences(docs, parts, seed), None
     for size in range(2, MAX_WORDS + 1):
-        parts = frequent_phrases(relation, parts, min_count)
+        parts, factor = frequent_phrases(relation, parts, min_count)
         found = parts.select("lang", "phrase", "n")
         phrases = found if phrases is None else phrases.unionByName(found)
         if size < MAX_WORDS:
-            relation = phrase_occurrences(relation, parts)
+            relation = phrase_occurrences(relation, parts, factor)
     hidden = _within_longer(phrases)
     kept = phrases.join(hidden, ["lang", "phrase"], "left").where("most is null or most < n").select("lang", "phrase", "n")
     ranked = _ranked(_scored(kept, counts.unionByName(phrases), totals), top)
