@@ -18,12 +18,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlake.llm.storage import written
@@ -43,6 +44,8 @@ _DOCS_AT_ONCE = 256
 _IDS_AT_ONCE = 1 << 19
 _PHRASES_A_BUCKET = 8
 _STRETCH_BITS = 16
+# Rows sent to a Python worker at once: each holds a whole document.
+_ROWS_SENT = 1000
 
 # Words, and the characters that end a piece of text, one by one.
 _TOKEN = re.compile(rb"[^ \t\n-\r.,;:!?]+|[\n-\r.,;:!?]")
@@ -305,6 +308,18 @@ def _ranked(scored: DataFrame, top: int) -> DataFrame:
     return some.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint")).where(F.col("rank") <= top)
 
 
+@contextmanager
+def _rows_sent(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Send at most so many rows at once to Python workers in the jobs that run meanwhile."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) -> DataFrame:
     """The strongest phrases of each language: lang, rank, phrase, a, l, r, n, score.
 
@@ -317,16 +332,17 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     in a longer one as often as it stands at all is left out.
     """
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
-    words, seed = word_counts(docs)
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    parts = words.where(F.col("n") >= min_count).withColumn("last", F.col("phrase"))
-    counts, relation, phrases = parts.select("lang", "phrase", "n"), word_occurrences(docs, parts, seed), None
-    for size in range(2, MAX_WORDS + 1):
-        parts, factor = frequent_phrases(relation, parts, min_count)
-        found = parts.select("lang", "phrase", "n")
-        phrases = found if phrases is None else phrases.unionByName(found)
-        if size < MAX_WORDS:
-            relation = phrase_occurrences(relation, parts, factor)
+    with _rows_sent(docs.sparkSession, _ROWS_SENT):
+        words, seed = word_counts(docs)
+        totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+        parts = words.where(F.col("n") >= min_count).withColumn("last", F.col("phrase"))
+        counts, relation, phrases = parts.select("lang", "phrase", "n"), word_occurrences(docs, parts, seed), None
+        for size in range(2, MAX_WORDS + 1):
+            parts, factor = frequent_phrases(relation, parts, min_count)
+            found = parts.select("lang", "phrase", "n")
+            phrases = found if phrases is None else phrases.unionByName(found)
+            if size < MAX_WORDS:
+                relation = phrase_occurrences(relation, parts, factor)
     hidden = _within_longer(phrases)
     kept = phrases.join(hidden, ["lang", "phrase"], "left").where("most is null or most < n").select("lang", "phrase", "n")
     ranked = _ranked(_scored(kept, counts.unionByName(phrases), totals), top)
