@@ -5,8 +5,9 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
-from vulnlake.llm.collocations import _bucket_counts, _from_planes, collocations
+from vulnlake.llm.collocations import _ID, _PLACE, Words, _bucket_counts, _from_planes, _unpacked, collocations
 
 
 def expected(rows, min_count, top):
@@ -58,3 +59,27 @@ def test_bucket_counts_keep_every_bucket():
         found.update(dict(zip(places.tolist(), _from_planes(counts).tolist())))
     assert found == Counter(buckets.tolist())
     assert _bucket_counts(buckets[:0]).num_rows == 0
+
+
+def test_only_likely_words_are_named_and_kept():
+    long = "x" * 300
+    texts = ["The the once, THE" + long, None, "", f"  a {long}.{long} the", "\u00c9t\u00e9 the\tthe"]
+    words = Words(pa.RecordBatch.from_pydict({"text": texts, "lang": ["en", "en", "de", "en", "de"]}))
+    keys = words.keys(3)
+
+    class Likely:
+        def may_hold(self, ids):
+            return np.isin(ids, keys[[0, 5]])
+
+    found = words.relation(3, Likely())
+    assert len(keys) == 11 and found.column("n_words").to_pylist() == [4, 0, 0, 4, 3]
+    named = [{k: row[k] for k in ("lang", "phrase", "n")} for row in found.column("words")[0].as_py()]
+    assert named == [{"lang": "en", "phrase": "the", "n": 3}, {"lang": "en", "phrase": long, "n": 2}]
+    places, sizes = _unpacked(found.column("places"), _PLACE)
+    assert sizes.tolist() == [2, 0, 0, 3, 0] and places.tolist() == [0, 1, 1, 3, 4]
+    assert _unpacked(found.column("ids"), _ID)[0].tolist() == keys[[0, 0, 5, 5, 0]].tolist()
+
+
+def test_many_buckets_make_few_stretches():
+    buckets = np.random.default_rng(5).integers(0, 1 << 26, 50_000)
+    assert _bucket_counts(buckets, 18).num_rows <= 256

@@ -15,20 +15,20 @@ its own count drops it.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlake.llm.storage import written
-from vulnlake.llm.text_batches import map_text_slices
+from vulnlake.llm.text_batches import map_text_slices, text_slices
 
 MAX_WORDS = 5
 MIN_COUNT = 100
@@ -37,70 +37,137 @@ NO_LANGUAGE = "und"
 # Bits for each frequent group, and the size that a bitmap never exceeds.
 BITS_PER_GROUP = 16
 LEAST_BITS, MOST_BITS = 1 << 15, 1 << 27
-_MAX_KEYS = 1 << 20
 _TOP_PARTS = 64
 _DOCS_AT_ONCE = 256
-# Ids counted at once in a task; phrases a bucket on average; buckets counted together, as a power of two.
+# Ids counted at once in a task, and in a bucket on average; a word's usual share of a text.
 _IDS_AT_ONCE = 1 << 19
-_PHRASES_A_BUCKET = 8
+_IDS_A_BUCKET = 8
+_BYTES_A_WORD = 8
+# Buckets counted together at least, and how many such stretches there are at most, as powers of two.
 _STRETCH_BITS = 16
+_MOST_STRETCHES_BITS = 8
 # Rows sent to a Python worker at once: each holds a whole document.
 _ROWS_SENT = 1000
 
-# Words, and the characters that end a piece of text, one by one.
-_TOKEN = re.compile(rb"[^ \t\n-\r.,;:!?]+|[\n-\r.,;:!?]")
-_PIECE_ENDS = frozenset(bytes([c]) for c in b"\n\x0b\x0c\r.,;:!?")
-_RELATION = "places array<int>, ids array<bigint>"
+# Longer words get their keys one by one.
+_LONG_WORD = 256
+_BLANK, _WORD, _PIECE_END = range(3)
+_KIND = np.full(256, _WORD, np.uint8)
+_KIND[list(b" \t")] = _BLANK
+_KIND[list(b"\n\x0b\x0c\r.,;:!?")] = _PIECE_END
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_BASE = 0xD1342543DE82EF95
+# Each a binary value with the numbers of one document.
+_RELATION = "places binary, ids binary"
+_PLACE, _ID = np.dtype("<i4"), np.dtype("<i8")
 
 
-class _WordKeys(dict):
-    """Keys of the words of one language, remembered; 0 for the end of a piece."""
+@cache
+def _powers(base: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``base``, modulo 2 ** 64."""
+    steps = np.full(size, base, np.uint64)
+    steps[0] = 1
+    return np.cumprod(steps, dtype=np.uint64)
 
-    def __init__(self, language: str, seed: int):
-        self.prefix, self.seed = language.encode() + b"\0", seed
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _MAX_KEYS:
-            self.clear()
-        key = 0 if word in _PIECE_ENDS else xxhash.xxh3_64_intdigest(self.prefix + word, self.seed) | 1
-        self[word] = key
-        return key
+def _packed(places: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> list[pa.Array]:
+    """The two columns of a relation; ``bounds`` tells where each row begins, and where the last one ends."""
+    return [
+        pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * kind.itemsize).astype(np.int32)), pa.py_buffer(values.astype(kind))])
+        for values, kind in ((places, _PLACE), (ids, _ID))
+    ]
 
 
-class _Languages(dict):
-    def __init__(self, seed: int):
-        self.seed = seed
+def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all rows, and how many each row has."""
+    begins = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
+    size = (begins[-1] - begins[0]) // kind.itemsize
+    values = np.frombuffer(column.buffers()[2], kind, size, begins[0]) if size else np.zeros(0, kind)
+    return values, np.diff(begins) // kind.itemsize
 
-    def __missing__(self, language: str) -> _WordKeys:
-        found = self[language] = _WordKeys(language, self.seed)
-        return found
 
+class Words:
+    """The words of a batch of texts, found all at once: A-Z in lower case, with document and place.
 
-def _tokens(part: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
-    for language, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
-        yield language, _TOKEN.findall((text or "").encode().lower())
-
+    Words next to each other in a piece of text have consecutive places; words of different pieces never do.
+    """
 
-def word_counts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """(lang, phrase, id, n) of every word, stored, and the seed with which all ids differ."""
+    def __init__(self, part: pa.RecordBatch):
+        kind = pa.large_binary()
+        texts = pc.binary_join_element_wise(pc.fill_null(part.column("text").cast(kind), b""), pa.scalar(b"\n", kind), pa.scalar(b"", kind))
+        begins = np.frombuffer(texts.buffers()[1], np.int64)[: len(texts) + 1]
+        self.chars = _LOWER[np.frombuffer(texts.buffers()[2], np.uint8)[: begins[-1]]]
+        kinds = _KIND[self.chars]
+        # Where words begin and end, in turn; every text ends with the end of a piece.
+        self.edges = np.flatnonzero(np.diff(kinds == _WORD, prepend=False))
+        self.starts, self.ends = self.edges[::2], self.edges[1::2]
+        self.bounds = np.searchsorted(self.starts, begins)
+        self.doc = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
+        pieces = np.cumsum(kinds == _PIECE_END, dtype=np.int32)
+        before = np.append(0, pieces[begins[1:-1] - 1]) + self.bounds[:-1]
+        self.places = (pieces[self.starts] + np.arange(len(self.starts)) - before[self.doc]).astype(np.int32)
+        self.languages = part.column("lang").dictionary_encode()
+
+    def keys(self, seed: int) -> np.ndarray:
+        """A key for each word and its language: a polynomial of the word's bytes, mixed."""
+        size = 1 << len(self.chars).bit_length()
+        values = np.random.default_rng(seed).integers(1 << 64, size=256, dtype=np.uint64)
+        sums = np.zeros(len(self.chars) + 1, np.uint64)
+        np.cumsum(values[self.chars] * _powers(_BASE, size)[: len(self.chars)], out=sums[1:])
+        keys = (sums[self.ends] - sums[self.starts]) * _powers(pow(_BASE, -1, 1 << 64), size)[self.starts]
+        for at in np.flatnonzero(self.ends - self.starts > _LONG_WORD):
+            keys[at] = xxhash.xxh3_64_intdigest(self.chars[self.starts[at] : self.ends[at]].tobytes(), seed)
+        names = [xxhash.xxh3_64_intdigest(name, seed) for name in self.languages.dictionary.to_pylist()]
+        keys ^= np.array(names, np.uint64)[self.languages.indices.to_numpy()][self.doc]
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            keys = (keys ^ (keys >> np.uint64(shift))) * np.uint64(factor)
+        return (keys ^ (keys >> np.uint64(31))).view(np.int64)
+
+    def relation(self, seed: int, likely: LikelyIds) -> pa.RecordBatch:
+        """A row for each text: language, number of words, places and ids of the likely words.
+
+        The first row also names the distinct ones among these and counts them.
+        """
+        keys = self.keys(seed)
+        at = np.flatnonzero(likely.may_hold(keys))
+        ids = pa.array(keys[at])
+        distinct = ids.dictionary_encode()
+        codes = distinct.indices.to_numpy()
+        first = at[np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))] if len(at) else at
+        # Words and what stands between them, in turn.
+        offsets = np.append(self.edges, len(self.chars))
+        texts = pa.Array.from_buffers(pa.large_string(), len(self.edges), [None, pa.py_buffer(offsets), pa.py_buffer(self.chars)])
+        columns = [
+            self.languages.take(pa.array(self.doc[first])).dictionary_decode(), texts.take(pa.array(2 * first)).cast(pa.string()),
+            distinct.dictionary, pa.array(np.bincount(codes, minlength=len(first))),
+        ]
+        names = pa.StructArray.from_arrays(columns, ["lang", "phrase", "id", "n"])
+        named = pa.array(np.append(0, np.full(len(self.bounds) - 1, len(first))), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [
+                self.languages.dictionary_decode(), pa.array(np.diff(self.bounds)), pa.ListArray.from_arrays(named, names),
+                *_packed(self.places[at], keys[at], np.searchsorted(at, self.bounds)),
+            ],
+            ["lang", "n_words", "words", "places", "ids"],
+        )
 
-    def counted(seed: int) -> DataFrame:
-        def transform(part: pa.RecordBatch) -> pa.RecordBatch:
-            languages, total = _Languages(seed), {}
-            for language, tokens in _tokens(part):
-                total.setdefault(language, Counter()).update(tokens)
-            rows = [(lang, word, languages[lang][word], n) for lang, words in total.items() for word, n in words.items() if word not in _PIECE_ENDS]
-            lang, word, key, n = zip(*rows) if rows else ([], [], [], [])
-            arrays = [pa.array(lang, pa.string()), pa.array(word, pa.binary()).cast(pa.string()), pa.array(np.array(key, np.uint64).view(np.int64)), pa.array(n, pa.int64())]
-            return pa.RecordBatch.from_arrays(arrays, ["lang", "phrase", "id", "n"])
 
-        found = map_text_slices(docs, "text", transform, "lang string, phrase string, id bigint, n bigint")
-        return written(found.groupBy("lang", "phrase", "id").agg(F.sum("n").alias("n")), "words")
+def word_occurrences(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored relation of the frequent words, and of a few rare ones; the frequent words; the words of each language.
 
+    The relation has places and ids, sorted, in one row for each document. Words come as
+    (lang, phrase, id, n), with another id for each.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    schema = f"lang string, n_words bigint, words array<struct<lang string, phrase string, id bigint, n bigint>>, {_RELATION}"
     for seed in count():
-        words = counted(seed)
+        keys = lambda batch, seed=seed: (Words(part).keys(seed) for part in text_slices(batch, "text"))
+        likely = docs.sparkSession.sparkContext.broadcast(LikelyIds(docs, keys, size // _BYTES_A_WORD, min_count))
+        found = written(map_text_slices(docs, "text", lambda part, seed=seed, likely=likely: Words(part).relation(seed, likely.value), schema), "occurrences")
+        words = written(found.select(F.inline("words")).groupBy("lang", "phrase", "id").agg(F.sum("n").alias("n")), "words")
         if words.groupBy("id").count().where("count > 1").isEmpty():
-            return words, seed
+            totals = found.groupBy("lang").agg(F.sum("n_words").alias("n"))
+            return found.select("places", "ids"), words.where(F.col("n") >= min_count), totals
 
 
 def _bit(ids: np.ndarray, bits: int) -> np.ndarray:
@@ -131,26 +198,6 @@ class Groups:
         return (self.set[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
-def word_occurrences(docs: DataFrame, frequent: DataFrame, seed: int) -> DataFrame:
-    """The stored relation of the frequent words: places and ids, sorted, in one row for each document.
-
-    Places count words and ends of pieces, so words next to an end are not adjacent.
-    """
-    groups = docs.sparkSession.sparkContext.broadcast(Groups(frequent))
-
-    def transform(part: pa.RecordBatch) -> pa.RecordBatch:
-        languages, held = _Languages(seed), groups.value
-        places, ids = [], []
-        for language, tokens in _tokens(part):
-            keys = np.fromiter(map(languages[language].__getitem__, tokens), np.uint64, len(tokens)).view(np.int64)
-            at = np.flatnonzero((keys != 0) & held.may_hold(keys))
-            places.append(at.astype(np.int32))
-            ids.append(keys[at])
-        return pa.RecordBatch.from_arrays([pa.array(places, pa.list_(pa.int32())), pa.array(ids, pa.list_(pa.int64()))], ["places", "ids"])
-
-    return written(map_text_slices(docs, "text", transform, _RELATION), "occurrences")
-
-
 def _factor(attempt: int) -> np.uint64:
     """An odd number, so that a phrase's id and its first part tell its other part."""
     return np.uint64(pow(0x9E3779B97F4A7C15, 2 * attempt + 1, 1 << 64))
@@ -159,8 +206,9 @@ def _factor(attempt: int) -> np.uint64:
 def _adjacent(relation: pa.RecordBatch, factor: np.uint64) -> Iterator[tuple[np.ndarray, ...]]:
     """Merge join of a part of the relation with itself: document, place, first part and id of each longer phrase."""
     for part in (relation.slice(start, _DOCS_AT_ONCE) for start in range(0, relation.num_rows, _DOCS_AT_ONCE)):
-        places, ids = (part.column(c).flatten().to_numpy() for c in ("places", "ids"))
-        doc = np.repeat(np.arange(part.num_rows), np.diff(part.column("places").offsets.to_numpy()))
+        places, sizes = _unpacked(part.column("places"), _PLACE)
+        ids, _ = _unpacked(part.column("ids"), _ID)
+        doc = np.repeat(np.arange(part.num_rows), sizes)
         at = np.flatnonzero((places[1:] == places[:-1] + 1) & (doc[1:] == doc[:-1]))
         left = ids[at]
         yield doc[at], places[at], left, (left.view(np.uint64) * factor + ids[at + 1].view(np.uint64)).view(np.int64)
@@ -175,41 +223,45 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
-def _bucket_counts(buckets: np.ndarray) -> pa.RecordBatch:
+def _bucket_counts(buckets: np.ndarray, stretch_bits: int = _STRETCH_BITS) -> pa.RecordBatch:
     """How often each bucket occurs, a row for each stretch of buckets, as steps from one to the next."""
     distinct, n = np.unique(buckets, return_counts=True)
-    stretch = distinct >> _STRETCH_BITS
+    stretch = distinct >> stretch_bits
     begins = np.flatnonzero(np.diff(stretch, prepend=-1))
-    places = np.split(distinct & ((1 << _STRETCH_BITS) - 1), begins[1:]) if len(begins) else []
+    places = np.split(distinct & ((1 << stretch_bits) - 1), begins[1:]) if len(begins) else []
     steps = [_planes(np.diff(at, prepend=0)) for at in places]
     counts = [_planes(part) for part in np.split(n, begins[1:])] if len(begins) else []
     return pa.RecordBatch.from_arrays([pa.array(stretch[begins]), pa.array(steps, pa.binary()), pa.array(counts, pa.binary())], ["stretch", "steps", "counts"])
 
 
-class LikelyPhrases:
-    """Tells ids of longer phrases that are surely rare.
+class LikelyIds:
+    """Tells ids that surely occur fewer than ``min_count`` times.
 
-    Ids are counted by buckets, a few bits for each, and a phrase is rare if its whole bucket is. So
-    only phrases in full buckets need counts of their own.
+    Ids are counted by buckets, a few bits for each, and an id is rare if its whole bucket is. So
+    only ids in full buckets need counts of their own. ``ids_of`` gives the ids of a batch of ``source``
+    in parts, about ``occurrences`` in all.
     """
 
-    def __init__(self, relation: DataFrame, factor: np.uint64, occurrences: int, min_count: int):
-        self.buckets = buckets = 1 << max(_STRETCH_BITS, (occurrences // _PHRASES_A_BUCKET).bit_length())
+    def __init__(self, source: DataFrame, ids_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], occurrences: int, min_count: int):
+        bits = max(_STRETCH_BITS, (occurrences // _IDS_A_BUCKET).bit_length())
+        self.buckets = buckets = 1 << bits
+        # The number of stretches is bounded, so that a task never sends many small ones.
+        stretch_bits = max(_STRETCH_BITS, bits - _MOST_STRETCHES_BITS)
 
         def count_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, size = [np.zeros(0, np.int64)], 0
             for batch in batches:
-                for *_, ids in _adjacent(batch, factor):
+                for ids in ids_of(batch):
                     held.append(_bit(ids, buckets))
                     size += len(ids)
                     if size >= _IDS_AT_ONCE:
-                        yield _bucket_counts(np.concatenate(held))
+                        yield _bucket_counts(np.concatenate(held), stretch_bits)
                         held, size = [np.zeros(0, np.int64)], 0
-            yield _bucket_counts(np.concatenate(held))
+            yield _bucket_counts(np.concatenate(held), stretch_bits)
 
         def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total, current = np.zeros(1 << _STRETCH_BITS, np.int64), 0
-            found = lambda: pa.RecordBatch.from_arrays([pa.array((current << _STRETCH_BITS) + np.flatnonzero(total >= min_count))], ["id"])
+            total, current = np.zeros(1 << stretch_bits, np.int64), 0
+            found = lambda: pa.RecordBatch.from_arrays([pa.array((current << stretch_bits) + np.flatnonzero(total >= min_count))], ["id"])
             for batch in batches:
                 for stretch, steps, counts in zip(*(column.to_pylist() for column in batch.columns)):
                     if stretch != current:
@@ -218,8 +270,8 @@ class LikelyPhrases:
                     total[np.cumsum(_from_planes(steps))] += _from_planes(counts)
             yield found()
 
-        counts = relation.mapInArrow(count_ids, "stretch bigint, steps binary, counts binary")
-        partitions = int(relation.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = source.mapInArrow(count_ids, "stretch bigint, steps binary, counts binary")
+        partitions = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         together = counts.repartition(partitions, "stretch").sortWithinPartitions("stretch")
         self.full = Groups(written(together.mapInArrow(full, "id bigint"), "buckets"))
 
@@ -237,7 +289,8 @@ def frequent_phrases(relation: DataFrame, parts: DataFrame, min_count: int) -> t
     occurrences = parts.agg(F.sum("n")).first()[0] or 0
     for attempt in count():
         factor = _factor(attempt)
-        likely = relation.sparkSession.sparkContext.broadcast(LikelyPhrases(relation, factor, occurrences, min_count))
+        phrases = lambda batch, factor=factor: (ids for *_, ids in _adjacent(batch, factor))
+        likely = relation.sparkSession.sparkContext.broadcast(LikelyIds(relation, phrases, occurrences, min_count))
 
         def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -268,10 +321,8 @@ def phrase_occurrences(relation: DataFrame, phrases: DataFrame, factor: np.uint6
         for batch in batches:
             for doc, places, _, ids in _adjacent(batch, factor):
                 at = np.flatnonzero(groups.value.may_hold(ids))
-                begins = np.flatnonzero(np.diff(doc[at], prepend=-1))
-                offsets = pa.array(np.append(begins, len(at)).astype(np.int32))
-                lists = [pa.ListArray.from_arrays(offsets, pa.array(column[at])) for column in (places, ids)]
-                yield pa.RecordBatch.from_arrays(lists, ["places", "ids"])
+                bounds = np.append(np.flatnonzero(np.diff(doc[at], prepend=-1)), len(at))
+                yield pa.RecordBatch.from_arrays(_packed(places[at], ids[at], bounds), ["places", "ids"])
 
     return written(relation.mapInArrow(join, _RELATION), "occurrences")
 
@@ -333,10 +384,9 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, top: int = TOP) ->
     """
     docs = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), "text")
     with _rows_sent(docs.sparkSession, _ROWS_SENT):
-        words, seed = word_counts(docs)
-        totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-        parts = words.where(F.col("n") >= min_count).withColumn("last", F.col("phrase"))
-        counts, relation, phrases = parts.select("lang", "phrase", "n"), word_occurrences(docs, parts, seed), None
+        relation, words, totals = word_occurrences(docs, min_count)
+        parts = words.withColumn("last", F.col("phrase"))
+        counts, phrases = parts.select("lang", "phrase", "n"), None
         for size in range(2, MAX_WORDS + 1):
             parts, factor = frequent_phrases(relation, parts, min_count)
             found = parts.select("lang", "phrase", "n")
