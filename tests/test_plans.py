@@ -4,6 +4,8 @@ import pytest
 
 from table_folders import data_dir
 from vulnlake import jobs
+from vulnlake.plans import enrichment, history
+from vulnlake.sources import tables
 from vulnlake.plans import bronze
 from vulnlake.sources import tables
 
@@ -51,3 +53,7 @@ def test_severity_lookup_is_broadcast(spark, root):
 def test_history_lag_uses_chunked_windows(spark, root):
     text = plan(jobs.advisory_change_history(spark, root))
     assert "max_by" in text or "min_by" in text
+
+
+def test_reference_urls_leave_descriptions_unread(spark, root):
+    assert "descriptions" not in plan(enrichment.kept_reference_urls(tables.cve_records(spark, root)))

@@ -32,9 +32,11 @@ def item_components(edges: DataFrame, item: str, attribute: str) -> DataFrame:
     checkpoint_dir(spark)
     pairs = edges.select(F.col(item).alias("i"), F.col(attribute).alias("a")).where(
         F.col("i").isNotNull() & F.col("a").isNotNull()
-    ).distinct()
-    shared = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("a")
-    links = pairs.join(shared, ["a"], "left_semi").checkpoint(eager=True)
+    )
+    shared = pairs.groupBy("a").agg(F.min("i").alias("hub"), F.max("i").alias("last")).where(F.col("hub") < F.col("last"))
+    # The smallest item of an attribute stands for it: it links the same items, and attributes
+    # that have it in common become one.
+    links = skew_join(pairs, shared.select("a", "hub"), "a").select("i", F.col("hub").alias("a")).distinct().checkpoint(eager=True)
 
     labels = links.select("i").distinct().select("i", F.col("i").alias("label")).checkpoint(eager=True)
     while True:

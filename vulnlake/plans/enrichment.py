@@ -468,7 +468,7 @@ def rejected_advisories(records: DataFrame) -> DataFrame:
 def kept_reference_urls(records: DataFrame) -> DataFrame:
     """(advisory, url) for every reference of the kept element (repeats kept)."""
     rows = bronze.kept_elements(
-        records, {"_urls": F.transform(F.col("cve").getField("references"), lambda r: r.getField("url"))}
+        records, {"_urls": F.transform(F.col("cve").getField("references"), lambda r: r.getField("url"))}, columns=()
     )
     return rows.select("cve_id", F.explode("_urls").alias("url"))
 
