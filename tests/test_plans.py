@@ -4,9 +4,7 @@ import pytest
 
 from table_folders import data_dir
 from vulnlake import jobs
-from vulnlake.plans import enrichment, history
-from vulnlake.sources import tables
-from vulnlake.plans import bronze
+from vulnlake.plans import bronze, enrichment
 from vulnlake.sources import tables
 
 

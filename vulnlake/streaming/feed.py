@@ -107,8 +107,9 @@ def ingest_landings(
     """Normalise and upsert each arriving landing into the bronze tables.
 
     Each micro-batch runs the same load as a batch job: every landing becomes a
-    partition, so several landings may share a micro-batch and each
-    micro-batch writes only what it brought.
+    partition, a large one several, so several landings may share a micro-batch
+    and each micro-batch writes only what it brought. A large landing may arrive
+    in several files, each with whole stretches of it (``refresh.stretch``).
     """
     stream = landed_element_stream(spark, landing_dir, files_per_batch)
 
@@ -132,11 +133,12 @@ def latest_state(
     checkpoint: str,
     available_now: bool = True,
     state_partitions: int | None = None,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Keep each advisory's newest version (greatest last_modified, then
     landing time, file name, position) in the state store; changed advisories
     are written to ``table`` after each micro-batch."""
-    rows = normalize.normalize_cve_rows(landed_element_stream(spark, landing_dir), distinct=False)
+    rows = normalize.normalize_cve_rows(landed_element_stream(spark, landing_dir, files_per_batch), distinct=False)
     order = F.struct("last_modified", "ingested_at", "source_file", "position")
     payload = F.struct("published", "last_modified", "description", "source_file", "ingested_at")
     newest = rows.groupBy("cve_id").agg(F.max_by(payload, order).alias("_v")).select(
@@ -154,9 +156,9 @@ def severity_counts(
 ) -> StreamingQuery:
     """Count score rows per landing and stored severity label.
 
-    A landing arrives whole, in one file. Its counts are one partition, so every
-    landing counts once, however late or often it comes, and nothing is kept
-    between micro-batches.
+    A landing arrives in one file, or in several with whole stretches of it. The
+    counts of a stretch are one partition, so every landing counts once, however
+    late or often it comes, and nothing is kept between micro-batches.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -276,6 +278,7 @@ def team_alerts(
     min_score: float = 7.0,
     available_now: bool = True,
     state_partitions: int | None = None,
+    files_per_batch: int = 1,
 ) -> StreamingQuery:
     """Alert an owning team once, when an advisory first affects one of its products.
 
@@ -284,9 +287,10 @@ def team_alerts(
     the owner's product, and the greatest such score in that landing. Later
     copies, rescored or rejected, cannot change it, so ``table`` gets one row per
     alert. Only a landing that arrives after later ones replaces an alert, by
-    the one that should have come first.
+    the one that should have come first, and a later part of the same landing
+    replaces it by one with a greater score.
     """
-    owned = enrichment.owned_high_scores(landed_element_stream(spark, landing_dir), owners, min_score)
+    owned = enrichment.owned_high_scores(landed_element_stream(spark, landing_dir, files_per_batch), owners, min_score)
     first = F.min(F.struct("landed_at", "source_file", (-F.col("base_score")).alias("less"), "team")).alias("_f")
     alerts = owned.groupBy("cve_id", "owner_id").agg(first).select(
         "cve_id",
@@ -296,5 +300,5 @@ def team_alerts(
         "_f.source_file",
         F.col("_f.landed_at").alias("alerted_at"),
     )
-    writer = alerts.writeStream.outputMode("update").foreachBatch(_log_new(table, ["cve_id", "owner_id", "source_file", "alerted_at"]))
+    writer = alerts.writeStream.outputMode("update").foreachBatch(_log_new(table, ["cve_id", "owner_id", "source_file", "alerted_at", "base_score"]))
     return _run(writer, checkpoint, available_now, state_partitions)
