@@ -4,7 +4,8 @@ import pytest
 
 from table_folders import data_dir
 from vulnlake import jobs
-from vulnlake.plans import bronze, enrichment
+from vulnlake.operators import loads
+from vulnlake.plans import bronze, enrichment, history
 from vulnlake.sources import tables
 
 
@@ -48,8 +49,12 @@ def test_severity_lookup_is_broadcast(spark, root):
     assert "BroadcastHashJoin" in plan(jobs.dashboard_kpis(spark, root))
 
 
-def test_history_lag_uses_chunked_windows(spark, root):
-    text = plan(jobs.advisory_change_history(spark, root))
+def test_history_lag_uses_chunked_windows(spark, root, monkeypatch, tmp_path):
+    # The history is returned as stored, so the plan that works it out is that of the write.
+    written, write = [], loads.write_version
+    monkeypatch.setattr(loads, "write_version", lambda df, *args, **options: (written.append(plan(df)), write(df, *args, **options))[1])
+    history.merge_stored_history(spark, tables.cve_records(spark, root), str(tmp_path))
+    text = written[0]
     assert "max_by" in text or "min_by" in text
 
 
