@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -83,3 +84,17 @@ def test_only_likely_words_are_named_and_kept():
 def test_many_buckets_make_few_stretches():
     buckets = np.random.default_rng(5).integers(0, 1 << 26, 50_000)
     assert _bucket_counts(buckets, 18).num_rows <= 256
+
+
+def test_keys_take_little_memory_and_tell_words_wherever_they_stand():
+    rng = random.Random(2)
+    vocabulary = ["".join(rng.choices("abcdef", k=rng.choice([1, 3, 8, 250, 256, 257, 700]))) for _ in range(300)]
+    text = rng.choices(vocabulary, [1000 / len(word) ** 2 for word in vocabulary], k=700_000)
+    words = Words(pa.RecordBatch.from_pydict({"text": [" ".join(text)], "lang": ["en"]}))
+    tracemalloc.start()
+    keys = words.keys(1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(zip(text, keys.tolist()))) == len(set(keys.tolist())) == len(set(text))
+    # Tables and sums for every byte of the text would take over 50 bytes each.
+    assert peak < 20 * len(words.chars) + (8 << 20)

@@ -18,17 +18,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnlake.llm.storage import written
-from vulnlake.llm.text_batches import map_text_slices, text_slices
+from vulnlake.llm.text_batches import map_text_slices, text_bytes, text_slices
 
 MAX_WORDS = 5
 MIN_COUNT = 100
@@ -49,8 +48,9 @@ _MOST_STRETCHES_BITS = 8
 # Rows sent to a Python worker at once: each holds a whole document.
 _ROWS_SENT = 1000
 
-# Longer words get their keys one by one.
+# Longer words get their keys one by one, the others by the words that begin in so many bytes.
 _LONG_WORD = 256
+_CHARS_AT_ONCE = 1 << 17
 _BLANK, _WORD, _PIECE_END = range(3)
 _KIND = np.full(256, _WORD, np.uint8)
 _KIND[list(b" \t")] = _BLANK
@@ -93,16 +93,14 @@ class Words:
     """
 
     def __init__(self, part: pa.RecordBatch):
-        kind = pa.large_binary()
-        texts = pc.binary_join_element_wise(pc.fill_null(part.column("text").cast(kind), b""), pa.scalar(b"\n", kind), pa.scalar(b"", kind))
-        begins = np.frombuffer(texts.buffers()[1], np.int64)[: len(texts) + 1]
-        self.chars = _LOWER[np.frombuffer(texts.buffers()[2], np.uint8)[: begins[-1]]]
+        chars, begins = text_bytes(part.column("text"))
+        self.chars = _LOWER[chars]
         kinds = _KIND[self.chars]
         # Where words begin and end, in turn; every text ends with the end of a piece.
         self.edges = np.flatnonzero(np.diff(kinds == _WORD, prepend=False))
         self.starts, self.ends = self.edges[::2], self.edges[1::2]
         self.bounds = np.searchsorted(self.starts, begins)
-        self.doc = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
+        self.doc = np.repeat(np.arange(part.num_rows), np.diff(self.bounds))
         pieces = np.cumsum(kinds == _PIECE_END, dtype=np.int32)
         before = np.append(0, pieces[begins[1:-1] - 1]) + self.bounds[:-1]
         self.places = (pieces[self.starts] + np.arange(len(self.starts)) - before[self.doc]).astype(np.int32)
@@ -110,11 +108,17 @@ class Words:
 
     def keys(self, seed: int) -> np.ndarray:
         """A key for each word and its language: a polynomial of the word's bytes, mixed."""
-        size = 1 << len(self.chars).bit_length()
+        size = _CHARS_AT_ONCE + _LONG_WORD
+        up, down = _powers(_BASE, size), _powers(pow(_BASE, -1, 1 << 64), size)
         values = np.random.default_rng(seed).integers(1 << 64, size=256, dtype=np.uint64)
-        sums = np.zeros(len(self.chars) + 1, np.uint64)
-        np.cumsum(values[self.chars] * _powers(_BASE, size)[: len(self.chars)], out=sums[1:])
-        keys = (sums[self.ends] - sums[self.starts]) * _powers(pow(_BASE, -1, 1 << 64), size)[self.starts]
+        keys = np.empty(len(self.starts), np.uint64)
+        sums = np.zeros(size + 1, np.uint64)
+        begins = range(0, len(self.chars), _CHARS_AT_ONCE)
+        for begin, (a, b) in zip(begins, pairwise([*np.searchsorted(self.starts, begins), len(keys)])):
+            chars = self.chars[begin : begin + size]
+            np.cumsum(values[chars] * up[: len(chars)], out=sums[1 : len(chars) + 1])
+            starts, ends = self.starts[a:b] - begin, np.minimum(self.ends[a:b] - begin, len(chars))
+            keys[a:b] = (sums[ends] - sums[starts]) * down[starts]
         for at in np.flatnonzero(self.ends - self.starts > _LONG_WORD):
             keys[at] = xxhash.xxh3_64_intdigest(self.chars[self.starts[at] : self.ends[at]].tobytes(), seed)
         names = [xxhash.xxh3_64_intdigest(name, seed) for name in self.languages.dictionary.to_pylist()]

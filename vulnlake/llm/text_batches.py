@@ -26,6 +26,14 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         start = stop
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, each with a line end after it, and where each text begins and the last one ends."""
+    kind = pa.large_binary()
+    closed = pc.binary_join_element_wise(pc.fill_null(texts.cast(kind), b""), pa.scalar(b"\n", kind), pa.scalar(b"", kind))
+    begins = np.frombuffer(closed.buffers()[1], np.int64)[: len(closed) + 1]
+    return np.frombuffer(closed.buffers()[2], np.uint8)[: begins[-1]], begins
+
+
 def map_text_slices(
     df: DataFrame,
     column: str,
