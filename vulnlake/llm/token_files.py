@@ -14,7 +14,6 @@ Each row of a file is one block.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import cache
 from zlib import crc32
@@ -25,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vulnlake.llm.text_batches import text_slices
+from vulnlake.llm.text_batches import text_bytes, text_slices
 
 CHUNK_BITS = 8
 DIRECTORY_BITS = 512
@@ -35,8 +34,13 @@ _BLOCK = (
     "part int, tokens_before bigint, n_tokens bigint, doc_ids array<bigint>, counts array<bigint>,"
     " chunks array<binary>, goes_on array<binary>, directory array<binary>"
 )
-# Any tokenizer takes these two for white space, so no token spans them.
-_WORD = re.compile(r"[^ \n]+")
+# Any tokenizer takes blanks and line ends for white space, so no token spans them.
+_OTHER, _SPACE, _LETTER, _MARK = range(4)
+_KIND = np.full(256, _OTHER, np.uint8)
+_KIND[list(b" \n")] = _SPACE
+_KIND[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = _LETTER
+_KIND[list(b".,")] = _MARK
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 def to_levels(ids: np.ndarray) -> tuple[list[bytes], list[bytes], list[bytes]]:
@@ -80,6 +84,24 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in the form they share with others, and which is the first of each text.
+
+    The tokenizer lower-cases by itself and never joins a letter to a mark, so A-Z are in lower
+    case here, and full stops and commas after letters begin words of their own.
+    """
+    chars, begins = text_bytes(texts)
+    kinds = _KIND[chars]
+    inside = kinds != _SPACE
+    first = inside.copy()
+    first[1:] &= ~inside[:-1] | (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+    # A letter keeps its case before a character that may combine with it.
+    chars = np.where(np.append(chars[1:], 0) < 128, _LOWER[chars], chars)[inside]
+    offsets = np.append(np.flatnonzero(first[inside]), len(chars))
+    words = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(chars)])
+    return words, np.searchsorted(np.flatnonzero(first), begins)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that never joins words; each distinct word once."""
 
@@ -90,35 +112,24 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True
         self._cache: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text, with the end id."""
-        words = [_WORD.findall(text or "") for text in texts]
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each with the end id, and how many each text has."""
+        words, bounds = split_words(texts)
+        places = words.dictionary_encode()
+        distinct = places.dictionary.to_pylist()
         if len(self._cache) > MAX_CACHED_WORDS:
             self._cache.clear()
-        known = self._cache
-        new = set().union(*words).difference(known)
-        stems = {word: self._stem(word) for word in new}
-        self._learn({stem for stem, _ in stems.values()} | {mark for _, mark in stems.values() if mark})
-        known.update((word, known[stem] + (known[mark] if mark else b"")) for word, (stem, mark) in stems.items())
-        end = np.array([END_ID], "<u4").tobytes()
-        return [np.frombuffer(b"".join([*map(known.__getitem__, row), end]), "<u4") for row in words]
-
-
-    @staticmethod
-    def _stem(word: str) -> tuple[str, str]:
-        """The word in the form it shares with others, and a full stop or comma after its last letter.
-
-        The tokenizer lower-cases by itself and never joins a letter to a mark.
-        """
-        word = word.lower() if word.isascii() else word
-        return (word[:-1], word[-1]) if word[-1] in ".," and word[-2:-1].isalpha() else (word, "")
+        self._learn([word for word in distinct if word not in self._cache])
+        ids = pa.array(map(self._cache.__getitem__, distinct), pa.large_binary()).take(places.indices)
+        ends = np.frombuffer(ids.buffers()[1], np.int64)[bounds] // 4 if len(ids) else np.zeros(len(bounds), np.int64)
+        tokens = np.frombuffer(ids.buffers()[2], "<u4", ends[-1]) if ends[-1] else np.zeros(0, "<u4")
+        return np.insert(tokens, ends[1:], END_ID), np.diff(ends) + 1
 
-    def _learn(self, words: set[str]) -> None:
-        unknown = list(words.difference(self._cache))
-        encoding = self._tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
-        ids, of = np.array(encoding.ids, "<u4"), np.array(encoding.word_ids, np.int64)
-        bounds = np.searchsorted(of, np.arange(len(unknown) + 1)).tolist()
-        self._cache.update((word, ids[a:b].tobytes()) for word, a, b in zip(unknown, bounds, bounds[1:]))
+    def _learn(self, words: list[str]) -> None:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        ids, of = np.array(encoding.ids, "<u4").tobytes(), np.array(encoding.word_ids, np.int64)
+        bounds = (4 * np.searchsorted(of, np.arange(len(words) + 1))).tolist()
+        self._cache.update((word, ids[a:b]) for word, a, b in zip(words, bounds, bounds[1:]))
 
 
 @cache
@@ -141,10 +152,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str | None = N
         encoder, part, before = _encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows in text_slices(batch, "text"):
-                ids = encoder.encode(rows.column("text").to_pylist())
-                total = sum(map(len, ids))
-                levels = to_levels(np.concatenate(ids))
-                values = [part, before, total, rows.column("doc_id").to_pylist(), [len(i) for i in ids], *levels]
+                ids, counts = encoder.encode(rows.column("text"))
+                total = len(ids)
+                values = [part, before, total, rows.column("doc_id").to_pylist(), counts, *to_levels(ids)]
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, _TYPES)], names=_NAMES)
                 before += total
 
