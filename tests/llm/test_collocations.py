@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 
-from vulnlake.llm.collocations import _ID, _PLACE, Words, _bucket_counts, _from_planes, _unpacked, collocations
+from vulnlake.llm.collocations import _ID, _PLACE, Groups, Words, _bucket_counts, _from_planes, _unpacked, collocations
 
 
 def expected(rows, min_count, top):
@@ -98,3 +98,20 @@ def test_keys_take_little_memory_and_tell_words_wherever_they_stand():
     assert len(set(zip(text, keys.tolist()))) == len(set(keys.tolist())) == len(set(text))
     # Tables and sums for every byte of the text would take over 50 bytes each.
     assert peak < 20 * len(words.chars) + (8 << 20)
+
+
+def test_a_bitmap_takes_few_jobs_however_many_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    spark.sparkContext.setJobGroup("bitmap", "")
+    try:
+        groups = Groups(spark.range(50_000))
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("bitmap"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert groups.may_hold(np.arange(50_000)).all() and not groups.may_hold(np.arange(50_000, 100_000)).all()
+    assert jobs < 10

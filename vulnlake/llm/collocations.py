@@ -45,6 +45,8 @@ _BYTES_A_WORD = 8
 # Buckets counted together at least, and how many such stretches there are at most, as powers of two.
 _STRETCH_BITS = 16
 _MOST_STRETCHES_BITS = 8
+# Stored parts that a task counts together.
+_PARTS_A_TASK = 4
 # Rows sent to a Python worker at once: each holds a whole document.
 _ROWS_SENT = 1000
 
@@ -156,6 +158,12 @@ class Words:
         )
 
 
+def _in_fewer_tasks(stored: DataFrame) -> DataFrame:
+    """The same rows in fewer and larger tasks: each sends one count for a phrase, however often it reads it."""
+    tasks = stored.rdd.getNumPartitions() // _PARTS_A_TASK
+    return stored.coalesce(max(tasks, stored.sparkSession.sparkContext.defaultParallelism))
+
+
 def word_occurrences(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The stored relation of the frequent words, and of a few rare ones; the frequent words; the words of each language.
 
@@ -167,8 +175,8 @@ def word_occurrences(docs: DataFrame, min_count: int) -> tuple[DataFrame, DataFr
     for seed in count():
         keys = lambda batch, seed=seed: (Words(part).keys(seed) for part in text_slices(batch, "text"))
         likely = docs.sparkSession.sparkContext.broadcast(LikelyIds(docs, keys, size // _BYTES_A_WORD, min_count))
-        found = written(map_text_slices(docs, "text", lambda part, seed=seed, likely=likely: Words(part).relation(seed, likely.value), schema), "occurrences")
-        words = written(found.select(F.inline("words")).groupBy("lang", "phrase", "id").agg(F.sum("n").alias("n")), "words")
+        found = written(map_text_slices(docs, "text", lambda part, seed=seed, likely=likely: Words(part).relation(seed, likely.value), schema), "occurrences", compression="zstd")
+        words = written(_in_fewer_tasks(found.select("words")).select(F.inline("words")).groupBy("lang", "phrase", "id").agg(F.sum("n").alias("n")), "words")
         if words.groupBy("id").count().where("count > 1").isEmpty():
             totals = found.groupBy("lang").agg(F.sum("n_words").alias("n"))
             return found.select("places", "ids"), words.where(F.col("n") >= min_count), totals
@@ -192,7 +200,7 @@ class Groups:
         at = groups.select(place("id").alias("bit"))
         stretches = at.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("set"))
         self.set = np.zeros(bits // 8, np.uint8)
-        for row in stretches.toLocalIterator():
+        for row in stretches.collect():
             part = np.frombuffer(row["set"], np.uint8)
             begin = (row["bucket"] - 1) * len(part)
             self.set[begin : begin + len(part)] = part
@@ -307,7 +315,7 @@ def frequent_phrases(relation: DataFrame, parts: DataFrame, min_count: int) -> t
             ids, left = (a.to_numpy(zero_copy_only=False).view(np.uint64) for a in (ids, left))
             return pa.array((ids - left * factor).view(np.int64))
 
-        counts = relation.mapInArrow(join, "id bigint, left bigint").groupBy("id").agg(
+        counts = _in_fewer_tasks(relation).mapInArrow(join, "id bigint, left bigint").groupBy("id").agg(
             F.count(F.lit(1)).alias("n"), F.min("left").alias("left"), F.max("left").alias("most")
         )
         frequent = counts.where(F.col("n") >= min_count).withColumn("right", other_part("id", "left"))
@@ -328,7 +336,7 @@ def phrase_occurrences(relation: DataFrame, phrases: DataFrame, factor: np.uint6
                 bounds = np.append(np.flatnonzero(np.diff(doc[at], prepend=-1)), len(at))
                 yield pa.RecordBatch.from_arrays(_packed(places[at], ids[at], bounds), ["places", "ids"])
 
-    return written(relation.mapInArrow(join, _RELATION), "occurrences")
+    return written(relation.mapInArrow(join, _RELATION), "occurrences", compression="zstd")
 
 
 def _scored(phrases: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:

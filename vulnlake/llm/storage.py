@@ -14,7 +14,7 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}/{name}"
 
 
-def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+def written(df: DataFrame, name: str, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to shared storage and return the stored table.
 
     Later steps read files instead of recomputing, and keep working when the
@@ -22,5 +22,5 @@ def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFr
     """
     path = shared_path(df.sparkSession, name)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
-    writer.parquet(path)
+    writer.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
